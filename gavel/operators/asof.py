@@ -40,8 +40,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
     l_blocks = l_keyed.select(*by, "_blk").distinct().withColumn("_last", F.lit(None).cast(last_r.schema["_last"].dataType))
     blocks = last_r.withColumn("_is_left", F.lit(False)).unionByName(
         l_blocks.withColumn("_is_left", F.lit(True)))
-    w_blocks = (Window.partitionBy(*by).orderBy("_blk", "_is_left")
-                .rowsBetween(Window.unboundedPreceding, -1))
+    w_blocks = (Window.partitionBy(*by).orderBy("_blk")
+                .rangeBetween(Window.unboundedPreceding, -1))
     seeds = (blocks.withColumn("_seed", F.last("_last", ignorenulls=True).over(w_blocks))
              .where(F.col("_is_left") & F.col("_seed").isNotNull())
              .select(*by, "_blk", F.lit(None).cast("long").alias("_on"),

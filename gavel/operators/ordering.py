@@ -1,92 +1,94 @@
 """Global numbering and running totals without a single-task window.
 
-A window with no PARTITION BY runs in one task.  These operators instead
-range-partition the data on the sort key (Spark samples the key to balance
-the ranges), number or accumulate rows inside each range, and add the totals
-of all earlier ranges from a table with one row per range.  That table is
-bounded by the partition count, so broadcasting it is safe at any data size.
+A window with no PARTITION BY runs in one task.  These operators instead cut
+the leading sort key into value ranges at sampled quantiles (one pass over
+that column only), number or accumulate rows inside each range with a
+window partitioned by range, and add the totals of all earlier ranges from a
+table holding one row per range.  That table is bounded by the number of
+ranges, so broadcasting it is safe at any data size.  Range assignment is a
+pure function of the row, so a recomputed task after an executor loss puts
+every row in the same range again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PART = "_range_part"
+from gavel.functions.timecols import epoch_micros
 
+_RANGE = "_range"
 
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
+    if num_ranges:
+        return num_ranges
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-def _offsets(counts: DataFrame, value_cols: Sequence[str]) -> DataFrame:
-    """Per range partition, the sum of each value over all earlier partitions.
 
-    ``counts`` has one row per range partition, so this window is tiny.
-    """
-    w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(_PART, *[F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long" if c == "_n" else counts.schema[c].dataType).alias(f"_off_{c}") for c in value_cols])
+def _numeric_key(df: DataFrame, col: str) -> Column:
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return epoch_micros(col).cast("double")
+    return F.col(col).cast("double")
 
 
-def dense_index(df: DataFrame, order_cols: Sequence[str | Column], name: str = "idx",
-                num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 0-based position of each row in ``order_cols`` order.
+def with_value_range(df: DataFrame, key_col: str, num_ranges: int | None = None,
+                     descending: bool = False) -> DataFrame:
+    """Add ``_range``: the number of the quantile range holding ``key_col``.
 
-    Values are dense (0..n-1).  Rows equal in every order column take
-    consecutive positions in an unspecified order among themselves.
+    Ranges follow the key's order (reversed when ``descending``), so every
+    row of range r sorts before every row of range r + 1.
     """
-    n = _num_partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, ["_n"])
-    # monotonically_increasing_id puts the partition index in the upper 31 bits
-    # and the row's position within the partition in the lower 33.
-    local = F.col("_mono") - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (ranged.join(F.broadcast(offsets), _PART)
-            .withColumn(name, (F.col("_off__n") + local).cast("long"))
-            .drop(_PART, "_mono", "_off__n"))
-
-
-def running_sums(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
+    n = _num_ranges(df, num_ranges)
+    keyed = df.withColumn("_key", _numeric_key(df, key_col))
+    if descending:
+        keyed = keyed.withColumn("_key", -F.col("_key"))
+    probs = [i / n for i in range(1, n)]
+    cuts = keyed.approxQuantile("_key", probs, 1.0 / (4 * n)) if probs else []
+    splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol=_RANGE, handleInvalid="keep")
+    return bucketizer.transform(keyed.fillna({"_key": float("inf")})).drop("_key")
+
+
+def _offsets(totals: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    w = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(_RANGE, *[F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long").alias(f"_off_{c}")
+                                   for c in value_cols])
+
+
+def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx",
+                num_ranges: int | None = None) -> DataFrame:
+    """Add ``name``: 0-based position of each row in ``order_cols`` order
+    (ascending).  Values are dense (0..n-1); rows equal in every order column
+    take consecutive positions in an unspecified order among themselves."""
+    ranged = with_value_range(df, order_cols[0], num_ranges)
+    totals = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = _offsets(totals, ["_n"])
+    w = Window.partitionBy(_RANGE).orderBy(*order_cols)
+    local = F.row_number().over(w) - 1
+    return (ranged.withColumn("_local", local)
+            .join(F.broadcast(offsets), _RANGE)
+            .withColumn(name, (F.col("_off__n") + F.col("_local")).cast("long"))
+            .drop(_RANGE, "_local", "_off__n"))
+
+
+def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
                  descending: bool = False, prefix: str = "cum_",
-                 num_partitions: int | None = None) -> DataFrame:
-    """Add inclusive running sums ``<prefix><col>`` of ``value_cols`` in the
-    global order of ``order_cols`` (ties have no defined order among them).
-
-    Values must be integral (bigint).  Inside each range partition the sums
-    run over Arrow batches in pandas; ranges are then shifted by the totals of
-    all earlier ranges.
-    """
-    n = _num_partitions(df, num_partitions)
-    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn(_PART, F.spark_partition_id()))
-    out_fields = ranged.schema.fields + [T.StructField(f"{prefix}{c}", T.LongType(), False)
-                                         for c in value_cols]
-    out_schema = T.StructType(out_fields)
-
-    def local_cumsum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = {c: 0 for c in value_cols}
-        for pdf in batches:
-            for c in value_cols:
-                s = pdf[c].fillna(0).astype("int64").cumsum() + carry[c]
-                if len(s):
-                    carry[c] = int(s.iloc[-1])
-                pdf[f"{prefix}{c}"] = s
-            yield pdf
-
-    local = ranged.mapInPandas(local_cumsum, out_schema)
-    totals = ranged.groupBy(_PART).agg(*[F.sum(c).cast("long").alias(c) for c in value_cols])
+                 num_ranges: int | None = None) -> DataFrame:
+    """Add inclusive running sums ``<prefix><col>`` (bigint) of integral
+    ``value_cols`` in the global order of ``order_col``; ``order_col`` should
+    be unique (ties have no defined order among them)."""
+    ranged = with_value_range(df, order_col, num_ranges, descending)
+    totals = ranged.groupBy(_RANGE).agg(*[F.sum(c).alias(c) for c in value_cols])
     offsets = _offsets(totals, value_cols)
-    out = local.join(F.broadcast(offsets), _PART)
-    for c in value_cols:
-        out = out.withColumn(f"{prefix}{c}", F.col(f"{prefix}{c}") + F.col(f"_off_{c}"))
-    return out.drop(_PART, *[f"_off_{c}" for c in value_cols])
+    key = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    w = Window.partitionBy(_RANGE).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in value_cols])
+    out = out.join(F.broadcast(offsets), _RANGE)
+    return out.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).cast("long").alias(f"{prefix}{c}")
+                                     for c in value_cols])

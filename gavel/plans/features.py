@@ -203,3 +203,78 @@ def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-warm-up auctions numbered by start and split about 60/20/20."""
     return split_assignments(*raw_inputs(spark, data_dir)).select(
         "auction_id", "start_time", "idx", "split")
+
+
+def indexed_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """Sequenced complete bids with ``idx``, their global position by
+    (timestamp, auction_id, price)."""
+    from gavel.operators.ordering import dense_index
+    return dense_index(sequenced_bids(auctions, bids, auction_cols=[]),
+                       ["timestamp", "auction_id", "price"], name="idx")
+
+
+def timestamp_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete bids numbered 0..n-1 by time across the whole data set."""
+    return indexed_bids(*raw_inputs(spark, data_dir)).select(*BID_COLUMNS, "idx")
+
+
+def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct statistics rows of each bidder's 4-day windows sliding every
+    30 minutes, keyed by the first bid index in the window."""
+    from gavel.operators.bidder_stats import window_stats_table
+    return window_stats_table(indexed_bids(*raw_inputs(spark, data_dir)))
+
+
+def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete bid joined backward on global bid index to its bidder's
+    statistics-table row (the latest window on ties)."""
+    from gavel.operators.asof import asof_join
+    from gavel.operators.bidder_stats import window_stats_table
+    bids = indexed_bids(*raw_inputs(spark, data_dir))
+    right = window_stats_table(bids, keep_window_end=True)
+    left = bids.select(*BID_COLUMNS, "idx")
+    return asof_join(left, right, by=["username"], on="idx", value_cols=STAT_COLUMNS)
+
+
+def _split_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    auctions, bids = raw_inputs(spark, data_dir)
+    return feature_table(auctions, bids, keep_seq=True), split_assignments(auctions, bids)
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Auctions, bids and final bids in each of train, validation and test."""
+    from gavel.operators.split import split_summary as summarize
+    auctions, bids = raw_inputs(spark, data_dir)
+    s = sequenced_bids(auctions, bids, auction_cols=[])
+    return summarize(split_assignments(auctions, bids), s)
+
+
+def label_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final-bid label of every split bid."""
+    auctions, bids = raw_inputs(spark, data_dir)
+    s = sequenced_bids(auctions, bids, auction_cols=[])
+    return split_features(s, split_assignments(auctions, bids)).select(
+        "auction_id", "price", "split", "final_bid")
+
+
+def meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve metadata inputs of every split bid."""
+    auctions, bids = raw_inputs(spark, data_dir)
+    s = sequenced_bids(auctions, bids)
+    return split_features(s, split_assignments(auctions, bids)).select(
+        "auction_id", "price", "split", *META_COLUMNS[1:])
+
+
+def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lagged_split_features(*_split_frames(spark, data_dir))
+
+
+def sequence_tensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each split bid's last nine steps of eight features, newest first."""
+    lagged = lagged_features(spark, data_dir)
+    return lagged.select("auction_id", "price", "split", sequence.sequence_tensor(lagged).alias("seq"))
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each split bid's 84 model inputs as one array, with an integer label."""
+    return model_frame(lagged_features(spark, data_dir))

@@ -243,3 +243,37 @@ SELECT g.direction, g.final_bid, coalesce(a.rows, 0) AS rows, coalesce(a.with_wi
   CASE WHEN coalesce(a.rows, 0) > 0 THEN a.with_wins / a.rows END AS share
 FROM grid g LEFT JOIN agg a ON a.direction = g.direction AND a.final_bid = g.final_bid
 """
+
+USER_STATS_TABLE_SQL = f"""
+WITH {_BASE},
+ix AS (SELECT *, row_number() OVER (ORDER BY timestamp, auction_id, price) - 1 AS idx FROM feat),
+firsts AS (SELECT username, min(b) AS fb FROM ix GROUP BY username),
+starts AS (
+  SELECT f.username, w.w
+  FROM firsts f, LATERAL (SELECT unnest(range(f.fb + 1, (SELECT max(b) FROM ix x WHERE x.username = f.username) + 1)) AS w) w),
+win AS (
+  SELECT s.username, s.w, min(y.idx) AS idx, {_STATS}
+  FROM starts s JOIN ix y ON y.username = s.username AND y.b BETWEEN s.w AND s.w + 191
+  GROUP BY s.username, s.w)
+SELECT DISTINCT username, idx, avg_delta, std_delta, total_spend, avg_bid_price, std_bid_price, wins
+FROM win
+"""
+
+USER_STATS_ASOF_SQL = f"""
+WITH {_BASE},
+ix AS (SELECT *, row_number() OVER (ORDER BY timestamp, auction_id, price) - 1 AS idx FROM feat),
+firsts AS (SELECT username, min(b) AS fb FROM ix GROUP BY username),
+starts AS (
+  SELECT f.username, w.w
+  FROM firsts f, LATERAL (SELECT unnest(range(f.fb + 1, (SELECT max(b) FROM ix x WHERE x.username = f.username) + 1)) AS w) w),
+win AS (
+  SELECT s.username, s.w, min(y.idx) AS idx, {_STATS}
+  FROM starts s JOIN ix y ON y.username = s.username AND y.b BETWEEN s.w AND s.w + 191
+  GROUP BY s.username, s.w),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY username, idx ORDER BY w DESC) AS r FROM win)
+  WHERE r = 1)
+SELECT l.auction_id, l.price, l.timestamp, l.username, l.idx, r.avg_delta, r.std_delta, r.total_spend,
+  r.avg_bid_price, r.std_bid_price, r.wins
+FROM ix l ASOF LEFT JOIN best r ON l.username = r.username AND l.idx >= r.idx
+"""
