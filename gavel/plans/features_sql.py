@@ -277,3 +277,84 @@ SELECT l.auction_id, l.price, l.timestamp, l.username, l.idx, r.avg_delta, r.std
   r.avg_bid_price, r.std_bid_price, r.wins
 FROM ix l ASOF LEFT JOIN best r ON l.username = r.username AND l.idx >= r.idx
 """
+
+_SEQ_FEATURES = ["prior_bid_dist", "delta", "avg_delta", "std_delta", "total_spend", "avg_bid_price",
+                 "std_bid_price", "wins"]
+_META = ["price", "bin_price", "no_jumper_limit", "exchangeable", "one_per_user", "no_re_entry",
+         "is_bindolence", "percent_off", "start_hour_sin", "start_hour_cos", "start_minute_sin",
+         "start_minute_cos"]
+_LAG_COLUMNS = [f"{f}_{k}" for k in range(9) for f in _SEQ_FEATURES]
+_LAG_EXPRS = ",\n    ".join(
+    (f"s.{f} AS {f}_{k}" if k == 0 else f"lag(s.{f}, {k}) OVER w AS {f}_{k}")
+    for k in range(9) for f in _SEQ_FEATURES)
+
+_LAGGED = f"""
+lagged AS (
+  SELECT s.auction_id, s.price, sp.split, s.final_bid, a.bin_price, a.no_jumper_limit, a.exchangeable,
+    a.one_per_user, a.no_re_entry, a.is_bindolence, a.percent_off, a.start_hour_sin, a.start_hour_cos,
+    a.start_minute_sin, a.start_minute_cos,
+    {_LAG_EXPRS}
+  FROM fwd_stats s JOIN splits sp ON sp.auction_id = s.auction_id JOIN afeat a ON a.auction_id = s.auction_id
+  WINDOW w AS (PARTITION BY s.auction_id ORDER BY s.bid_seq))
+"""
+
+_MODEL_INPUTS = f"""
+inputs AS (
+  SELECT auction_id, price, split, bin_price,
+    [{", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0)" for c in _LAG_COLUMNS + _META)}] AS features,
+    CAST(final_bid AS INTEGER) AS label
+  FROM lagged)
+"""
+
+SEQUENCE_TENSOR_SQL = f"""
+WITH {_BASE}, {_FORWARD}, {_AUCTION_FEATURES}, {_SPLIT}, {_LAGGED}
+SELECT auction_id, price, split,
+  [{", ".join("[" + ", ".join(f"CAST({f}_{k} AS DOUBLE)" for f in _SEQ_FEATURES) + "]" for k in range(9))}] AS seq
+FROM lagged
+"""
+
+MODEL_INPUTS_SQL = f"""
+WITH {_BASE}, {_FORWARD}, {_AUCTION_FEATURES}, {_SPLIT}, {_LAGGED}, {_MODEL_INPUTS}
+SELECT auction_id, price, split, features, label FROM inputs
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {_BASE}, {_SPLIT},
+train AS (SELECT CAST(f.final_bid AS INTEGER) AS label FROM feat f JOIN splits s ON s.auction_id = f.auction_id
+          WHERE s.split = 'train'),
+labels AS (SELECT * FROM (VALUES (0), (1)) v(label)),
+c AS (SELECT l.label, count(t.label) AS rows FROM labels l LEFT JOIN train t ON t.label = l.label GROUP BY l.label)
+SELECT label, rows, CASE WHEN rows > 0 THEN (SELECT count(*) FROM train) / (2.0 * rows) END AS weight FROM c
+"""
+
+VALUE_WEIGHTS_SQL = f"""
+WITH {_BASE}, {_SPLIT}, {_AUCTION_FEATURES},
+train AS (SELECT f.auction_id, f.price, a.bin_price FROM feat f JOIN splits s ON s.auction_id = f.auction_id
+          JOIN afeat a ON a.auction_id = f.auction_id WHERE s.split = 'train')
+SELECT auction_id, price,
+  CASE WHEN (SELECT max(bin_price) FROM train) <> 0 THEN 2.0 * bin_price / (SELECT max(bin_price) FROM train) END
+    AS value_weight
+FROM train
+"""
+
+DATABASE_FEATURE_REFRESH_SQL = f"""
+WITH exported AS (
+  SELECT DISTINCT id AS auction_id, start_time,
+    CAST(round_even(buy_it_now_price * 100, 0) AS BIGINT) AS bin_price,
+    CAST(round_even(no_jumper_limit * 100, 0) AS BIGINT) AS no_jumper_limit,
+    exchangeable, one_per_user, no_re_entry, is_bindolence, percent_off, auction_end AS end_time
+  FROM auction),
+raw_auction AS (
+  SELECT * FROM exported WHERE auction_id IN (SELECT auction_id FROM exported GROUP BY auction_id HAVING count(*) = 1)),
+raw_bid AS (
+  SELECT auction_id, CAST(round_even(price * 100, 0) AS BIGINT) AS price, timestamp, username
+  FROM bid WHERE timestamp > TIMESTAMP '2023-01-01 07:00:00'),
+{_BASE}, {_SPLIT},
+names AS (SELECT * FROM (VALUES ('train'), ('validation'), ('test')) v(split)),
+a AS (SELECT split, count(*) AS auctions FROM splits GROUP BY split),
+b AS (SELECT s.split, count(*) AS bids, count(*) FILTER (WHERE f.final_bid) AS positives
+      FROM feat f JOIN splits s ON s.auction_id = f.auction_id GROUP BY s.split)
+SELECT n.split, coalesce(a.auctions, 0) AS auctions, coalesce(b.bids, 0) AS bids,
+  coalesce(b.positives, 0) AS positives
+FROM names n LEFT JOIN a ON a.split = n.split LEFT JOIN b ON b.split = n.split
+"""

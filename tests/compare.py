@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["raw_auction", "raw_bid", "auction", "bid"]
@@ -18,7 +19,7 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v, digits: int):
@@ -31,10 +32,12 @@ def _norm(v, digits: int):
         return r
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item"):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
         return _norm(v.item(), digits)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "item"):
+        return _norm(v.item(), digits)
     return v
 
 
@@ -64,5 +67,22 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6,
         for x, y, c in zip(a, b, cols):
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=10 ** -digits), (c, a, b)
+            elif isinstance(x, tuple) and isinstance(y, tuple):
+                assert _close_seq(x, y, rel, digits), (c, a, b)
             else:
                 assert x == y or (x is not None and y is not None and float(x) == float(y)), (c, a, b)
+
+
+def _close_seq(x, y, rel, digits) -> bool:
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, tuple) and isinstance(v, tuple):
+            if not _close_seq(u, v, rel, digits):
+                return False
+        elif isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=rel, abs_tol=10 ** -digits):
+                return False
+        elif u != v:
+            return False
+    return True
