@@ -11,7 +11,10 @@ MICROS_PER_SECOND = 1_000_000
 BUCKET_MINUTES = 30
 BUCKET_MICROS = BUCKET_MINUTES * 60 * MICROS_PER_SECOND
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(col: Column | str) -> Column:
@@ -26,7 +29,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00, reading the wall clock as UTC."""
-    return micros_between(_EPOCH, ts)
+    return micros_between(_epoch(), ts)
 
 
 def whole_seconds(micros: Column) -> Column:
@@ -47,4 +50,4 @@ def bucket_index(ts: Column | str, width_micros: int = BUCKET_MICROS) -> Column:
 def bucket_start(bucket: Column | str, width_micros: int = BUCKET_MICROS) -> Column:
     """Start time (timestamp_ntz) of bucket number ``bucket``."""
     seconds = (_c(bucket).cast("decimal(38,0)") * F.lit(width_micros // MICROS_PER_SECOND))
-    return _EPOCH + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return _epoch() + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
