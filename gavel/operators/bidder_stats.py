@@ -23,7 +23,7 @@ from gavel.functions.timecols import BUCKET_MICROS, bucket_index
 STAT_COLUMNS = ["avg_delta", "std_delta", "total_spend", "avg_bid_price", "std_bid_price", "wins"]
 WINDOW_BUCKETS = 192  # 4 days of 30-minute buckets
 
-_SUMS = ["n", "n_wins", "s_delta", "q_delta", "s_price", "q_price"]
+_SUMS = ["n", "n_wins", "n_delta", "s_delta", "q_delta", "s_price", "q_price"]
 _EXACT = "decimal(38,0)"
 
 
@@ -39,6 +39,7 @@ def bucket_sums(bids: DataFrame, bucket_micros: int = BUCKET_MICROS,
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("final_bid")).alias("n_wins"),
+        F.count("delta").alias("n_delta"),
         F.sum(d).alias("s_delta"), F.sum(d * d).alias("q_delta"),
         F.sum(p).alias("s_price"), F.sum(p * p).alias("q_price"),
     ]
@@ -59,12 +60,13 @@ def _sample_std(s: Column, q: Column, n: Column) -> Column:
     return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
-def stats_from_sums(n: Column, wins: Column, s_d: Column, q_d: Column,
+def stats_from_sums(n: Column, wins: Column, n_d: Column, s_d: Column, q_d: Column,
                     s_p: Column, q_p: Column) -> list[Column]:
-    """The six statistics, unnamed, in :data:`STAT_COLUMNS` order."""
+    """The six statistics, unnamed, in :data:`STAT_COLUMNS` order.  Delta
+    statistics cover the ``n_d`` bids whose delta is known."""
     return [
-        _mean(s_d, n),
-        _sample_std(s_d, q_d, n),
+        _mean(s_d, n_d),
+        _sample_std(s_d, q_d, n_d),
         n.cast("long"),
         _mean(s_p, n),
         _sample_std(s_p, q_p, n),
@@ -99,7 +101,8 @@ def trailing_bucket_stats(sums: DataFrame, window_buckets: int = WINDOW_BUCKETS)
     f = _framed(sums, -window_buckets, -1)
     n = F.coalesce(F.col("w_n"), F.lit(0))
     wins = F.coalesce(F.col("w_n_wins"), F.lit(0))
-    stats = stats_from_sums(n, wins, *[F.col(f"w_{c}") for c in _SUMS[2:]])
+    n_d = F.coalesce(F.col("w_n_delta"), F.lit(0))
+    stats = stats_from_sums(n, wins, n_d, *[F.col(f"w_{c}") for c in _SUMS[3:]])
     return f.select("username", "bucket", *named(stats))
 
 
