@@ -51,6 +51,8 @@ def with_value_range(df: DataFrame, key_col: str, num_ranges: int | None = None,
     probs = [i / n for i in range(1, n)]
     cuts = keyed.approxQuantile("_key", probs, 1.0 / (4 * n)) if probs else []
     splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
+    if len(splits) < 3:
+        return keyed.withColumn(_RANGE, F.lit(0.0)).drop("_key")
     bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol=_RANGE, handleInvalid="keep")
     return bucketizer.transform(keyed.fillna({"_key": float("inf")})).drop("_key")
 
