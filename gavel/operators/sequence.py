@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.timecols import MICROS_PER_SECOND, micros_between
+from gavel.operators.asof import asof_join
+from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, block_lags, dense_positions
 
 BID_ORDER = ["price", "timestamp", "username"]
 
@@ -28,6 +30,10 @@ SEQUENCE_FEATURES = [
 ]
 SEQUENCE_STEPS = 9
 
+# Auctions with more bid rows than this take the blocked path, so that no
+# single task sorts one whole auction.
+HOT_AUCTION_ROWS = 2_000_000
+
 
 def auction_window(order: Sequence[str | Column] = ("bid_seq",)) -> Window:
     return Window.partitionBy("auction_id").orderBy(*order)
@@ -38,6 +44,12 @@ def with_bid_seq(bids: DataFrame) -> DataFrame:
     return bids.withColumn("bid_seq", F.row_number().over(auction_window(BID_ORDER)).cast("long"))
 
 
+def _delta_expr(prev_ts: Column, start_col: str, unit_micros: int) -> Column:
+    micros = F.when(F.col("price") == 1, micros_between("timestamp", start_col)) \
+              .otherwise(micros_between(prev_ts, "timestamp"))
+    return (micros.cast("decimal(24,0)") / F.lit(unit_micros)).cast("long")
+
+
 def with_bid_deltas(bids: DataFrame, start_col: str = "start_time",
                     unit_micros: int = MICROS_PER_SECOND) -> DataFrame:
     """Add ``delta``: time since the auction's previous bid, in whole units
@@ -47,9 +59,7 @@ def with_bid_deltas(bids: DataFrame, start_col: str = "start_time",
     Needs ``bid_seq`` (see :func:`with_bid_seq`) and the auction's start time.
     """
     prev_ts = F.lag("timestamp").over(auction_window())
-    micros = F.when(F.col("price") == 1, micros_between("timestamp", start_col)) \
-              .otherwise(micros_between(prev_ts, "timestamp"))
-    return bids.withColumn("delta", (micros.cast("decimal(24,0)") / F.lit(unit_micros)).cast("long"))
+    return bids.withColumn("delta", _delta_expr(prev_ts, start_col, unit_micros))
 
 
 def with_prior_bid_distance(bids: DataFrame) -> DataFrame:
@@ -74,19 +84,58 @@ def with_final_bid(bids: DataFrame, max_price_col: str | None = "max_price") ->
     return bids.withColumn("final_bid", F.col("price") == top)
 
 
+def sequence_features(bids: DataFrame, start_col: str = "start_time",
+                      hot_rows: int = HOT_AUCTION_ROWS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``bid_seq``, ``delta`` and ``prior_bid_dist`` to bids carrying
+    their auction's ``start_col`` and row count ``auction_rows``.
+
+    Auctions up to ``hot_rows`` rows use plain windows on ``auction_id``;
+    longer ones use blocked windows and a blocked as-of join for the
+    bidder's previous bid, so no task holds a whole long auction."""
+    normal = bids.where(F.col("auction_rows") <= hot_rows)
+    s = with_prior_bid_distance(with_bid_deltas(with_bid_seq(normal), start_col))
+    hot = bids.where(F.col("auction_rows") > hot_rows)
+    coarse = (F.col("price") / F.lit(block_rows)).cast("long")
+    h = dense_positions(hot, ["auction_id"], coarse, BID_ORDER, "bid_seq")
+    h = block_lags(h, ["auction_id"], "bid_seq", {"_prev_ts": ("timestamp", 1)}, 1, block_rows)
+    h = h.withColumn("delta", _delta_expr(F.col("_prev_ts"), start_col, MICROS_PER_SECOND)).drop("_prev_ts")
+    right = h.select("auction_id", "username", F.col("bid_seq").alias("_look"),
+                     F.col("price").alias("_prev_price"))
+    h = asof_join(h.withColumn("_look", F.col("bid_seq") - 1), right, ["auction_id", "username"], "_look",
+                  ["_prev_price"], block_size=block_rows)
+    h = (h.withColumn("prior_bid_dist", F.coalesce(F.col("price") - F.col("_prev_price"), F.lit(-1)).cast("long"))
+         .drop("_look", "_prev_price"))
+    return s.unionByName(h)
+
+
 def with_lag_matrix(features: DataFrame, feature_cols: Sequence[str] = SEQUENCE_FEATURES,
-                    steps: int = SEQUENCE_STEPS) -> DataFrame:
+                    steps: int = SEQUENCE_STEPS, hot_rows: int = HOT_AUCTION_ROWS,
+                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``<feature>_<k>`` for k = 0..steps-1: the feature of the bid k
     places earlier in the same auction (k = 0 is the bid itself).  Missing
     history is null.  Columns are grouped by k.  One window spec for all
-    lags, so one sort."""
+    lags, so one sort.  With an ``auction_rows`` column, auctions longer
+    than ``hot_rows`` use blocked windows instead."""
     w = auction_window()
-    cols = []
-    for k in range(steps):
-        for c in feature_cols:
-            e = F.col(c) if k == 0 else F.lag(c, k).over(w)
-            cols.append(e.alias(f"{c}_{k}"))
-    return features.select("*", *cols)
+    names = [f"{c}_{k}" for k in range(steps) for c in feature_cols]
+
+    def plain(df: DataFrame) -> DataFrame:
+        cols = []
+        for k in range(steps):
+            for c in feature_cols:
+                e = F.col(c) if k == 0 else F.lag(c, k).over(w)
+                cols.append(e.alias(f"{c}_{k}"))
+        return df.select("*", *cols)
+
+    if "auction_rows" not in features.columns:
+        return plain(features)
+    normal = plain(features.where(F.col("auction_rows") <= hot_rows))
+    hot = features.where(F.col("auction_rows") > hot_rows)
+    lags = {f"{c}_{k}": (c, k) for k in range(1, steps) for c in feature_cols}
+    h = block_lags(hot, ["auction_id"], "bid_seq", lags, steps - 1, block_rows)
+    h = h.select(*features.columns, *[(F.col(c) if n.endswith("_0") else F.col(n)).alias(n)
+                                      for n, c in zip(names, [c for _ in range(steps) for c in feature_cols])])
+    return normal.unionByName(h)
 
 
 def lag_matrix_columns(feature_cols: Sequence[str] = SEQUENCE_FEATURES,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gavel.functions.cyclic import HOUR_PERIOD, MINUTE_PERIOD, cyclic_cos, cyclic_sin
 from gavel.operators import quality, sequence
 from gavel.operators.bidder_stats import STAT_COLUMNS, bidder_stats
+from gavel.operators.blocked import DEFAULT_BLOCK_ROWS
 from gavel.operators.split import chronological_split, warmup_filter
 from gavel.sources.readers import read_raw_auctions, read_raw_bids
 
@@ -47,35 +48,36 @@ def with_cyclic_start_time(auctions: DataFrame, hour_period: int = HOUR_PERIOD,
 
 
 def complete_auction_features(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """Complete auctions after fill_defaults, with cyclic start time and
-    ``max_price``."""
+    """Complete auctions after fill_defaults, with cyclic start time,
+    ``entries`` and ``max_price``."""
     comp = quality.complete_auctions_with_totals(auctions, bids)
     return with_cyclic_start_time(quality.fill_defaults(comp))
 
 
 def sequenced_bids(auctions: DataFrame, bids: DataFrame,
-                   auction_cols: list[str] | None = None) -> DataFrame:
+                   auction_cols: list[str] | None = None, hot_rows: int = sequence.HOT_AUCTION_ROWS,
+                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Complete bids with ``bid_seq``, ``delta``, ``prior_bid_dist`` and
     ``final_bid``, plus ``auction_cols`` of the auction (default: the
-    feature-table ones)."""
+    feature-table ones) and ``auction_rows``, the auction's bid rows."""
     cols = AUCTION_FEATURES + CYCLIC_COLUMNS if auction_cols is None else auction_cols
     cols = list(dict.fromkeys(["start_time"] + cols))
-    side = complete_auction_features(auctions, bids).select("auction_id", "max_price", *cols)
+    side = complete_auction_features(auctions, bids).select(
+        "auction_id", "max_price", F.col("entries").alias("auction_rows"), *cols)
     joined = bids.join(side, "auction_id")
-    s = sequence.with_bid_seq(joined)
-    s = sequence.with_bid_deltas(s)
-    s = sequence.with_prior_bid_distance(s)
+    s = sequence.sequence_features(joined, hot_rows=hot_rows, block_rows=block_rows)
     return sequence.with_final_bid(s).drop("max_price")
 
 
 def feature_table(auctions: DataFrame, bids: DataFrame, direction: str = "forward",
-                  keep_seq: bool = False) -> DataFrame:
+                  keep_seq: bool = False, **sizes) -> DataFrame:
     """One row per complete bid: sequence features, bidder statistics
     (``direction`` forward or trailing), the auction's columns after
     fill_defaults and its cyclic start time.  ``keep_seq`` keeps ``bid_seq``
-    for later lag computations."""
-    enriched = bidder_stats(sequenced_bids(auctions, bids), direction)
-    cols = FEATURE_COLUMNS + (["bid_seq"] if keep_seq else [])
+    and ``auction_rows`` for later lag computations.  ``sizes`` passes
+    ``hot_rows`` and ``block_rows`` to :func:`sequenced_bids`."""
+    enriched = bidder_stats(sequenced_bids(auctions, bids, **sizes), direction)
+    cols = FEATURE_COLUMNS + (["bid_seq", "auction_rows"] if keep_seq else [])
     return enriched.select(*cols)
 
 
@@ -92,10 +94,10 @@ def split_features(features: DataFrame, splits: DataFrame) -> DataFrame:
     return features.join(splits.select("auction_id", "split"), "auction_id")
 
 
-def lagged_split_features(features_with_seq: DataFrame, splits: DataFrame) -> DataFrame:
+def lagged_split_features(features_with_seq: DataFrame, splits: DataFrame, **sizes) -> DataFrame:
     """Split feature rows with the 72-column lag matrix.  Splits hold whole
     auctions, so lagging after the split equals lagging before it."""
-    return sequence.with_lag_matrix(split_features(features_with_seq, splits))
+    return sequence.with_lag_matrix(split_features(features_with_seq, splits), **sizes)
 
 
 def model_frame(lagged: DataFrame) -> DataFrame:

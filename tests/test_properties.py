@@ -98,3 +98,17 @@ def test_asof_join_matches_brute_force(spark):
             c = [x for x in right.values() if x[0] == u and x[1] <= i]
             want.append((u, i, max(c, key=lambda x: x[1])[2] if c else None))
         assert got == sorted(want, key=str)
+
+
+def test_long_auction_path_equals_plain_windows(spark, small_dir):
+    """Forcing every auction through the blocked path (tiny blocks) gives
+    the same feature rows and lag matrix as plain per-auction windows."""
+    from gavel.plans.features import lagged_split_features
+    auctions, bids = raw_inputs(spark, small_dir)
+    plain = feature_table(auctions, bids, keep_seq=True)
+    blocked = feature_table(auctions, bids, keep_seq=True, hot_rows=0, block_rows=3)
+    assert _rows(plain) == _rows(blocked)
+    splits = split_assignments(auctions, bids)
+    lp = lagged_split_features(plain, splits).drop("auction_rows")
+    lb = lagged_split_features(blocked, splits, hot_rows=0, block_rows=8).drop("auction_rows")
+    assert _rows(lp) == _rows(lb)
