@@ -85,20 +85,25 @@ def with_final_bid(bids: DataFrame, max_price_col: str | None = "max_price") ->
 
 
 def sequence_features(bids: DataFrame, start_col: str = "start_time",
-                      hot_rows: int = HOT_AUCTION_ROWS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      hot_rows: int = HOT_AUCTION_ROWS, block_rows: int = DEFAULT_BLOCK_ROWS,
+                      long_auctions: bool = True) -> DataFrame:
     """Add ``bid_seq``, ``delta`` and ``prior_bid_dist`` to bids carrying
     their auction's ``start_col`` and row count ``auction_rows``.
 
-    Auctions up to ``hot_rows`` rows use plain windows on ``auction_id``;
-    longer ones use blocked windows and a blocked as-of join for the
+    Auctions up to ``hot_rows`` rows use plain windows on ``auction_id``.
+    When ``long_auctions`` says longer ones exist, their rows are
+    checkpointed and take blocked windows and a blocked as-of join for the
     bidder's previous bid, so no task holds a whole long auction."""
+    if not long_auctions:
+        return with_prior_bid_distance(with_bid_deltas(with_bid_seq(bids), start_col))
     normal = bids.where(F.col("auction_rows") <= hot_rows)
     s = with_prior_bid_distance(with_bid_deltas(with_bid_seq(normal), start_col))
-    hot = bids.where(F.col("auction_rows") > hot_rows)
+    hot = _materialized(bids.where(F.col("auction_rows") > hot_rows))
     coarse = (F.col("price") / F.lit(block_rows)).cast("long")
     h = dense_positions(hot, ["auction_id"], coarse, BID_ORDER, "bid_seq")
     h = block_lags(h, ["auction_id"], "bid_seq", {"_prev_ts": ("timestamp", 1)}, 1, block_rows)
-    h = h.withColumn("delta", _delta_expr(F.col("_prev_ts"), start_col, MICROS_PER_SECOND)).drop("_prev_ts")
+    h = _materialized(h.withColumn("delta", _delta_expr(F.col("_prev_ts"), start_col, MICROS_PER_SECOND))
+                      .drop("_prev_ts"))
     right = h.select("auction_id", "username", F.col("bid_seq").alias("_look"),
                      F.col("price").alias("_prev_price"))
     h = asof_join(h.withColumn("_look", F.col("bid_seq") - 1), right, ["auction_id", "username"], "_look",
@@ -108,14 +113,28 @@ def sequence_features(bids: DataFrame, start_col: str = "start_time",
     return s.unionByName(h)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back, so
+    the several branches that use it do not recompute its lineage."""
+    from gavel.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def has_long_auctions(df: DataFrame, hot_rows: int = HOT_AUCTION_ROWS) -> bool:
+    """Whether any row belongs to an auction of more than ``hot_rows`` rows."""
+    return bool(df.where(F.col("auction_rows") > hot_rows).limit(1).count())
+
+
 def with_lag_matrix(features: DataFrame, feature_cols: Sequence[str] = SEQUENCE_FEATURES,
                     steps: int = SEQUENCE_STEPS, hot_rows: int = HOT_AUCTION_ROWS,
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int = DEFAULT_BLOCK_ROWS, long_auctions: bool | None = None) -> DataFrame:
     """Add ``<feature>_<k>`` for k = 0..steps-1: the feature of the bid k
     places earlier in the same auction (k = 0 is the bid itself).  Missing
     history is null.  Columns are grouped by k.  One window spec for all
     lags, so one sort.  With an ``auction_rows`` column, auctions longer
-    than ``hot_rows`` use blocked windows instead."""
+    than ``hot_rows`` use blocked windows instead; ``long_auctions`` says
+    whether any exist (checked on the data when not given)."""
     w = auction_window()
     names = [f"{c}_{k}" for k in range(steps) for c in feature_cols]
 
@@ -129,6 +148,10 @@ def with_lag_matrix(features: DataFrame, feature_cols: Sequence[str] = SEQUENCE_
 
     if "auction_rows" not in features.columns:
         return plain(features)
+    if long_auctions is None:
+        long_auctions = has_long_auctions(features, hot_rows)
+    if not long_auctions:
+        return plain(features)
     normal = plain(features.where(F.col("auction_rows") <= hot_rows))
     hot = features.where(F.col("auction_rows") > hot_rows)
     lags = {f"{c}_{k}": (c, k) for k in range(1, steps) for c in feature_cols}

@@ -64,8 +64,13 @@ def sequenced_bids(auctions: DataFrame, bids: DataFrame,
     cols = list(dict.fromkeys(["start_time"] + cols))
     side = complete_auction_features(auctions, bids).select(
         "auction_id", "max_price", F.col("entries").alias("auction_rows"), *cols)
+    # One row per auction: small next to the bids.  Materialized once, it
+    # both answers whether any auction is long and feeds the join.
+    side = sequence._materialized(side)
+    long_auctions = sequence.has_long_auctions(side, hot_rows)
     joined = bids.join(side, "auction_id")
-    s = sequence.sequence_features(joined, hot_rows=hot_rows, block_rows=block_rows)
+    s = sequence.sequence_features(joined, hot_rows=hot_rows, block_rows=block_rows,
+                                   long_auctions=long_auctions)
     return sequence.with_final_bid(s).drop("max_price")
 
 
