@@ -103,17 +103,6 @@ def with_prediction(scored: DataFrame, threshold: DataFrame) -> DataFrame:
             .withColumn("predicted", (F.col("score") > F.col("threshold")).cast("int")))
 
 
-def confusion_cells(predicted: DataFrame, by: list[str]) -> DataFrame:
-    """Counts per (by..., label, predicted) with all four cells present for
-    every ``by`` group seen."""
-    cells = predicted.groupBy(*by, "label", "predicted").agg(F.count(F.lit(1)).alias("count"))
-    spark = predicted.sparkSession
-    grid = spark.createDataFrame([(a, b) for a in (0, 1) for b in (0, 1)], "label int, predicted int")
-    groups = predicted.select(*by).distinct() if by else None
-    full = grid if groups is None else groups.crossJoin(F.broadcast(grid))
-    return full.join(cells, [*by, "label", "predicted"], "left").fillna({"count": 0})
-
-
 def confusion_matrix(scored: DataFrame, threshold: DataFrame,
                      splits=("validation", "test")) -> DataFrame:
     """2 x 2 counts per split at ``threshold``; ``share`` divides validation

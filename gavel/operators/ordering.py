@@ -49,7 +49,7 @@ def with_value_range(df: DataFrame, key_col: str, num_ranges: int | None = None,
     if descending:
         keyed = keyed.withColumn("_key", -F.col("_key"))
     probs = [i / n for i in range(1, n)]
-    cuts = keyed.approxQuantile("_key", probs, 1.0 / (4 * n)) if probs else []
+    cuts = keyed.approxQuantile("_key", probs, max(1.0 / (4 * n), 1e-5)) if probs else []
     splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
     if len(splits) < 3:
         return keyed.withColumn(_RANGE, F.lit(0.0)).drop("_key")

@@ -38,3 +38,28 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
        "(SELECT count(*) AS n FROM bid GROUP BY auction_id, price HAVING count(*) > 1)",
        "SELECT 'bid', 'foreign_key', 'auction_id', count(*) FROM bid b "
        "WHERE NOT EXISTS (SELECT 1 FROM auction a WHERE a.id = b.auction_id)"])
+
+RECORDING_CLAIM_CHECK_SQL = """
+WITH a AS (
+  SELECT id AS auction_id, coalesce(bool_or(penny_recorded_full), false) AS claimed_full,
+    bool_or(auction_end IS NOT NULL) AS ended,
+    max(TRY_CAST(trim(bids_placed_by_winner) AS INTEGER)) AS reported_winner_bids
+  FROM auction GROUP BY id),
+c AS (SELECT auction_id, CAST(round_even(price * 100, 0) AS BIGINT) AS price, timestamp, username FROM bid),
+w AS (
+  SELECT auction_id, username AS winner FROM (
+    SELECT *, row_number() OVER (PARTITION BY auction_id
+                                 ORDER BY price DESC, timestamp DESC, username DESC NULLS LAST) AS r FROM c)
+  WHERE r = 1),
+p AS (SELECT auction_id, count(*) AS bid_rows, max(price) AS max_price FROM c GROUP BY auction_id),
+wb AS (SELECT c.auction_id, count(*) AS n FROM c JOIN w ON w.auction_id = c.auction_id AND c.username = w.winner
+       GROUP BY c.auction_id)
+SELECT a.auction_id, a.claimed_full,
+  (a.ended AND coalesce(p.bid_rows, 0) >= 1 AND coalesce(p.bid_rows, 0) = coalesce(p.max_price, -1)) AS complete,
+  coalesce(p.bid_rows, 0) AS bid_rows, p.max_price, a.reported_winner_bids,
+  CASE WHEN w.winner IS NOT NULL THEN coalesce(wb.n, 0) END AS counted_winner_bids,
+  a.claimed_full = (a.ended AND coalesce(p.bid_rows, 0) >= 1 AND coalesce(p.bid_rows, 0) = coalesce(p.max_price, -1))
+    AS claim_holds
+FROM a LEFT JOIN p ON p.auction_id = a.auction_id LEFT JOIN w ON w.auction_id = a.auction_id
+LEFT JOIN wb ON wb.auction_id = a.auction_id
+"""

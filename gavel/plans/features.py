@@ -225,11 +225,23 @@ def timestamp_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed_bids(*raw_inputs(spark, data_dir)).select(*BID_COLUMNS, "idx")
 
 
+def write_user_stats(stats: DataFrame, path: str) -> None:
+    """Write the statistics table sorted by username (then idx).  Range
+    partitioning on both columns spreads a very active bidder's rows over
+    several files while keeping the global order."""
+    from gavel.sources.writers import write_parquet
+    write_parquet(stats.repartitionByRange("username", "idx").sortWithinPartitions("username", "idx"), path)
+
+
 def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct statistics rows of each bidder's 4-day windows sliding every
-    30 minutes, keyed by the first bid index in the window."""
+    30 minutes, keyed by the first bid index in the window; written sorted
+    by username and returned as written."""
     from gavel.operators.bidder_stats import window_stats_table
-    return window_stats_table(indexed_bids(*raw_inputs(spark, data_dir)))
+    from gavel.session import job_dir
+    path = job_dir(spark, "user_stats")
+    write_user_stats(window_stats_table(indexed_bids(*raw_inputs(spark, data_dir))), path)
+    return spark.read.parquet(path)
 
 
 def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,11 +255,6 @@ def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return asof_join(left, right, by=["username"], on="idx", value_cols=STAT_COLUMNS)
 
 
-def _split_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    auctions, bids = raw_inputs(spark, data_dir)
-    return feature_table(auctions, bids, keep_seq=True), split_assignments(auctions, bids)
-
-
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Auctions, bids and final bids in each of train, validation and test."""
     from gavel.operators.split import split_summary as summarize
@@ -272,8 +279,19 @@ def meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "auction_id", "price", "split", *META_COLUMNS[1:])
 
 
+def long_auctions_exist(auctions: DataFrame, bids: DataFrame,
+                        hot_rows: int = sequence.HOT_AUCTION_ROWS) -> bool:
+    """Whether any complete auction has more than ``hot_rows`` bid rows
+    (a grouped aggregate over two bid columns)."""
+    comp = quality.complete_auctions_with_totals(auctions, bids)
+    return bool(comp.where(F.col("entries") > hot_rows).limit(1).count())
+
+
 def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lagged_split_features(*_split_frames(spark, data_dir))
+    auctions, bids = raw_inputs(spark, data_dir)
+    feats = feature_table(auctions, bids, keep_seq=True)
+    return lagged_split_features(feats, split_assignments(auctions, bids),
+                                 long_auctions=long_auctions_exist(auctions, bids))
 
 
 def sequence_tensor_job(spark: SparkSession, data_dir: str) -> DataFrame:

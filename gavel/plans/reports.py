@@ -70,3 +70,45 @@ def label_leak_frame(sequenced: DataFrame) -> DataFrame:
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often bids have wins > 0, final against other bids, per direction."""
     return label_leak_frame(sequenced_bids(*raw_inputs(spark, data_dir), auction_cols=[]))
+
+
+def recording_claim_frame(auction: DataFrame, bid: DataFrame) -> DataFrame:
+    """Per auction id of the collector table: whether the collector claimed
+    a full recording, whether the bid table really is complete (ended, bid
+    rows equal the final price in cents), and the site-reported bid count of
+    the winner against the winner's counted bids.
+
+    Repeated captures of an auction are merged: the claim and the end hold
+    if any capture has them; the reported count is the greatest parseable
+    one (text such as " 57" parses, "N/A" and "" do not)."""
+    from gavel.functions.money import dollars_to_cents
+    reported = F.expr("try_cast(trim(bids_placed_by_winner) AS INT)")
+    auctions = auction.groupBy(F.col("id").alias("auction_id")).agg(
+        F.coalesce(F.bool_or("penny_recorded_full"), F.lit(False)).alias("claimed_full"),
+        F.bool_or(F.col("auction_end").isNotNull()).alias("ended"),
+        F.max(reported).alias("reported_winner_bids"))
+    cents = bid.select("auction_id", dollars_to_cents("price").alias("price"), "timestamp", "username")
+    per = cents.groupBy("auction_id").agg(
+        F.count(F.lit(1)).alias("bid_rows"), F.max("price").alias("max_price"),
+        F.max(F.struct("price", "timestamp", "username")).getField("username").alias("winner"))
+    # Keyed on (auction, bidder), so a long auction does not meet in one task.
+    winner_bids = (cents.join(per.select("auction_id", F.col("winner").alias("username")),
+                              ["auction_id", "username"])
+                   .groupBy("auction_id").agg(F.count(F.lit(1)).alias("counted_winner_bids")))
+    out = (auctions.join(per, "auction_id", "left").join(winner_bids, "auction_id", "left")
+           .withColumn("bid_rows", F.coalesce("bid_rows", F.lit(0)).cast("long")))
+    complete = (F.col("ended") & (F.col("bid_rows") >= 1)
+                & (F.col("bid_rows") == F.coalesce(F.col("max_price"), F.lit(-1))))
+    return out.select(
+        "auction_id", "claimed_full", complete.alias("complete"), "bid_rows", "max_price",
+        "reported_winner_bids",
+        F.when(F.col("winner").isNotNull(), F.coalesce("counted_winner_bids", F.lit(0)))
+         .cast("long").alias("counted_winner_bids"),
+        (F.col("claimed_full") == complete).alias("claim_holds"))
+
+
+def recording_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the collector's "recorded full" flag match what the bid table
+    holds, and does the site's winner bid count match the counted bids?"""
+    from gavel.sources.readers import read_auction_table, read_bid_table
+    return recording_claim_frame(read_auction_table(spark, data_dir), read_bid_table(spark, data_dir))

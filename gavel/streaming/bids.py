@@ -23,7 +23,7 @@ from gavel.sources.readers import table_path
 from gavel.streaming.changelog import changelog_writer, read_latest, run_to_completion
 
 
-def bid_stream(spark: SparkSession, path: str, schema=schemas.BID, files_per_batch: int = 1) -> DataFrame:
+def bid_stream(spark: SparkSession, path: str, schema=schemas.BID, files_per_batch: int = 16) -> DataFrame:
     """The Parquet files under ``path`` (a folder, or a single file) as a
     stream, ``files_per_batch`` files per micro-batch in arrival order."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -58,11 +58,11 @@ def test_export_restart_no_loss_no_repeat(spark, source):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     parts = sorted(os.listdir(staged))
     _release(staged, live, parts[:2])
-    run_to_completion(S.start_bid_export(S.bid_stream(spark, _files(live)), out, ckpt))
+    run_to_completion(S.start_bid_export(S.bid_stream(spark, _files(live), files_per_batch=1), out, ckpt))
     _release(staged, live, parts[2:])
-    run_to_completion(S.start_bid_export(S.bid_stream(spark, _files(live)), out, ckpt))
+    run_to_completion(S.start_bid_export(S.bid_stream(spark, _files(live), files_per_batch=1), out, ckpt))
     # A third start with nothing new must not add rows.
-    run_to_completion(S.start_bid_export(S.bid_stream(spark, _files(live)), out, ckpt))
+    run_to_completion(S.start_bid_export(S.bid_stream(spark, _files(live), files_per_batch=1), out, ckpt))
     assert _sorted(spark.read.parquet(out)) == _sorted(export_bid_rows(bid))
 
 
@@ -72,7 +72,7 @@ def test_upsert_restart(spark, source):
     parts = sorted(os.listdir(staged))
     for wave in (parts[:1], parts[1:]):
         _release(staged, live, wave)
-        run_to_completion(S.start_keyed(S.bid_upserts(S.bid_stream(spark, _files(live))), table, ckpt))
+        run_to_completion(S.start_keyed(S.bid_upserts(S.bid_stream(spark, _files(live), files_per_batch=1)), table, ckpt))
     got = read_latest(spark, table, ["auction_id", "price"])
     want = S.bid_upserts(bid)
     assert _sorted(got.select(*want.columns)) == _sorted(want)
@@ -85,7 +85,7 @@ def test_live_state_restart(spark, source):
     parts = sorted(os.listdir(staged))
     for wave in (parts[:3], parts[3:]):
         _release(staged, live, wave)
-        run_to_completion(S.start_keyed(S.auction_state(S.bid_stream(spark, _files(live))), table, ckpt))
+        run_to_completion(S.start_keyed(S.auction_state(S.bid_stream(spark, _files(live), files_per_batch=1)), table, ckpt))
     got = read_latest(spark, table, ["auction_id"])
     want = S.auction_state(bid)
     assert _sorted(got.select(*want.columns)) == _sorted(want)
@@ -101,7 +101,7 @@ def test_bidder_windows_restart(spark, small_dir):
     parts = sorted(os.listdir(staged))
     for wave in (parts[:2], parts[2:]):
         _release(staged, live, wave)
-        stream = S.bid_stream(spark, _files(live), schema=raw.schema)
+        stream = S.bid_stream(spark, _files(live), schema=raw.schema, files_per_batch=1)
         run_to_completion(S.start_keyed(S.bucket_counts(stream), table, ckpt))
     got = S.sliding_windows(read_latest(spark, table, ["username", "bucket"]))
     # Brute force: every bid counted in each of the 192 windows holding it.
