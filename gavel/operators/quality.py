@@ -84,19 +84,13 @@ def constraint_violations(auction: DataFrame, bid: DataFrame) -> DataFrame:
     """
     def null_and_negative(df: DataFrame, table: str, not_null: list[str],
                           amounts: list[str]) -> DataFrame:
-        aggs = ([F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in not_null]
-                + [F.count_if(F.col(c) < 0).alias(f"negative:{c}") for c in amounts])
-        wide = df.agg(*aggs)
-        pairs = []
-        for name in wide.columns:
-            check, column = name.split(":")
-            pairs += [F.lit(check if check != "null" else "not_null"), F.lit(column),
-                      F.col(f"`{name}`").cast("long")]
-        n = len(wide.columns)
-        return wide.select(F.inline(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), pairs[3 * i].alias("check_name"),
-                     pairs[3 * i + 1].alias("column_name"), pairs[3 * i + 2].alias("violations"))
-            for i in range(n)])))
+        checks = ([("not_null", c, F.col(c).isNull()) for c in not_null]
+                  + [("negative", c, F.col(c) < 0) for c in amounts])
+        wide = df.agg(*[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(checks)])
+        rows = [F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                         F.lit(column).alias("column_name"), F.col(f"v{i}").cast("long").alias("violations"))
+                for i, (check, column, _) in enumerate(checks)]
+        return wide.select(F.inline(F.array(*rows)))
 
     def duplicate_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
         dup = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

@@ -136,7 +136,6 @@ def with_lag_matrix(features: DataFrame, feature_cols: Sequence[str] = SEQUENCE_
     than ``hot_rows`` use blocked windows instead; ``long_auctions`` says
     whether any exist (checked on the data when not given)."""
     w = auction_window()
-    names = [f"{c}_{k}" for k in range(steps) for c in feature_cols]
 
     def plain(df: DataFrame) -> DataFrame:
         cols = []
@@ -156,8 +155,8 @@ def with_lag_matrix(features: DataFrame, feature_cols: Sequence[str] = SEQUENCE_
     hot = features.where(F.col("auction_rows") > hot_rows)
     lags = {f"{c}_{k}": (c, k) for k in range(1, steps) for c in feature_cols}
     h = block_lags(hot, ["auction_id"], "bid_seq", lags, steps - 1, block_rows)
-    h = h.select(*features.columns, *[(F.col(c) if n.endswith("_0") else F.col(n)).alias(n)
-                                      for n, c in zip(names, [c for _ in range(steps) for c in feature_cols])])
+    h = h.select(*features.columns, *[(F.col(c) if k == 0 else F.col(f"{c}_{k}")).alias(f"{c}_{k}")
+                                      for k in range(steps) for c in feature_cols])
     return normal.unionByName(h)
 
 

@@ -115,13 +115,14 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sample_rows(v, 10)
 
 
-def confusion_counts_csv(scored_validation: DataFrame, path: str) -> DataFrame:
+def confusion_counts_csv(scored_validation: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write TN, FP, FN, TP at thresholds 0.01 .. 0.99 to one CSV file with a
-    header row, and return the rows read back from it."""
+    header row, and return the rows read back from it.  ``replace`` lets a
+    rerun replace an earlier file at ``path``."""
     sweep = metrics.threshold_sweep(scored_validation).where(F.col("threshold") > 0)
     table = sweep.select("threshold", F.col("tn").alias("TN"), F.col("fp").alias("FP"),
                          F.col("fn").alias("FN"), F.col("tp").alias("TP"))
-    write_csv(table, path, single_file=True)
+    write_csv(table, path, single_file=True, replace=replace)
     spark = scored_validation.sparkSession
     return spark.read.schema("threshold double, TN long, FP long, FN long, TP long") \
         .option("header", True).csv(path)

@@ -20,7 +20,7 @@ sweep AS (
     count(v.label) FILTER (WHERE v.label = 1 AND v.score > th.threshold) AS tp
   FROM th LEFT JOIN val v ON true GROUP BY th.threshold),
 sweep_f1 AS (
-  SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1 FROM sweep),
+  SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END::DOUBLE AS f1 FROM sweep),
 best AS (SELECT threshold, f1 FROM sweep_f1 ORDER BY f1 DESC, threshold ASC LIMIT 1),
 pred AS (
   SELECT s.*, b.threshold, CAST(s.score > b.threshold AS INTEGER) AS predicted FROM scored s, best b)
@@ -36,11 +36,11 @@ MONEY_SWEEP_SQL = f"""
 WITH {_SCORED}
 SELECT th.threshold,
   CAST(coalesce(sum(v.bin_price) FILTER (WHERE v.label = 1 AND v.score > th.threshold), 0) AS BIGINT) AS total_won,
-  coalesce(sum(v.price * (1 - v.percent_off / 100.0)) FILTER (WHERE v.label = 1 AND v.score > th.threshold), 0)
+  coalesce(sum(v.price * (1 - v.percent_off / 100.0)) FILTER (WHERE v.label = 1 AND v.score > th.threshold), 0)::DOUBLE
     AS total_paid,
   CAST(coalesce(sum(v.bin_price) FILTER (WHERE v.label = 1 AND NOT v.score > th.threshold), 0) AS BIGINT)
     AS total_missed,
-  coalesce(sum(v.price * (1 - v.percent_off / 100.0)) FILTER (WHERE v.label = 1 AND NOT v.score > th.threshold), 0)
+  coalesce(sum(v.price * (1 - v.percent_off / 100.0)) FILTER (WHERE v.label = 1 AND NOT v.score > th.threshold), 0)::DOUBLE
     AS total_missed_paid
 FROM th LEFT JOIN val v ON true GROUP BY th.threshold
 """
@@ -57,7 +57,7 @@ normed AS (
   SELECT *, CASE WHEN split = 'validation' THEN sum(count) OVER (PARTITION BY split, predicted)
                  ELSE sum(count) OVER (PARTITION BY split, label) END AS den
   FROM cells)
-SELECT split, label, predicted, count, CASE WHEN den > 0 THEN count / den ELSE 0.0 END AS share,
+SELECT split, label, predicted, count, CASE WHEN den > 0 THEN count / den ELSE 0 END::DOUBLE AS share,
   (SELECT threshold FROM best) AS threshold
 FROM normed
 """
@@ -120,7 +120,7 @@ SELECT 'avg / total',
   CASE WHEN sum(sup) > 0 THEN sum(f1 * sup) / sum(sup) ELSE 0 END,
   CASE WHEN sum(sup) > 0 THEN sum(geo * sup) / sum(sup) ELSE 0 END,
   CASE WHEN sum(sup) > 0 THEN sum(iba * sup) / sum(sup) ELSE 0 END,
-  sum(sup)
+  CAST(sum(sup) AS BIGINT)
 FROM full_rows
 """
 
@@ -128,7 +128,7 @@ ROC_CURVE_SQL = f"""
 WITH {_SCORED},
 tot AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM val),
 scores AS (SELECT DISTINCT score FROM val)
-SELECT NULL::DOUBLE AS threshold, CASE WHEN n0 > 0 THEN 0.0 END AS fpr, CASE WHEN n1 > 0 THEN 0.0 END AS tpr
+SELECT NULL::DOUBLE AS threshold, CASE WHEN n0 > 0 THEN 0.0 END::DOUBLE AS fpr, CASE WHEN n1 > 0 THEN 0.0 END::DOUBLE AS tpr
 FROM tot
 UNION ALL
 SELECT s.score,
@@ -145,7 +145,7 @@ pairs AS (
   SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS wins
   FROM pos p, neg n)
 SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
-  THEN wins / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc
+  THEN wins / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END::DOUBLE AS auc
 FROM pairs
 """
 
@@ -153,7 +153,7 @@ LOG_LOSS_ACCURACY_SQL = f"""
 WITH {_SCORED},
 c AS (SELECT label, least(greatest(score, 1e-7), 1 - 1e-7) AS p, score FROM val)
 SELECT avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS log_loss,
-  avg(CASE WHEN CAST(score > 0.5 AS INTEGER) = label THEN 1.0 ELSE 0.0 END) AS accuracy
+  avg(CASE WHEN CAST(score > 0.5 AS INTEGER) = label THEN 1 ELSE 0 END)::DOUBLE AS accuracy
 FROM c
 """
 
@@ -168,7 +168,7 @@ neg AS (SELECT score FROM val WHERE label = 0),
 auc AS (
   SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0 THEN
     sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END)
-      / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS val_auc
+      / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END::DOUBLE AS val_auc
   FROM pos p, neg n)
 SELECT b.threshold, b.f1 AS val_f1, a.val_auc,
   sqrt((CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END)

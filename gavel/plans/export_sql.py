@@ -32,9 +32,9 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{t}' AS table_name, 'not_null' AS check_name, '{c}' AS column_name, "
      f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}" for t, c in _NOT_NULL]
     + [f"SELECT '{t}', 'negative', '{c}', count(*) FILTER (WHERE {c} < 0) FROM {t}" for t, c in _NEGATIVE]
-    + ["SELECT 'auction', 'primary_key', 'id', coalesce(sum(n), 0) FROM "
+    + ["SELECT 'auction', 'primary_key', 'id', CAST(coalesce(sum(n), 0) AS BIGINT) FROM "
        "(SELECT count(*) AS n FROM auction GROUP BY id HAVING count(*) > 1)",
-       "SELECT 'bid', 'primary_key', 'auction_id,price', coalesce(sum(n), 0) FROM "
+       "SELECT 'bid', 'primary_key', 'auction_id,price', CAST(coalesce(sum(n), 0) AS BIGINT) FROM "
        "(SELECT count(*) AS n FROM bid GROUP BY auction_id, price HAVING count(*) > 1)",
        "SELECT 'bid', 'foreign_key', 'auction_id', count(*) FROM bid b "
        "WHERE NOT EXISTS (SELECT 1 FROM auction a WHERE a.id = b.auction_id)"])

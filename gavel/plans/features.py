@@ -225,12 +225,13 @@ def timestamp_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed_bids(*raw_inputs(spark, data_dir)).select(*BID_COLUMNS, "idx")
 
 
-def write_user_stats(stats: DataFrame, path: str) -> None:
+def write_user_stats(stats: DataFrame, path: str, replace: bool = False) -> None:
     """Write the statistics table sorted by username (then idx).  Range
     partitioning on both columns spreads a very active bidder's rows over
     several files while keeping the global order."""
     from gavel.sources.writers import write_parquet
-    write_parquet(stats.repartitionByRange("username", "idx").sortWithinPartitions("username", "idx"), path)
+    write_parquet(stats.repartitionByRange("username", "idx").sortWithinPartitions("username", "idx"), path,
+                  replace=replace)
 
 
 def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -225,7 +225,7 @@ agg AS (
   FROM cb GROUP BY auction_id)
 SELECT c.auction_id, g.final_price, w.winner, g.bids, g.bidders,
   CAST(trunc((epoch_us(c.end_time) - epoch_us(c.start_time)) / 1000000) AS BIGINT) AS duration_s,
-  c.bin_price, g.final_price * (1 - coalesce(c.percent_off, 0) / 100.0) AS paid
+  c.bin_price, (g.final_price * (1 - coalesce(c.percent_off, 0) / 100.0))::DOUBLE AS paid
 FROM complete c JOIN agg g ON g.auction_id = c.auction_id JOIN win w ON w.auction_id = c.auction_id AND w.r = 1
 """
 
@@ -324,7 +324,7 @@ train AS (SELECT CAST(f.final_bid AS INTEGER) AS label FROM feat f JOIN splits s
           WHERE s.split = 'train'),
 labels AS (SELECT * FROM (VALUES (0), (1)) v(label)),
 c AS (SELECT l.label, count(t.label) AS rows FROM labels l LEFT JOIN train t ON t.label = l.label GROUP BY l.label)
-SELECT label, rows, CASE WHEN rows > 0 THEN (SELECT count(*) FROM train) / (2.0 * rows) END AS weight FROM c
+SELECT label, rows, CASE WHEN rows > 0 THEN (SELECT count(*) FROM train) / (2 * rows) END::DOUBLE AS weight FROM c
 """
 
 VALUE_WEIGHTS_SQL = f"""
@@ -332,7 +332,7 @@ WITH {_BASE}, {_SPLIT}, {_AUCTION_FEATURES},
 train AS (SELECT f.auction_id, f.price, a.bin_price FROM feat f JOIN splits s ON s.auction_id = f.auction_id
           JOIN afeat a ON a.auction_id = f.auction_id WHERE s.split = 'train')
 SELECT auction_id, price,
-  CASE WHEN (SELECT max(bin_price) FROM train) <> 0 THEN 2.0 * bin_price / (SELECT max(bin_price) FROM train) END
+  CASE WHEN (SELECT max(bin_price) FROM train) <> 0 THEN 2 * bin_price / (SELECT max(bin_price) FROM train) END::DOUBLE
     AS value_weight
 FROM train
 """

@@ -55,17 +55,17 @@ def fit_candidates(weighted: DataFrame, iterations=CANDIDATE_ITERATIONS):
     """Fit one model per training length; return (loss, iterations, model)
     for each, loss being the weighted log loss on the train split."""
     train = weighted.where(F.col("split") == "train")
-    out = []
-    for it in iterations:
-        model = M.fit_logistic(train, max_iter=it)
-        out.append((M.weighted_log_loss(M.score(model, train)), it, model))
-    return out
+    models = [M.fit_logistic(train, max_iter=it) for it in iterations]
+    losses = M.weighted_log_losses(models, train)
+    return list(zip(losses, iterations, models))
 
 
-def keep_best(weighted: DataFrame, path: str, iterations=CANDIDATE_ITERATIONS) -> LogisticRegressionModel:
+def keep_best(weighted: DataFrame, path: str, iterations=CANDIDATE_ITERATIONS,
+              replace: bool = False) -> LogisticRegressionModel:
     """Keep the lowest-loss candidate, save it to ``path`` and load it back."""
     best = min(fit_candidates(weighted, iterations), key=lambda t: (t[0], t[1]))
-    best[2].write().overwrite().save(path)
+    writer = best[2].write()
+    (writer.overwrite() if replace else writer).save(path)
     return LogisticRegressionModel.load(path)
 
 
@@ -134,27 +134,31 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_scores(model, weighted)
 
 
-def train_and_evaluate(split_files: DataFrame, out_dir: str) -> DataFrame:
+def train_and_evaluate(split_files: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
     """Fit, keep and reload the model, score validation and test, write the
     evaluation tables under ``out_dir`` and return the one-row report."""
     inputs = split_files_model_frame(split_files)
     weighted = weighted_frame(standardized_frame(inputs))
-    model = keep_best(weighted, os.path.join(out_dir, "model"))
+    model = keep_best(weighted, os.path.join(out_dir, "model"), replace=replace)
+
+    def save(df: DataFrame, name: str) -> None:
+        write_parquet(df, os.path.join(out_dir, name), replace=replace)
+
     kept = weighted.select("auction_id", "price", "split", "label", "scaled")
     bins = kept.join(split_files.select("auction_id", "price", "split", "bin_price", "percent_off"),
                      ["auction_id", "price", "split"])
     scored = M.score(model, bins.where(F.col("split").isin("validation", "test")))
-    write_parquet(scored.drop("scaled"), os.path.join(out_dir, "scores"))
+    save(scored.drop("scaled"), "scores")
     scored = scored.sparkSession.read.parquet(os.path.join(out_dir, "scores"))
     val = scored.where(F.col("split") == "validation")
     test = scored.where(F.col("split") == "test")
     chosen = metrics.best_threshold(metrics.threshold_sweep(val))
-    write_parquet(metrics.roc_curve(val), os.path.join(out_dir, "roc_curve"))
-    write_parquet(metrics.threshold_sweep(val), os.path.join(out_dir, "threshold_sweep"))
-    write_parquet(metrics.money_sweep(val), os.path.join(out_dir, "money_sweep"))
-    confusion_counts_csv(val, os.path.join(out_dir, "confusion_csv"))
-    write_parquet(metrics.confusion_matrix(scored, chosen), os.path.join(out_dir, "confusion_matrix"))
-    write_parquet(metrics.imbalanced_report(test, chosen), os.path.join(out_dir, "imbalanced_report"))
+    save(metrics.roc_curve(val), "roc_curve")
+    save(metrics.threshold_sweep(val), "threshold_sweep")
+    save(metrics.money_sweep(val), "money_sweep")
+    confusion_counts_csv(val, os.path.join(out_dir, "confusion_csv"), replace=replace)
+    save(metrics.confusion_matrix(scored, chosen), "confusion_matrix")
+    save(metrics.imbalanced_report(test, chosen), "imbalanced_report")
     return holdout_summary(scored)
 
 

@@ -60,3 +60,15 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     auctions, bids = raw_inputs(spark, small_dir)
     plan = _plan(bids.groupBy("auction_id").count())
     assert "ReadSchema: struct<auction_id:bigint>" in plan
+
+
+def test_one_pass_candidate_losses(spark):
+    rows = [(i, [float(i % 2) + 0.1 * (i % 7), float(i % 5)], i % 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, label int")
+    means, sds = M.scaling_stats(df)
+    w = M.with_class_weight(M.standardize(df, means, sds), M.class_weights(df))
+    models = [M.fit_logistic(w, max_iter=i) for i in (2, 5, 30)]
+    together = M.weighted_log_losses(models, w)
+    alone = [M.weighted_log_loss(M.score(m, w)) for m in models]
+    assert together == alone
+    assert together[0] > together[1] > together[2]
