@@ -12,6 +12,7 @@ every row in the same range again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -37,24 +38,61 @@ def _numeric_key(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
-def with_value_range(df: DataFrame, key_col: str, num_ranges: int | None = None,
-                     descending: bool = False) -> DataFrame:
-    """Add ``_range``: the number of the quantile range holding ``key_col``.
+def _cuts(df: DataFrame, key: str, n: int) -> list[float]:
+    probs = [i / n for i in range(1, n)]
+    if not probs:
+        return []
+    return [c for c in df.approxQuantile(key, probs, max(1.0 / (4 * n), 1e-5)) if c is not None]
+
 
-    Ranges follow the key's order (reversed when ``descending``), so every
-    row of range r sorts before every row of range r + 1.
+def _bucketize(df: DataFrame, key: str, cuts: list[float], out: str) -> DataFrame:
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=key, outputCol=out, handleInvalid="keep").transform(df)
+
+
+def with_value_range(df: DataFrame, order_cols: Sequence[str] | str, num_ranges: int | None = None,
+                     descending: bool = False, sample_from: DataFrame | None = None) -> DataFrame:
+    """Add ``_range``: the number of the value range holding each row.
+
+    Ranges follow the order of ``order_cols`` (reversed when
+    ``descending``), so every row of range r sorts before every row of range
+    r + 1, and rows equal in all order columns share a range.  Ranges are cut
+    at sampled quantiles of the first column.  A value the sample repeats
+    across cuts holds at least about 1/n of the rows; it gets a range of its
+    own, cut again at quantiles of the second column, so even a single value
+    holding a third of all rows is spread over several ranges.
+
+    Cut values only steer the balance of the ranges, never the result, so
+    they may be sampled from ``sample_from``, a cheaper frame with the same
+    order columns (say the raw table a derived frame was filtered from);
+    sampling ``df`` itself would compute its lineage once more.
     """
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     n = _num_ranges(df, num_ranges)
-    keyed = df.withColumn("_key", _numeric_key(df, key_col))
-    if descending:
-        keyed = keyed.withColumn("_key", -F.col("_key"))
-    probs = [i / n for i in range(1, n)]
-    cuts = keyed.approxQuantile("_key", probs, max(1.0 / (4 * n), 1e-5)) if probs else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
-    if len(splits) < 3:
-        return keyed.withColumn(_RANGE, F.lit(0.0)).drop("_key")
-    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol=_RANGE, handleInvalid="keep")
-    return bucketizer.transform(keyed.fillna({"_key": float("inf")})).drop("_key")
+    sign = -1.0 if descending else 1.0
+    # Spark sorts nulls first ascending and last descending.
+    null_key = F.lit(float("inf") if descending else float("-inf"))
+    src = df if sample_from is None else sample_from
+    keyed = df.withColumn("_k1", F.coalesce(_numeric_key(df, cols[0]) * sign, null_key))
+    src_keyed = src.withColumn("_k1", F.coalesce(_numeric_key(src, cols[0]) * sign, null_key))
+    cuts = _cuts(src_keyed, "_k1", n)
+    heavy = sorted({c for c in cuts if cuts.count(c) > 1}) if len(cols) > 1 else []
+    # Isolate each heavy value v in a bucket [v, next double after v).
+    isolated = cuts + [math.nextafter(v, math.inf) for v in heavy]
+    out = _bucketize(keyed, "_k1", isolated, "_r1")
+    if not heavy:
+        return out.withColumn(_RANGE, F.col("_r1").cast("long")).drop("_k1", "_r1")
+    out = out.withColumn("_k2", F.coalesce(_numeric_key(df, cols[1]) * sign, null_key))
+    src_keyed = src_keyed.withColumn("_k2", F.coalesce(_numeric_key(src, cols[1]) * sign, null_key))
+    sub = F.lit(0.0)
+    for j, v in enumerate(heavy):
+        inner = _cuts(src_keyed.where(F.col("_k1") == F.lit(v)), "_k2", n)
+        out = _bucketize(out, "_k2", inner, f"_r2_{j}")
+        sub = F.when(F.col("_k1") == F.lit(v), F.col(f"_r2_{j}")).otherwise(sub)
+    r = F.col("_r1").cast("long") * F.lit(n + 1) + sub.cast("long")
+    return out.withColumn(_RANGE, r).drop("_k1", "_k2", "_r1", *[f"_r2_{j}" for j in range(len(heavy))])
 
 
 def _offsets(totals: DataFrame, value_cols: Sequence[str]) -> DataFrame:
@@ -64,11 +102,12 @@ def _offsets(totals: DataFrame, value_cols: Sequence[str]) -> DataFrame:
 
 
 def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx",
-                num_ranges: int | None = None) -> DataFrame:
+                num_ranges: int | None = None, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``name``: 0-based position of each row in ``order_cols`` order
     (ascending).  Values are dense (0..n-1); rows equal in every order column
-    take consecutive positions in an unspecified order among themselves."""
-    ranged = with_value_range(df, order_cols[0], num_ranges)
+    take consecutive positions in an unspecified order among themselves.
+    ``sample_from`` is passed to :func:`with_value_range`."""
+    ranged = with_value_range(df, order_cols, num_ranges, sample_from=sample_from)
     totals = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(totals, ["_n"])
     w = Window.partitionBy(_RANGE).orderBy(*order_cols)

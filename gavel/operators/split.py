@@ -23,14 +23,15 @@ def warmup_filter(auctions: DataFrame, hours: int = WARMUP_HOURS) -> DataFrame:
 
 
 def chronological_split(auctions: DataFrame, train: int = 6, validation: int = 8,
-                        parts: int = 10) -> DataFrame:
+                        parts: int = 10, sample_from: DataFrame | None = None) -> DataFrame:
     """Number auctions 0..n-1 by (start_time, auction_id) and assign
     ``split``: train while ``idx <= n*train div parts``, then validation while
     ``idx <= n*validation div parts``, then test.  n = 10 gives 7/2/1.
 
-    Numbering uses range partitions, not a single-task window.
+    Numbering uses value ranges, not a single-task window; their cut values
+    may be sampled from ``sample_from`` (see :func:`dense_index`).
     """
-    numbered = dense_index(auctions, ["start_time", "auction_id"], name="idx")
+    numbered = dense_index(auctions, ["start_time", "auction_id"], name="idx", sample_from=sample_from)
     n = auctions.agg(F.count(F.lit(1)).alias("_n"))
     cut_train = F.floor(F.col("_n") * train / parts)
     cut_val = F.floor(F.col("_n") * validation / parts)

@@ -90,7 +90,7 @@ def split_assignments(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """(auction_id, start_time, idx, split) for complete auctions after the
     warm-up."""
     comp = quality.complete_auctions(auctions, bids).select("auction_id", "start_time")
-    return chronological_split(warmup_filter(comp))
+    return chronological_split(warmup_filter(comp), sample_from=auctions.select("start_time", "auction_id"))
 
 
 def split_features(features: DataFrame, splits: DataFrame) -> DataFrame:
@@ -217,7 +217,8 @@ def indexed_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     (timestamp, auction_id, price)."""
     from gavel.operators.ordering import dense_index
     return dense_index(sequenced_bids(auctions, bids, auction_cols=[]),
-                       ["timestamp", "auction_id", "price"], name="idx")
+                       ["timestamp", "auction_id", "price"], name="idx",
+                       sample_from=bids.select("timestamp", "auction_id", "price"))
 
 
 def timestamp_index(spark: SparkSession, data_dir: str) -> DataFrame:
