@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gavel.functions.timecols import MICROS_PER_SECOND, micros_between
 from gavel.operators.asof import asof_join
 from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, block_lags, dense_positions
+from gavel.session import materialize
 
 BID_ORDER = ["price", "timestamp", "username"]
 
@@ -98,11 +99,11 @@ def sequence_features(bids: DataFrame, start_col: str = "start_time",
         return with_prior_bid_distance(with_bid_deltas(with_bid_seq(bids), start_col))
     normal = bids.where(F.col("auction_rows") <= hot_rows)
     s = with_prior_bid_distance(with_bid_deltas(with_bid_seq(normal), start_col))
-    hot = _materialized(bids.where(F.col("auction_rows") > hot_rows))
+    hot = materialize(bids.where(F.col("auction_rows") > hot_rows))
     coarse = (F.col("price") / F.lit(block_rows)).cast("long")
     h = dense_positions(hot, ["auction_id"], coarse, BID_ORDER, "bid_seq")
     h = block_lags(h, ["auction_id"], "bid_seq", {"_prev_ts": ("timestamp", 1)}, 1, block_rows)
-    h = _materialized(h.withColumn("delta", _delta_expr(F.col("_prev_ts"), start_col, MICROS_PER_SECOND))
+    h = materialize(h.withColumn("delta", _delta_expr(F.col("_prev_ts"), start_col, MICROS_PER_SECOND))
                       .drop("_prev_ts"))
     right = h.select("auction_id", "username", F.col("bid_seq").alias("_look"),
                      F.col("price").alias("_prev_price"))
@@ -113,14 +114,6 @@ def sequence_features(bids: DataFrame, start_col: str = "start_time",
     return s.unionByName(h)
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back, so
-    the several branches that use it do not recompute its lineage."""
-    from gavel.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def has_long_auctions(df: DataFrame, hot_rows: int = HOT_AUCTION_ROWS) -> bool:
     """Whether any row belongs to an auction of more than ``hot_rows`` rows."""
     return bool(df.where(F.col("auction_rows") > hot_rows).limit(1).count())

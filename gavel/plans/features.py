@@ -17,6 +17,7 @@ from gavel.operators import quality, sequence
 from gavel.operators.bidder_stats import STAT_COLUMNS, bidder_stats
 from gavel.operators.blocked import DEFAULT_BLOCK_ROWS
 from gavel.operators.split import chronological_split, warmup_filter
+from gavel.session import materialize
 from gavel.sources.readers import read_raw_auctions, read_raw_bids
 
 BID_COLUMNS = quality.BID_COLUMNS
@@ -66,7 +67,7 @@ def sequenced_bids(auctions: DataFrame, bids: DataFrame,
         "auction_id", "max_price", F.col("entries").alias("auction_rows"), *cols)
     # One row per auction: small next to the bids.  Materialized once, it
     # both answers whether any auction is long and feeds the join.
-    side = sequence._materialized(side)
+    side = materialize(side)
     long_auctions = sequence.has_long_auctions(side, hot_rows)
     joined = bids.join(side, "auction_id")
     s = sequence.sequence_features(joined, hot_rows=hot_rows, block_rows=block_rows,
@@ -251,7 +252,8 @@ def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics-table row (the latest window on ties)."""
     from gavel.operators.asof import asof_join
     from gavel.operators.bidder_stats import window_stats_table
-    bids = indexed_bids(*raw_inputs(spark, data_dir))
+    # Both sides of the join derive from the indexed bids: materialize once.
+    bids = materialize(indexed_bids(*raw_inputs(spark, data_dir)))
     right = window_stats_table(bids, keep_window_end=True)
     left = bids.select(*BID_COLUMNS, "idx")
     return asof_join(left, right, by=["username"], on="idx", value_cols=STAT_COLUMNS)

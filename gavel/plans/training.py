@@ -22,7 +22,7 @@ from gavel.operators import model as M
 from gavel.plans.evaluation import confusion_counts_csv, holdout_summary
 from gavel.plans.feature_job import build_features, read_split_files, split_files_model_frame
 from gavel.plans.features import lagged_features, model_frame, raw_inputs
-from gavel.session import ensure_checkpoint_dir, job_dir
+from gavel.session import job_dir, materialize
 from gavel.sources.writers import write_parquet
 
 OUT_COLUMNS = ["auction_id", "price", "split", "label", "score"]
@@ -47,8 +47,7 @@ def weighted_frame(scaled: DataFrame, with_value: bool = False,
         w = w.join(values, ["auction_id", "price", "split"]) \
              .withColumn("weight", F.col("weight") * F.coalesce(F.col("value_weight"), F.lit(0.0))) \
              .drop("value_weight")
-    ensure_checkpoint_dir(scaled.sparkSession)
-    return w.checkpoint(eager=True)
+    return materialize(w)
 
 
 def fit_candidates(weighted: DataFrame, iterations=CANDIDATE_ITERATIONS):
