@@ -112,3 +112,23 @@ def test_bidder_windows_restart(spark, small_dir):
                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "bids", "max_price"))
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert _sorted(got) == _sorted(brute)
+
+
+def test_replayed_batch_is_read_once(spark):
+    """A batch delivered twice (a restart before the checkpoint recorded it)
+    leaves two committed attempts; the table still holds each key once.  An
+    attempt without a commit marker (a crash mid-write) is ignored."""
+    from gavel.streaming.changelog import COMMITS, changelog_writer
+    path = os.path.join(tempfile.mkdtemp(prefix="gavel-log-"), "table")
+    write = changelog_writer(path)
+    b0 = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
+    b1 = spark.createDataFrame([(1, 6)], "k long, v long")
+    write(b0, 0)
+    write(b1, 1)
+    write(b1, 1)
+    # Made-up partial attempt: data folder with no commit marker.
+    spark.createDataFrame([(1, 99)], "k long, v long").write.parquet(
+        os.path.join(path, "batch_id=2", "attempt=apartial"))
+    assert len(os.listdir(os.path.join(path, COMMITS))) == 3
+    got = sorted((r.k, r.v) for r in read_latest(spark, path, ["k"]).collect())
+    assert got == [(1, 6), (2, 7)]
