@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,31 +43,45 @@ def weighted_frame(scaled: DataFrame, with_value: bool = False,
     weights = M.class_weights(scaled.where(F.col("split") == "train"))
     w = M.with_class_weight(scaled, weights)
     if with_value:
-        w = w.join(values, ["auction_id", "price", "split"]) \
+        # Value weights exist for train rows only; held-out rows keep theirs
+        # unused, so the join must keep them.
+        w = w.join(values, ["auction_id", "price", "split"], "left") \
              .withColumn("weight", F.col("weight") * F.coalesce(F.col("value_weight"), F.lit(0.0))) \
              .drop("value_weight")
     return materialize(w)
 
 
-def fit_candidates(weighted: DataFrame, iterations=CANDIDATE_ITERATIONS):
-    """Fit one model per training length; return (loss, iterations, model)
-    for each, loss being the weighted log loss on the train split."""
+def fit_model(train: DataFrame, family: str = "logistic", max_iter: int = CANDIDATE_ITERATIONS[-1]):
+    """Fit the final-bid classifier: ``"logistic"`` (weighted logistic
+    regression) or ``"boosted_trees"`` (weighted gradient-boosted trees,
+    ``max_iter`` rounds)."""
+    if family == "logistic":
+        return M.fit_logistic(train, max_iter=max_iter)
+    if family == "boosted_trees":
+        return M.fit_boosted_trees(train, max_iter=max_iter)
+    raise ValueError(f"unknown model family {family!r}")
+
+
+def fit_candidates(weighted: DataFrame, iterations=CANDIDATE_ITERATIONS, family: str = "logistic"):
+    """Fit one model per training length (iterations or boosting rounds);
+    return (loss, iterations, model) for each, loss being the weighted log
+    loss on the train split."""
     train = weighted.where(F.col("split") == "train")
-    models = [M.fit_logistic(train, max_iter=it) for it in iterations]
+    models = [fit_model(train, family, it) for it in iterations]
     losses = M.weighted_log_losses(models, train)
     return list(zip(losses, iterations, models))
 
 
 def keep_best(weighted: DataFrame, path: str, iterations=CANDIDATE_ITERATIONS,
-              replace: bool = False) -> LogisticRegressionModel:
+              replace: bool = False, family: str = "logistic"):
     """Keep the lowest-loss candidate, save it to ``path`` and load it back."""
-    best = min(fit_candidates(weighted, iterations), key=lambda t: (t[0], t[1]))
-    writer = best[2].write()
+    best = min(fit_candidates(weighted, iterations, family), key=lambda t: (t[0], t[1]))[2]
+    writer = best.write()
     (writer.overwrite() if replace else writer).save(path)
-    return LogisticRegressionModel.load(path)
+    return type(best).load(path)
 
 
-def _holdout_scores(model: LogisticRegressionModel, weighted: DataFrame) -> DataFrame:
+def _holdout_scores(model, weighted: DataFrame) -> DataFrame:
     held = weighted.where(F.col("split").isin("validation", "test"))
     return M.score(model, held).select(*OUT_COLUMNS)
 
@@ -105,7 +118,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_bid_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test scores of a class-weighted logistic regression."""
     weighted = weighted_frame(standardized_frame(_inputs(spark, data_dir)))
-    model = M.fit_logistic(weighted.where(F.col("split") == "train"), max_iter=CANDIDATE_ITERATIONS[-1])
+    model = fit_model(weighted.where(F.col("split") == "train"))
     return _holdout_scores(model, weighted)
 
 
@@ -114,7 +127,7 @@ def value_weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted = weighted_frame(standardized_frame(_inputs(spark, data_dir)), with_value=True,
                               values=_value_rows(spark, data_dir).select(
                                   "auction_id", "price", "split", "value_weight").distinct())
-    model = M.fit_logistic(weighted.where(F.col("split") == "train"), max_iter=CANDIDATE_ITERATIONS[-1])
+    model = fit_model(weighted.where(F.col("split") == "train"))
     return _holdout_scores(model, weighted)
 
 

@@ -72,3 +72,49 @@ def test_one_pass_candidate_losses(spark):
     alone = [M.weighted_log_loss(M.score(m, w)) for m in models]
     assert together == alone
     assert together[0] > together[1] > together[2]
+
+
+def test_boosted_trees_learn_a_planted_signal(spark):
+    rows = [(i, [float(i % 2) + 0.1 * (i % 7), float(i % 5)], i % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, label int")
+    w = M.with_class_weight(df.withColumn("scaled", F.col("features")), M.class_weights(df))
+    model = M.fit_boosted_trees(w.where("id < 300"), max_iter=10, validation=w.where("id >= 300"))
+    scored = M.score(model, w)
+    assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+    assert metrics.roc_auc(scored.where("id >= 300")).first().auc > 0.95
+
+
+def test_classifiers_score_every_held_out_bid(spark, small_dir):
+    from gavel.plans import training
+    from gavel.plans.features import lagged_features
+    held = lagged_features(spark, small_dir).where("split in ('validation', 'test')")
+    want = sorted((r.auction_id, r.price, r.split) for r in held.collect())
+    for job in (training.final_bid_classifier, training.value_weighted_classifier):
+        out = job(spark, small_dir)
+        rows = out.collect()
+        assert sorted((r.auction_id, r.price, r.split) for r in rows) == want
+        assert all(0.0 <= r.score <= 1.0 for r in rows)
+
+
+def test_prediction_sample_draws_source_rows_once(spark, small_dir):
+    from collections import Counter
+
+    from gavel.plans import evaluation
+    source = Counter(tuple(r) for r in evaluation.scored_rows(spark, small_dir)
+                     .where("split = 'validation'").select("auction_id", "price", "label", "score").collect())
+    sample = Counter(tuple(r) for r in evaluation.prediction_sample(spark, small_dir).collect())
+    assert sum(sample.values()) == min(10, sum(source.values()))
+    assert all(source[row] >= n for row, n in sample.items())
+    again = Counter(tuple(r) for r in evaluation.prediction_sample(spark, small_dir).collect())
+    assert again == sample
+
+
+def test_train_evaluate_report(spark, small_dir):
+    from gavel.plans import evaluation, training
+    report = training.train_evaluate(spark, small_dir).first()
+    stand_in = evaluation.holdout_report(spark, small_dir).first()
+    for c in ("val_rows", "test_rows", "val_positives", "test_positives"):
+        assert report[c] == stand_in[c]
+    assert round(report.threshold * 100) == report.threshold * 100 and 0 <= report.threshold <= 0.99
+    for c in ("val_f1", "val_auc", "test_g_mean", "test_precision", "test_recall"):
+        assert report[c] is None or 0.0 <= report[c] <= 1.0
