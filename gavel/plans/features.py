@@ -186,7 +186,7 @@ def _stats_job(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
 
 def bidder_stats_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete bid with its bidder's statistics over the 4 days from
-    its own 30-minute bucket (the original, forward-looking definition)."""
+    its own 30-minute bucket (forward-looking: includes the bid's own outcome)."""
     return _stats_job(spark, data_dir, "forward")
 
 
