@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from gavel.functions.cyclic import HOUR_PERIOD, MINUTE_PERIOD, cyclic_cos, cyclic_sin
 from gavel.operators import quality, sequence
-from gavel.operators.bidder_stats import STAT_COLUMNS, bidder_stats
+from gavel.operators.asof import asof_join
+from gavel.operators.bidder_stats import STAT_COLUMNS, bidder_stats, window_stats_table
 from gavel.operators.blocked import DEFAULT_BLOCK_ROWS
+from gavel.operators.ordering import dense_index
 from gavel.operators.split import chronological_split, warmup_filter
-from gavel.session import materialize
+from gavel.operators.split import split_summary as summarize
+from gavel.session import job_dir, materialize
 from gavel.sources.readers import read_raw_auctions, read_raw_bids
+from gavel.sources.writers import write_parquet
 
 BID_COLUMNS = quality.BID_COLUMNS
 CYCLIC_COLUMNS = ["start_hour_sin", "start_hour_cos", "start_minute_sin", "start_minute_cos"]
@@ -216,7 +220,6 @@ def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Sequenced complete bids with ``idx``, their global position by
     (timestamp, auction_id, price)."""
-    from gavel.operators.ordering import dense_index
     return dense_index(sequenced_bids(auctions, bids, auction_cols=[]),
                        ["timestamp", "auction_id", "price"], name="idx",
                        sample_from=bids.select("timestamp", "auction_id", "price"))
@@ -231,7 +234,6 @@ def write_user_stats(stats: DataFrame, path: str, replace: bool = False) -> None
     """Write the statistics table sorted by username (then idx).  Range
     partitioning on both columns spreads a very active bidder's rows over
     several files while keeping the global order."""
-    from gavel.sources.writers import write_parquet
     write_parquet(stats.repartitionByRange("username", "idx").sortWithinPartitions("username", "idx"), path,
                   replace=replace)
 
@@ -240,8 +242,6 @@ def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct statistics rows of each bidder's 4-day windows sliding every
     30 minutes, keyed by the first bid index in the window; written sorted
     by username and returned as written."""
-    from gavel.operators.bidder_stats import window_stats_table
-    from gavel.session import job_dir
     path = job_dir(spark, "user_stats")
     write_user_stats(window_stats_table(indexed_bids(*raw_inputs(spark, data_dir))), path)
     return spark.read.parquet(path)
@@ -250,8 +250,6 @@ def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete bid joined backward on global bid index to its bidder's
     statistics-table row (the latest window on ties)."""
-    from gavel.operators.asof import asof_join
-    from gavel.operators.bidder_stats import window_stats_table
     # Both sides of the join derive from the indexed bids: materialize once.
     bids = materialize(indexed_bids(*raw_inputs(spark, data_dir)))
     right = window_stats_table(bids, keep_window_end=True)
@@ -261,7 +259,6 @@ def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Auctions, bids and final bids in each of train, validation and test."""
-    from gavel.operators.split import split_summary as summarize
     auctions, bids = raw_inputs(spark, data_dir)
     s = sequenced_bids(auctions, bids, auction_cols=[])
     return summarize(split_assignments(auctions, bids), s)

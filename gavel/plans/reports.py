@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.functions.money import discounted
+from gavel.functions.money import discounted, dollars_to_cents
 from gavel.functions.timecols import micros_between, whole_seconds
 from gavel.operators import quality
 from gavel.operators.bidder_stats import bidder_stats
 from gavel.plans.features import raw_inputs, sequenced_bids
+from gavel.sources.readers import read_auction_table, read_bid_table
 
 
 def bidder_summary_frame(features: DataFrame) -> DataFrame:
@@ -81,7 +82,6 @@ def recording_claim_frame(auction: DataFrame, bid: DataFrame) -> DataFrame:
     Repeated captures of an auction are merged: the claim and the end hold
     if any capture has them; the reported count is the greatest parseable
     one (text such as " 57" parses, "N/A" and "" do not)."""
-    from gavel.functions.money import dollars_to_cents
     reported = F.expr("try_cast(trim(bids_placed_by_winner) AS INT)")
     auctions = auction.groupBy(F.col("id").alias("auction_id")).agg(
         F.coalesce(F.bool_or("penny_recorded_full"), F.lit(False)).alias("claimed_full"),
@@ -110,5 +110,4 @@ def recording_claim_frame(auction: DataFrame, bid: DataFrame) -> DataFrame:
 def recording_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the collector's "recorded full" flag match what the bid table
     holds, and does the site's winner bid count match the counted bids?"""
-    from gavel.sources.readers import read_auction_table, read_bid_table
     return recording_claim_frame(read_auction_table(spark, data_dir), read_bid_table(spark, data_dir))

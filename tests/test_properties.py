@@ -126,3 +126,16 @@ def test_dense_index_spreads_a_heavy_value(spark):
     assert [(g[1], g[2]) for g in got] == sorted(vals)
     sizes = with_value_range(df, ["a", "b"], 8).groupBy("_range").count().collect()
     assert max(r["count"] for r in sizes) < 1200 / 2
+
+
+def test_user_stats_table_is_written_sorted(spark, small_dir):
+    """Part files read in name order give rows sorted by (username, idx)."""
+    import pyarrow.parquet as pq
+    from gavel.plans.features import user_stats_table
+    df = user_stats_table(spark, small_dir)
+    keys = []
+    for path in sorted(df.inputFiles()):
+        t = pq.read_table(path.replace("file://", ""), columns=["username", "idx"])
+        keys += list(zip(t.column("username").to_pylist(), t.column("idx").to_pylist()))
+    assert len(keys) == df.count() > 0
+    assert keys == sorted(keys)
