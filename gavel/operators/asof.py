@@ -26,6 +26,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
     none).  ``right`` must hold at most one row per (``by``, ``on``), and
     ``on`` must be an integral column."""
     by = list(by)
+
     def block_of(c: str):
         return F.floor(F.col(c) / F.lit(block_size)).cast("long")
 
@@ -37,7 +38,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
     # Last right row of each block, then the last one of all earlier blocks,
     # for every block that holds left rows.
     last_r = r.groupBy(*by, "_blk").agg(F.max_by("_v", "_on").alias("_last"))
-    l_blocks = l_keyed.select(*by, "_blk").distinct().withColumn("_last", F.lit(None).cast(last_r.schema["_last"].dataType))
+    l_blocks = (l_keyed.select(*by, "_blk").distinct()
+                .withColumn("_last", F.lit(None).cast(last_r.schema["_last"].dataType)))
     blocks = last_r.withColumn("_is_left", F.lit(False)).unionByName(
         l_blocks.withColumn("_is_left", F.lit(True)))
     w_blocks = (Window.partitionBy(*by).orderBy("_blk")
@@ -45,15 +47,15 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
     seeds = (blocks.withColumn("_seed", F.last("_last", ignorenulls=True).over(w_blocks))
              .where(F.col("_is_left") & F.col("_seed").isNotNull())
              .select(*by, "_blk", F.lit(None).cast("long").alias("_on"),
-                     F.col("_seed").alias("_v"), F.lit(0).alias("_side"),
-                     F.lit(True).alias("_is_seed")))
+                     F.col("_seed").alias("_v"), F.lit(0).alias("_side")))
 
-    rights = r.withColumn("_side", F.lit(1)).withColumn("_is_seed", F.lit(False))
+    # At equal ``on``, seeds (side 0) and right rows (1) sort before left rows (2).
+    rights = r.withColumn("_side", F.lit(1))
     lefts = (l_keyed.select(*by, "_blk", "_on", F.lit(None).cast(r.schema["_v"].dataType).alias("_v"),
-                            F.lit(2).alias("_side"), F.lit(False).alias("_is_seed"),
-                            F.struct(*[F.col(c) for c in lcols]).alias("_row")))
-    unioned = (seeds.withColumn("_row", F.lit(None).cast(lefts.schema["_row"].dataType))
-               .unionByName(rights.withColumn("_row", F.lit(None).cast(lefts.schema["_row"].dataType)))
+                            F.lit(2).alias("_side"), F.struct(*[F.col(c) for c in lcols]).alias("_row")))
+    no_row = F.lit(None).cast(lefts.schema["_row"].dataType)
+    unioned = (seeds.withColumn("_row", no_row)
+               .unionByName(rights.withColumn("_row", no_row))
                .unionByName(lefts))
     w = (Window.partitionBy(*by, "_blk").orderBy(F.col("_on").asc_nulls_first(), "_side")
          .rowsBetween(Window.unboundedPreceding, 0))
