@@ -295,6 +295,18 @@ def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
                                  long_auctions=long_auctions_exist(auctions, bids))
 
 
+def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-bid feature table with forward bidder statistics, computed
+    without writing anything."""
+    return feature_table(*raw_inputs(spark, data_dir))
+
+
+def lag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each split bid's 72 lag columns (eight features at steps 0..8)."""
+    return lagged_features(spark, data_dir).select("auction_id", "price", "split",
+                                                   *sequence.lag_matrix_columns())
+
+
 def sequence_tensor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split bid's last nine steps of eight features, newest first."""
     lagged = lagged_features(spark, data_dir)

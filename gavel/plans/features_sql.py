@@ -358,3 +358,13 @@ SELECT n.split, coalesce(a.auctions, 0) AS auctions, coalesce(b.bids, 0) AS bids
   coalesce(b.positives, 0) AS positives
 FROM names n LEFT JOIN a ON a.split = n.split LEFT JOIN b ON b.split = n.split
 """
+
+LAG_MATRIX_SQL = f"""
+WITH {_BASE}, {_FORWARD}, {_AUCTION_FEATURES}, {_SPLIT}, {_LAGGED}
+SELECT auction_id, price, split, {", ".join(_LAG_COLUMNS)} FROM lagged
+"""
+
+SPLIT_FILES_SQL = f"""
+WITH {_BASE}, {_FORWARD}, {_AUCTION_FEATURES}, {_SPLIT}, {_LAGGED}
+SELECT auction_id, price, {", ".join(_LAG_COLUMNS)}, {", ".join(_META[1:])}, final_bid, split FROM lagged
+"""
