@@ -3,11 +3,12 @@ partitioning, one final bid per auction, disjoint ordered splits, constant
 confusion totals, no look-ahead in trailing statistics, and the numbering
 and as-of operators against brute force."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
-from gavel.operators import metrics
+from gavel.operators import metrics, quality
 from gavel.operators.asof import asof_join
 from gavel.operators.bidder_stats import bidder_stats
 from gavel.operators.ordering import dense_index, running_sums
@@ -139,3 +140,12 @@ def test_user_stats_table_is_written_sorted(spark, small_dir):
         keys += list(zip(t.column("username").to_pylist(), t.column("idx").to_pylist()))
     assert len(keys) == df.count() > 0
     assert keys == sorted(keys)
+
+
+def test_complete_and_incomplete_cover_every_id_once(spark, data_root):
+    auctions, bids = raw_inputs(spark, os.path.join(data_root, "odd"))
+    complete = [r.auction_id for r in quality.complete_auctions(auctions, bids).select("auction_id").collect()]
+    incomplete = [r.auction_id for r in quality.incomplete_auctions(auctions, bids).select("auction_id").collect()]
+    ids = {r.auction_id for r in auctions.select("auction_id").union(bids.select("auction_id")).distinct().collect()}
+    assert len(complete) + len(incomplete) == len(ids)
+    assert set(complete) | set(incomplete) == ids
