@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.packed import pack, prime_from, unpack
-from gavel.llm.words import hash_words
+from gavel.llm.words import hash_words, small_batches
 from gavel.llm.tables import read_table
 
 WINDOW, PERIOD, COVER = 20, 13, (0, 1, 3, 9)
@@ -63,7 +63,7 @@ def _anchors(parts: int):
     covered = np.isin(np.arange(PERIOD), COVER)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             words = hash_words(batch.column("text"))
             place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)
             at = np.flatnonzero(covered[place % PERIOD] & (words.room() >= ANCHOR)

@@ -8,13 +8,16 @@ words" into the difference of two prefix sums.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 #: Text is hashed in pieces of about this many bytes, which bounds memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Runs of words are hashed for so many words at a time.
+SLICE_WORDS = 1 << 18
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -67,6 +70,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text, or one row."""
+    for batch in batches:
+        ends = text_bytes(batch.column(column))[1]
+        i = 0
+        while i < len(batch):
+            j = max(i + 1, int(np.searchsorted(ends, ends[i] + most, "right")) - 1)
+            yield batch.slice(i, j - i)
+            i = j
+
+
 @dataclass
 class Words:
     """``hashes`` of all words in text order; text i has those from
@@ -84,11 +98,17 @@ class Words:
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.hashes))
 
     def runs(self, length: int, at: np.ndarray, family: int = 0) -> np.ndarray:
-        """Hashes of the ``length`` words from each position in ``at``."""
-        up, down = _WORD_POWERS[family](len(self.hashes) + 1)
-        sums = np.zeros(len(self.hashes) + 1, np.uint64)
-        np.cumsum(self.hashes * up[:len(self.hashes)], out=sums[1:])
-        return mix((sums[at + length] - sums[at]) * down[at])
+        """Hashes of the ``length`` words from each position in ``at``, which ascends."""
+        up, down = _WORD_POWERS[family](SLICE_WORDS + length + 1)
+        out = np.empty(len(at), np.uint64)
+        for low in range(0, len(self.hashes), SLICE_WORDS):
+            some = slice(*np.searchsorted(at, (low, low + SLICE_WORDS)))
+            words = self.hashes[low:low + SLICE_WORDS + length]
+            sums = np.zeros(len(words) + 1, np.uint64)
+            np.cumsum(words * up[:len(words)], out=sums[1:])
+            start = at[some] - low
+            out[some] = mix((sums[start + length] - sums[start]) * down[start])
+        return out
 
 
 def hash_words(texts: pa.Array, lower: bool = False) -> Words:
