@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.sources.readers import table_path
 
@@ -10,3 +11,9 @@ from gavel.sources.readers import table_path
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``<data_dir>/<name>.parquet``, as it is."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows at most, chosen by a hash of ``doc_id``: for fitting small models."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))

@@ -21,6 +21,8 @@ SLICE_WORDS = 1 << 18
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
+#: For plain words, all ASCII other than letters and digits separates.
+_MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _rng = np.random.default_rng(20240229)
@@ -111,14 +113,15 @@ class Words:
         return out
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash every word of every text; with ``lower``, A-Z count as a-z."""
+def hash_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Hash every word of every text.  With ``lower``, A-Z count as a-z; with
+    ``plain``, ASCII punctuation separates words as blanks do."""
     raw, offsets = text_bytes(texts)
     hashes, counts = [], []
     i, n = 0, len(texts)
     while i < n:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
-        h, c = _hash_slice(raw[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], lower)
+        h, c = _hash_slice(raw[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], lower, _MARKS if plain else _BLANK)
         hashes.append(h)
         counts.append(c)
         i = j
@@ -128,10 +131,10 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), first)
 
 
-def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions where words begin and end; no word spans two texts."""
     blank = np.ones(len(raw) + 2, bool)
-    blank[1:-1] = _BLANK[raw]
+    blank[1:-1] = between[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(~blank[1:-1] & (blank[:-2] | edge[:-1]))
@@ -139,8 +142,8 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends
 
 
-def _hash_slice(raw: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends = word_bounds(raw, offsets)
+def _hash_slice(raw: np.ndarray, offsets: np.ndarray, lower: bool, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = word_bounds(raw, offsets, between)
     up, down = _BYTE_POWERS(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE[_LOWER[raw] if lower else raw] * up[:len(raw)], out=sums[1:])
