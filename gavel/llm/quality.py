@@ -9,6 +9,7 @@ one Spark column expression, so scoring needs no model at run time.
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -51,13 +52,15 @@ def compile_rule(conditions: list[Condition], statistics: list[Column]) -> Colum
 
 def fit_rules(rows: DataFrame, names: list[str]) -> tuple[float, list[tuple[float, list[Condition]]]]:
     """Fit to columns ``names`` and ``label``; return the intercept and each rule that kept a weight."""
+    mean = rows.agg(F.avg("label")).first()[0] or 0.0
+    if mean in (0.0, 1.0):
+        return 20 * mean - 10, []
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1, subsamplingRate=0.7).fit(vectors)
     paths = [conditions for tree in forest.trees for conditions, _ in tree_paths(tree)]
     rules = list({tuple(p[:n]): list(p[:n]) for p in paths for n in range(1, len(p) + 1)}.values())
-    if not rules:  # all labels alike
-        mean = rows.agg(F.avg("label")).first()[0] or 0.0
-        return 20 * mean - 10, []
+    if not rules:  # no statistic tells the labels apart
+        return log(mean / (1 - mean)), []
     columns = [F.col(n) for n in names]
     held = rows.select("label", *(compile_rule(r, columns).alias(f"rule{i}") for i, r in enumerate(rules)))
     held = VectorAssembler(inputCols=held.columns[1:], outputCol="features").transform(held).select("label", "features")
