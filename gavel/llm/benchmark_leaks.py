@@ -58,6 +58,15 @@ class ItemIndex:
         weight = rare * times * (K1 + 1) / (times + K1 * (1 - B + B * size))
         self.weight = weight / np.bincount(self.item, weight, len(items))[self.item]
         self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
+        # Common words add at most "slack" to any item.  Without "SCORE - slack" from other words no item can be above.
+        self.slack, total = 0.0, np.zeros(max(1, len(items)))
+        common = len(items) + 1
+        for n in np.unique(held_by)[::-1]:
+            total += np.bincount(self.item, self.weight * (held_by[term] == n), len(total))
+            if total.max() > SCORE / 2:
+                break
+            self.slack, common = float(total.max()), n
+        self.rare = held_by < common
         self.most = np.maximum.reduceat(self.weight, self.first[:-1]) if len(term) else np.zeros(0)
         cut = np.flatnonzero(np.r_[True, (np.diff(term) != 0) | (np.diff(self.item // BLOCK_ITEMS) != 0)]) if len(term) else term
         self.block, self.block_most = self.item[cut] // BLOCK_ITEMS, np.maximum.reduceat(self.weight, cut) if len(term) else self.most
@@ -97,34 +106,37 @@ def _triples(words: np.ndarray) -> np.ndarray:
 
 def _search(index: ItemIndex):
     step = index.longest
-    bounds = np.append(index.most, 0.0)  # the last is for words of no item
-
-    def passages(words: np.ndarray) -> Iterator[tuple[int, float, float, float, int]]:
-        place = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
-        term = np.where(index.terms[place] == words, place, len(index.terms))
-        reach = np.r_[0, np.cumsum(bounds[term])]
-        starts = np.arange(0, max(1, len(words) - step), step)
-        for start in starts[reach[np.minimum(starts + 2 * step, len(words))] - reach[starts] >= SCORE].tolist():
-            own = np.unique(term[start:start + 2 * step])
-            hits = index.above(own[own < len(index.terms)])
-            if hits:
-                triples = words[start:start + 2 * step]
-                triples = np.concatenate([triples, _triples(triples)])
-                for item, score in hits:
-                    question, answer = (part.found(triples) for part in index.parts[item])
-                    if question >= OVERLAP and answer >= OVERLAP:
-                        yield item, score, question, answer, start
+    nothing = len(index.terms)  # stands for words of no item
+    bounds = np.append(index.most * index.rare, 0.0)
+
+    def found_in(words: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
+        own = np.unique(term)
+        hits = index.above(own[own < nothing])
+        triples = np.concatenate([words, _triples(words)]) if hits else words
+        for item, score in hits:
+            question, answer = (part.found(triples) for part in index.parts[item])
+            if question >= OVERLAP and answer >= OVERLAP:
+                yield item, score, question, answer
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = hash_words(batch.column("text"), lower=True, plain=True)
-            rows = []
-            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), words.first, words.first[1:]):
-                best: dict[int, tuple] = {}
-                for item, *found in passages(words.hashes[a:b]):
-                    if item not in best or found[:3] > best[item][:3]:
-                        best[item] = found
-                rows += [(doc_id, int(index.ids[item]), *found) for item, found in best.items()]
+            place = np.minimum(np.searchsorted(index.terms, words.hashes), nothing - 1)
+            term = np.where(index.terms[place] == words.hashes, place, nothing)
+            reach = np.r_[0, np.cumsum(bounds[term])]
+            passages = np.maximum(1, -(-(words.counts - step) // step))
+            row = np.repeat(np.arange(len(batch)), passages)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * step + words.first[row]
+            end = np.minimum(start + 2 * step, words.first[row + 1])
+            best: dict[tuple[int, int], tuple] = {}
+            for i in np.flatnonzero(reach[end] - reach[start] >= SCORE - index.slack - 1e-9).tolist():
+                own = slice(start[i], end[i])
+                for item, *found in found_in(words.hashes[own], term[own]):
+                    key = int(row[i]), item
+                    if key not in best or tuple(found) > best[key][:3]:
+                        best[key] = (*found, int(start[i] - words.first[row[i]]))
+            ids = batch.column("doc_id").to_numpy()
+            rows = [(int(ids[i]), int(index.ids[item]), *found) for (i, item), found in best.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, (
                 pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()))], LEAK_COLUMNS)
     return run
