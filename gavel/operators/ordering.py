@@ -1,121 +1,54 @@
 """Global numbering and running totals without a single-task window.
 
-A window with no PARTITION BY runs in one task.  These operators instead cut
-the leading sort key into value ranges at sampled quantiles (one pass over
-that column only), number or accumulate rows inside each range with a
-window partitioned by range, and add the totals of all earlier ranges from a
-table holding one row per range.  That table is bounded by the number of
-ranges, so broadcasting it is safe at any data size.  Range assignment is a
-pure function of the row, so a recomputed task after an executor loss puts
-every row in the same range again.
+A window with no PARTITION BY runs in one task.  These operators instead sort
+by range: Spark deals rows to partitions by sampled bounds over *all* order
+columns, so a value that holds a third of the rows is spread by the next
+column.  The sorted rows are stored once, with the partition and position of
+each.  Both branches that follow, the totals per partition and the rows
+themselves, read that copy, so they agree on the bounds even if an executor is
+lost.  The number of jobs does not depend on the data.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gavel.functions.timecols import epoch_micros
+from gavel.session import materialize
 
-_RANGE = "_range"
+# monotonically_increasing_id() holds the partition above this many bits of position.
+_POSITION_BITS = 33
 
 
-def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
-    if num_ranges:
-        return num_ranges
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def sorted_ranges(df: DataFrame, order_cols: Sequence[str], num_ranges: int | None = None,
+                  descending: bool = False) -> DataFrame:
+    """Store ``df`` sorted by ``order_cols`` over all partitions, and add
+    ``_range``, the partition, and ``_at``, the position in it from 0."""
+    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+    ranged = df.repartitionByRange(num_ranges, *keys) if num_ranges else df.repartitionByRange(*keys)
+    placed = materialize(ranged.sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id()))
+    return (placed.withColumn("_range", F.shiftright("_id", _POSITION_BITS))
+            .withColumn("_at", F.col("_id").bitwiseAND((1 << _POSITION_BITS) - 1)).drop("_id"))
 
 
-def _numeric_key(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return epoch_micros(col).cast("double")
-    return F.col(col).cast("double")
-
-
-def _cuts(df: DataFrame, key: str, n: int) -> list[float]:
-    probs = [i / n for i in range(1, n)]
-    if not probs:
-        return []
-    return [c for c in df.approxQuantile(key, probs, max(1.0 / (4 * n), 1e-5)) if c is not None]
-
-
-def _bucketize(df: DataFrame, key: str, cuts: list[float], out: str) -> DataFrame:
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    if len(splits) < 3:
-        return df.withColumn(out, F.lit(0.0))
-    return Bucketizer(splits=splits, inputCol=key, outputCol=out, handleInvalid="keep").transform(df)
-
-
-def with_value_range(df: DataFrame, order_cols: Sequence[str] | str, num_ranges: int | None = None,
-                     descending: bool = False, sample_from: DataFrame | None = None) -> DataFrame:
-    """Add ``_range``: the number of the value range holding each row.
-
-    Ranges follow the order of ``order_cols`` (reversed when
-    ``descending``), so every row of range r sorts before every row of range
-    r + 1, and rows equal in all order columns share a range.  Ranges are cut
-    at sampled quantiles of the first column.  A value the sample repeats
-    across cuts holds at least about 1/n of the rows; it gets a range of its
-    own, cut again at quantiles of the second column, so even a single value
-    holding a third of all rows is spread over several ranges.
-
-    Cut values only steer the balance of the ranges, never the result, so
-    they may be sampled from ``sample_from``, a cheaper frame with the same
-    order columns (say the raw table a derived frame was filtered from);
-    sampling ``df`` itself would compute its lineage once more.
-    """
-    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    n = _num_ranges(df, num_ranges)
-    sign = -1.0 if descending else 1.0
-    # Spark sorts nulls first ascending and last descending.
-    null_key = F.lit(float("inf") if descending else float("-inf"))
-    src = df if sample_from is None else sample_from
-    keyed = df.withColumn("_k1", F.coalesce(_numeric_key(df, cols[0]) * sign, null_key))
-    src_keyed = src.withColumn("_k1", F.coalesce(_numeric_key(src, cols[0]) * sign, null_key))
-    cuts = _cuts(src_keyed, "_k1", n)
-    heavy = sorted({c for c in cuts if cuts.count(c) > 1}) if len(cols) > 1 else []
-    # Isolate each heavy value v in a bucket [v, next double after v).
-    isolated = cuts + [math.nextafter(v, math.inf) for v in heavy]
-    out = _bucketize(keyed, "_k1", isolated, "_r1")
-    if not heavy:
-        return out.withColumn(_RANGE, F.col("_r1").cast("long")).drop("_k1", "_r1")
-    out = out.withColumn("_k2", F.coalesce(_numeric_key(df, cols[1]) * sign, null_key))
-    src_keyed = src_keyed.withColumn("_k2", F.coalesce(_numeric_key(src, cols[1]) * sign, null_key))
-    sub = F.lit(0.0)
-    for j, v in enumerate(heavy):
-        inner = _cuts(src_keyed.where(F.col("_k1") == F.lit(v)), "_k2", n)
-        out = _bucketize(out, "_k2", inner, f"_r2_{j}")
-        sub = F.when(F.col("_k1") == F.lit(v), F.col(f"_r2_{j}")).otherwise(sub)
-    r = F.col("_r1").cast("long") * F.lit(n + 1) + sub.cast("long")
-    return out.withColumn(_RANGE, r).drop("_k1", "_k2", "_r1", *[f"_r2_{j}" for j in range(len(heavy))])
-
-
-def _offsets(totals: DataFrame, value_cols: Sequence[str]) -> DataFrame:
-    w = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(_RANGE, *[F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long").alias(f"_off_{c}")
-                                   for c in value_cols])
+def _before(totals: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """The sums over all earlier ranges; one row per range, so it stays small."""
+    w = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_range", *[F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long").alias(f"_off_{c}")
+                                     for c in value_cols])
 
 
 def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx",
-                num_ranges: int | None = None, sample_from: DataFrame | None = None) -> DataFrame:
+                num_ranges: int | None = None) -> DataFrame:
     """Add ``name``: 0-based position of each row in ``order_cols`` order
     (ascending).  Values are dense (0..n-1); rows equal in every order column
-    take consecutive positions in an unspecified order among themselves.
-    ``sample_from`` is passed to :func:`with_value_range`."""
-    ranged = with_value_range(df, order_cols, num_ranges, sample_from=sample_from)
-    totals = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(totals, ["_n"])
-    w = Window.partitionBy(_RANGE).orderBy(*order_cols)
-    local = F.row_number().over(w) - 1
-    return (ranged.withColumn("_local", local)
-            .join(F.broadcast(offsets), _RANGE)
-            .withColumn(name, (F.col("_off__n") + F.col("_local")).cast("long"))
-            .drop(_RANGE, "_local", "_off__n"))
+    take consecutive positions in an unspecified order among themselves."""
+    placed = sorted_ranges(df, order_cols, num_ranges)
+    before = _before(placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")), ["_n"])
+    return placed.join(F.broadcast(before), "_range").select(
+        *df.columns, (F.col("_off__n") + F.col("_at")).cast("long").alias(name))
 
 
 def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
@@ -124,12 +57,9 @@ def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
     """Add inclusive running sums ``<prefix><col>`` (bigint) of integral
     ``value_cols`` in the global order of ``order_col``; ``order_col`` should
     be unique (ties have no defined order among them)."""
-    ranged = with_value_range(df, order_col, num_ranges, descending)
-    totals = ranged.groupBy(_RANGE).agg(*[F.sum(c).alias(c) for c in value_cols])
-    offsets = _offsets(totals, value_cols)
-    key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    w = Window.partitionBy(_RANGE).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in value_cols])
-    out = out.join(F.broadcast(offsets), _RANGE)
+    placed = sorted_ranges(df, [order_col], num_ranges, descending)
+    before = _before(placed.groupBy("_range").agg(*[F.sum(c).alias(c) for c in value_cols]), value_cols)
+    w = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    out = placed.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in value_cols]).join(F.broadcast(before), "_range")
     return out.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).cast("long").alias(f"{prefix}{c}")
                                      for c in value_cols])

@@ -27,7 +27,7 @@ from gavel.sources.writers import write_parquet
 OUT_COLUMNS = ["auction_id", "price", "split", "label", "score"]
 # Candidate training lengths (L-BFGS iterations); the one with the lowest
 # weighted training loss is kept.
-CANDIDATE_ITERATIONS = (5, 15, 40, 100)
+CANDIDATE_ITERATIONS = (15, 60)
 
 
 def standardized_frame(inputs: DataFrame) -> DataFrame:
@@ -156,10 +156,8 @@ def train_and_evaluate(split_files: DataFrame, out_dir: str, replace: bool = Fal
     def save(df: DataFrame, name: str) -> None:
         write_parquet(df, os.path.join(out_dir, name), replace=replace)
 
-    kept = weighted.select("auction_id", "price", "split", "label", "scaled")
-    bins = kept.join(split_files.select("auction_id", "price", "split", "bin_price", "percent_off"),
-                     ["auction_id", "price", "split"])
-    scored = M.score(model, bins.where(F.col("split").isin("validation", "test")))
+    kept = weighted.select("auction_id", "price", "split", "label", "bin_price", "percent_off", "scaled")
+    scored = M.score(model, kept.where(F.col("split").isin("validation", "test")))
     save(scored.drop("scaled"), "scores")
     scored = scored.sparkSession.read.parquet(os.path.join(out_dir, "scores"))
     val = scored.where(F.col("split") == "validation")

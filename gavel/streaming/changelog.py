@@ -17,6 +17,7 @@ import os
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,14 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Current table from the change log: the latest batch's row per key."""
+    """Current table from the change log: the latest batch's row per key.
+    A log without any committed batch is an empty table of ``schema``; every
+    other failure to read it is raised."""
     try:
         log = spark.read.option("basePath", path).parquet(os.path.join(path, "batch_id=*", "attempt=*"))
         commits = spark.read.parquet(os.path.join(path, COMMITS, "*"))
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))

@@ -118,3 +118,12 @@ def test_train_evaluate_report(spark, small_dir):
     assert round(report.threshold * 100) == report.threshold * 100 and 0 <= report.threshold <= 0.99
     for c in ("val_f1", "val_auc", "test_g_mean", "test_precision", "test_recall"):
         assert report[c] is None or 0.0 <= report[c] <= 1.0
+
+
+def test_training_report_counts_repeated_bids_once(spark, data_root):
+    """On tables with repeated bids the trained model's report covers as many rows and positives as the stand-in report."""
+    from gavel.plans import evaluation, training
+    odd = os.path.join(data_root, "odd")
+    got, want = training.train_evaluate(spark, odd).first().asDict(), evaluation.holdout_report(spark, odd).first().asDict()
+    counts = [c for c in want if c.endswith(("rows", "positives"))]
+    assert len(counts) == 4 and {c: got[c] for c in counts} == {c: want[c] for c in counts}

@@ -118,14 +118,14 @@ def test_long_auction_path_equals_plain_windows(spark, small_dir):
 def test_dense_index_spreads_a_heavy_value(spark):
     """One value of the first sort column holds 60% of the rows; numbering
     stays exact and that value is spread over several ranges."""
-    from gavel.operators.ordering import with_value_range
+    from gavel.operators.ordering import sorted_ranges
     random.seed(8)
     vals = [(5 if i % 5 < 3 else random.randint(0, 100), random.randint(0, 10_000)) for i in range(2000)]
     df = spark.createDataFrame(vals, "a long, b long")
     got = sorted((r.idx, r.a, r.b) for r in dense_index(df, ["a", "b"], num_ranges=8).collect())
     assert [g[0] for g in got] == list(range(2000))
     assert [(g[1], g[2]) for g in got] == sorted(vals)
-    sizes = with_value_range(df, ["a", "b"], 8).groupBy("_range").count().collect()
+    sizes = sorted_ranges(df, ["a", "b"], 8).groupBy("_range").count().collect()
     assert max(r["count"] for r in sizes) < 1200 / 2
 
 

@@ -132,3 +132,16 @@ def test_replayed_batch_is_read_once(spark):
     assert len(os.listdir(os.path.join(path, COMMITS))) == 3
     got = sorted((r.k, r.v) for r in read_latest(spark, path, ["k"]).collect())
     assert got == [(1, 6), (2, 7)]
+
+
+def test_read_latest_raises_what_it_cannot_read(spark, tmp_path):
+    """Only a log that does not exist yet is an empty table; a broken file is an error."""
+    import pytest
+    from gavel.streaming.changelog import read_latest
+    schema = "k long, v long"
+    assert read_latest(spark, str(tmp_path / "none"), ["k"], schema).count() == 0
+    broken = tmp_path / "log" / "batch_id=0" / "attempt=a"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        read_latest(spark, str(tmp_path / "log"), ["k"], schema).count()
