@@ -31,6 +31,8 @@ ANSWER_WORDS = 5
 #: Items in one index, which goes to every task; more are searched index by index.
 INDEX_ITEMS = 20_000
 BLOCK_ITEMS = 16
+#: Passages are scored together while they have at most so many pairs of a word and a block of items.
+MOST_CELLS = 1 << 20
 K1, B = 1.2, 0.75
 
 
@@ -69,6 +71,7 @@ class ItemIndex:
         self.rare = held_by < common
         self.most = np.maximum.reduceat(self.weight, self.first[:-1]) if len(term) else np.zeros(0)
         cut = np.flatnonzero(np.r_[True, (np.diff(term) != 0) | (np.diff(self.item // BLOCK_ITEMS) != 0)]) if len(term) else term
+        self.blocks, self.cut = -(-len(items) // BLOCK_ITEMS), np.append(cut, len(term))
         self.block, self.block_most = self.item[cut] // BLOCK_ITEMS, np.maximum.reduceat(self.weight, cut) if len(term) else self.most
         self.block_first = np.searchsorted(cut, self.first)
         self.parts = [self._parts(text, words.hashes[a:b]) for (_, text), a, b in zip(items, words.first, words.first[1:])]
@@ -80,16 +83,27 @@ class ItemIndex:
         cut = max(len(hashes) - n, len(hashes) // 3)
         return _Part(_triples(hashes[:cut])), _Part(_triples(hashes[cut:]))
 
-    def above(self, words: np.ndarray) -> list[tuple[int, float]]:
-        """Items that these distinct words (numbers of terms) score above ``SCORE``."""
+    def above(self, passages: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, item and score wherever a passage scores an item ``SCORE`` or more.
+
+        ``passages`` and ``words`` (numbers of terms) name each word of each passage once.
+        """
+        if not len(passages):
+            return passages, words, np.zeros(0)
+        reach = np.bincount(passages, (self.most * self.rare)[words])
+        can = reach[passages] >= SCORE - self.slack - 1e-9
+        passages, words = passages[can], words[can]
         at = _ranges(self.block_first[words], self.block_first[words + 1])
-        blocks = np.flatnonzero(np.bincount(self.block[at], self.block_most[at]) >= SCORE)
-        if not len(blocks):
-            return []
-        at = _ranges(self.first[words], self.first[words + 1])
-        at = at[np.isin(self.item[at] // BLOCK_ITEMS, blocks)]
-        scores = np.bincount(self.item[at], self.weight[at])
-        return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= SCORE)]
+        cell = np.repeat(passages, np.diff(self.block_first)[words]) * self.blocks + self.block[at]
+        open_cell = np.bincount(cell, self.block_most[at]) >= SCORE - 1e-9
+        scored = open_cell[cell] if len(cell) else np.zeros(0, bool)
+        at, cell = at[scored], (np.cumsum(open_cell) - 1)[cell[scored]]
+        postings = _ranges(self.cut[at], self.cut[at + 1])
+        place = np.repeat(cell, np.diff(self.cut)[at]) * BLOCK_ITEMS + self.item[postings] % BLOCK_ITEMS
+        scores = np.bincount(place, self.weight[postings])
+        found = np.flatnonzero(scores >= SCORE)
+        passage, block = np.divmod(np.flatnonzero(open_cell)[found // BLOCK_ITEMS], self.blocks)
+        return passage, block * BLOCK_ITEMS + found % BLOCK_ITEMS, scores[found]
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -107,34 +121,29 @@ def _triples(words: np.ndarray) -> np.ndarray:
 def _search(index: ItemIndex):
     step = index.longest
     nothing = len(index.terms)  # stands for words of no item
-    bounds = np.append(index.most * index.rare, 0.0)
-
-    def found_in(words: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
-        own = np.unique(term)
-        hits = index.above(own[own < nothing])
-        triples = np.concatenate([words, _triples(words)]) if hits else words
-        for item, score in hits:
-            question, answer = (part.found(triples) for part in index.parts[item])
-            if question >= OVERLAP and answer >= OVERLAP:
-                yield item, score, question, answer
+    at_once = max(1, MOST_CELLS // (2 * step * index.blocks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = hash_words(batch.column("text"), lower=True, plain=True)
             place = np.minimum(np.searchsorted(index.terms, words.hashes), nothing - 1)
             term = np.where(index.terms[place] == words.hashes, place, nothing)
-            reach = np.r_[0, np.cumsum(bounds[term])]
             passages = np.maximum(1, -(-(words.counts - step) // step))
             row = np.repeat(np.arange(len(batch)), passages)
             start = (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)) * step + words.first[row]
             end = np.minimum(start + 2 * step, words.first[row + 1])
             best: dict[tuple[int, int], tuple] = {}
-            for i in np.flatnonzero(reach[end] - reach[start] >= SCORE - index.slack - 1e-9).tolist():
-                own = slice(start[i], end[i])
-                for item, *found in found_in(words.hashes[own], term[own]):
-                    key = int(row[i]), item
-                    if key not in best or tuple(found) > best[key][:3]:
-                        best[key] = (*found, int(start[i] - words.first[row[i]]))
+            for low in range(0, len(row), at_once):
+                some = slice(low, low + at_once)
+                own = np.repeat(np.arange(len(row[some])), (end - start)[some]) * (nothing + 1) + term[_ranges(start[some], end[some])]
+                own, word = np.divmod(np.unique(own), nothing + 1)
+                for i, item, score in zip(*(a.tolist() for a in index.above(own[word < nothing], word[word < nothing]))):
+                    passage = words.hashes[start[low + i]:end[low + i]]
+                    runs = np.concatenate([passage, _triples(passage)])
+                    question, answer = (part.found(runs) for part in index.parts[item])
+                    found, key = (score, question, answer), (int(row[low + i]), item)
+                    if min(question, answer) >= OVERLAP and (key not in best or found > best[key][:3]):
+                        best[key] = (*found, int(start[low + i] - words.first[row[low + i]]))
             ids = batch.column("doc_id").to_numpy()
             rows = [(int(ids[i]), int(index.ids[item]), *found) for (i, item), found in best.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, (
