@@ -9,7 +9,7 @@ bucket) rows and joined back on (username, bucket).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.cyclic import HOUR_PERIOD, MINUTE_PERIOD, cyclic_cos, cyclic_sin
@@ -246,6 +246,22 @@ def user_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def user_stats_table_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written statistics table with each row's 0-based ``position`` in
+    file order, which shows that the files are sorted by username.
+
+    A row's place is its index in its file plus the rows of the files before;
+    only the list of files, not their rows, is summed up in one task."""
+    path = job_dir(spark, "user_stats")
+    write_user_stats(window_stats_table(materialize(indexed_bids(*raw_inputs(spark, data_dir)))), path)
+    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"),
+                                           F.col("_metadata.row_index").alias("_row"))
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = files.select("_file", (F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")).alias("_before"))
+    return rows.join(before, "_file").select((F.col("_before") + F.col("_row")).alias("position"),
+                                             "username", "idx", *STAT_COLUMNS)
+
+
 def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete bid joined backward on global bid index to its bidder's
     statistics-table row (the latest window on ties)."""
@@ -287,9 +303,10 @@ def long_auctions_exist(auctions: DataFrame, bids: DataFrame,
     return bool(comp.where(F.col("entries") > hot_rows).limit(1).count())
 
 
-def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagged_features(spark: SparkSession, data_dir: str, direction: str = "forward") -> DataFrame:
+    """Split feature rows with the lag matrix; ``direction`` as in :func:`feature_table`."""
     auctions, bids = raw_inputs(spark, data_dir)
-    feats = feature_table(auctions, bids, keep_seq=True)
+    feats = feature_table(auctions, bids, direction, keep_seq=True)
     return lagged_split_features(feats, split_assignments(auctions, bids),
                                  long_auctions=long_auctions_exist(auctions, bids))
 

@@ -111,3 +111,29 @@ def recording_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the collector's "recorded full" flag match what the bid table
     holds, and does the site's winner bid count match the counted bids?"""
     return recording_claim_frame(read_auction_table(spark, data_dir), read_bid_table(spark, data_dir))
+
+
+def product_bargains_frame(auction: DataFrame, bid: DataFrame) -> DataFrame:
+    """Per product, what winners of complete auctions paid against the
+    buy-it-now price, in dollars.  The rows with an auction's latest end
+    describe it; auctions that these describe differently are left out."""
+    facts = ["product_id", "buy_it_now_price", "percent_off"]
+    described = (auction.where("auction_end IS NOT NULL").select("id", "auction_end", *facts).distinct()
+                 .groupBy("id", "auction_end").agg(F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in facts])
+                 .groupBy("id").agg(F.max(F.struct("auction_end", "n", *facts)).alias("last")).where("last.n = 1")
+                 .select(F.col("id").alias("auction_id"), *[f"last.{c}" for c in facts]))
+    won = (bid.where("price > 0").groupBy("auction_id")
+           .agg(F.countDistinct("price").alias("prices"), F.max("price").alias("price"))
+           .where(F.col("prices") == dollars_to_cents("price")))
+    full = F.col("buy_it_now_price").cast("double")
+    paid = F.col("price").cast("double") * (1 - F.coalesce("percent_off", F.lit(0)) / 100)
+    rows = described.join(won, "auction_id").select("product_id", full.alias("full"), paid.alias("paid"))
+    return rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("auctions"), F.avg("paid").alias("avg_paid"), F.min("paid").alias("min_paid"),
+        F.max("paid").alias("max_paid"), F.avg("full").alias("avg_buy_it_now"),
+        F.when(F.sum("full") != 0, F.sum("paid") / F.sum("full")).alias("paid_share"))
+
+
+def product_bargains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What winners paid for each product against its buy-it-now price."""
+    return product_bargains_frame(read_auction_table(spark, data_dir), read_bid_table(spark, data_dir))

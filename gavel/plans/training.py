@@ -25,9 +25,12 @@ from gavel.session import job_dir, materialize
 from gavel.sources.writers import write_parquet
 
 OUT_COLUMNS = ["auction_id", "price", "split", "label", "score"]
-# Candidate training lengths (L-BFGS iterations); the one with the lowest
-# weighted training loss is kept.
-CANDIDATE_ITERATIONS = (15, 60)
+# Model family and settings of each candidate, by name.
+CANDIDATES = {
+    "boosted_trees depth=4 rounds=8": ("boosted_trees", {"max_depth": 4, "max_iter": 8}),
+    "logistic l2=0": ("logistic", {"reg_param": 0.0}),
+    "logistic l2=0.1": ("logistic", {"reg_param": 0.1}),
+}
 
 
 def standardized_frame(inputs: DataFrame) -> DataFrame:
@@ -51,34 +54,44 @@ def weighted_frame(scaled: DataFrame, with_value: bool = False,
     return materialize(w)
 
 
-def fit_model(train: DataFrame, family: str = "logistic", max_iter: int = CANDIDATE_ITERATIONS[-1]):
+def fit_model(train: DataFrame, family: str = "logistic", **settings):
     """Fit the final-bid classifier: ``"logistic"`` (weighted logistic
-    regression) or ``"boosted_trees"`` (weighted gradient-boosted trees,
-    ``max_iter`` rounds)."""
+    regression) or ``"boosted_trees"`` (weighted gradient-boosted trees)."""
     if family == "logistic":
-        return M.fit_logistic(train, max_iter=max_iter)
+        return M.fit_logistic(train, **settings)
     if family == "boosted_trees":
-        return M.fit_boosted_trees(train, max_iter=max_iter)
+        return M.fit_boosted_trees(train, **settings)
     raise ValueError(f"unknown model family {family!r}")
 
 
-def fit_candidates(weighted: DataFrame, iterations=CANDIDATE_ITERATIONS, family: str = "logistic"):
-    """Fit one model per training length (iterations or boosting rounds);
-    return (loss, iterations, model) for each, loss being the weighted log
-    loss on the train split."""
+def candidate_losses(weighted: DataFrame, split: str, models: dict) -> dict[str, float]:
+    """Weighted log loss of each named model on one split."""
+    return dict(zip(models, M.weighted_log_losses(list(models.values()), weighted.where(F.col("split") == split))))
+
+
+def fit_candidates(weighted: DataFrame, candidates=None) -> dict:
+    """Fit every candidate on the train split; return the models by name."""
     train = weighted.where(F.col("split") == "train")
-    models = [fit_model(train, family, it) for it in iterations]
-    losses = M.weighted_log_losses(models, train)
-    return list(zip(losses, iterations, models))
+    return {name: fit_model(train, family, **settings)
+            for name, (family, settings) in (candidates or CANDIDATES).items()}
+
+
+def least_loss(losses: dict[str, float]) -> str:
+    """The name with the lowest loss, on ties the least name."""
+    return min(losses, key=lambda name: (losses[name], name))
 
 
-def keep_best(weighted: DataFrame, path: str, iterations=CANDIDATE_ITERATIONS,
-              replace: bool = False, family: str = "logistic"):
-    """Keep the lowest-loss candidate, save it to ``path`` and load it back."""
-    best = min(fit_candidates(weighted, iterations, family), key=lambda t: (t[0], t[1]))[2]
-    writer = best.write()
+def save_and_load(model, path: str, replace: bool = False):
+    """Save ``model`` to ``path`` and return the saved copy."""
+    writer = model.write()
     (writer.overwrite() if replace else writer).save(path)
-    return type(best).load(path)
+    return type(model).load(path)
+
+
+def keep_best(weighted: DataFrame, path: str, candidates=None, replace: bool = False):
+    """Keep the candidate with the lowest training loss, save it to ``path`` and load it back."""
+    models = fit_candidates(weighted, candidates)
+    return save_and_load(models[least_loss(candidate_losses(weighted, "train", models))], path, replace)
 
 
 def _holdout_scores(model, weighted: DataFrame) -> DataFrame:
@@ -177,3 +190,38 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "train_evaluate")
     paths = build_features(*raw_inputs(spark, data_dir), os.path.join(out, "features"))
     return train_and_evaluate(read_split_files(spark, paths["splits"]), os.path.join(out, "evaluation"))
+
+
+def past_only_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled, weighted inputs whose bidder statistics come only from the days before each bid."""
+    return weighted_frame(standardized_frame(materialize(model_frame(lagged_features(spark, data_dir, "trailing")))))
+
+
+def leak_free_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on inputs that know only the past, pick the threshold on
+    validation and report on test.  Forward-looking statistics count a bid's
+    own win, which no live bid can know."""
+    out = job_dir(spark, "leak_free_training")
+    weighted = past_only_inputs(spark, data_dir)
+    model = keep_best(weighted, os.path.join(out, "model"))
+    write_parquet(_holdout_scores(model, weighted), os.path.join(out, "scores"))
+    return holdout_summary(spark.read.parquet(os.path.join(out, "scores")))
+
+
+def select_on_validation(weighted: DataFrame, path: str, candidates=None) -> DataFrame:
+    """Fit the candidates, save to ``path`` the one that does best on
+    validation, and return the losses of all.  Training loss would always
+    favour the least restrained model."""
+    models = fit_candidates(weighted, candidates)
+    train, val = (candidate_losses(weighted, split, models) for split in ("train", "validation"))
+    best = least_loss(val)
+    saved = save_and_load(models[best], path)
+    val[best] = candidate_losses(weighted, "validation", {best: saved})[best]
+    return weighted.sparkSession.createDataFrame(
+        [(name, train[name], val[name], name == best) for name in models],
+        "candidate string, train_loss double, val_loss double, chosen boolean")
+
+
+def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and validation loss of each candidate model, and which one is kept."""
+    return select_on_validation(past_only_inputs(spark, data_dir), os.path.join(job_dir(spark, "model_selection"), "model"))

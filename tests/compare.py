@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["raw_auction", "raw_bid", "auction", "bid"]
+TABLES = ["raw_auction", "raw_bid", "auction", "bid", "later_raw_auction", "later_raw_bid"]
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
