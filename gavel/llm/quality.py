@@ -22,6 +22,8 @@ from gavel.session import materialize
 
 #: Labelled rows that the rules are fitted to, at most.
 TRAINING_ROWS = 20_000
+#: Tasks that each pass of a fit takes; so few rows need no more, however many files they come from.
+FIT_TASKS = 4
 TREES, DEPTH, PENALTY = 20, 3, 0.002
 
 
@@ -81,7 +83,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     statistics = text_statistics(F.col("text"))
     rows = (bounded_sample(labelled.where("label IS NOT NULL"), TRAINING_ROWS)
             .select(text.alias("text"), F.col("label").cast("double").alias("label")).select("label", *(c.alias(n) for n, c in statistics.items())))
-    intercept, rules = fit_rules(materialize(rows), list(statistics))
+    intercept, rules = fit_rules(materialize(rows).coalesce(FIT_TASKS), list(statistics))
     measured = docs.select("doc_id", text.alias("text")).select("doc_id", *(c.alias(n) for n, c in statistics.items()))
     columns = [F.col(n) for n in statistics]
     total = sum((F.lit(w) * compile_rule(r, columns) for w, r in rules), F.lit(intercept))
