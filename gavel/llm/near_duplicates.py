@@ -32,7 +32,7 @@ BLOCK = 1000
 
 
 def _links_in(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect whatever is alike among these sets, none within what is connected already."""
+    """Connect whatever is alike among these sets: a link from each that is alike to another to the least of those it is connected with."""
     root = list(range(len(ids)))
 
     def find(i: int) -> int:
@@ -58,9 +58,9 @@ def _links_in(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator
         at = np.repeat(starts - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())
         common = np.bincount(holders[at], minlength=i)[:i]
         for j in np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[:i] - common)).tolist():
-            if (a := find(i)) != (b := find(j)):
-                root[max(a, b)] = min(a, b)
-                yield int(ids[i]), int(ids[j])
+            a, b = find(i), find(j)
+            root[max(a, b)] = min(a, b)
+    yield from ((int(ids[i]), int(ids[least])) for i in range(len(ids)) if (least := find(i)) != i)
 
 
 def _compare(percent: int):
