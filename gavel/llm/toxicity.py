@@ -28,6 +28,8 @@ from gavel.session import materialize
 
 #: Labelled rows that insults and clause weights are learned from, at most.
 TRAINING_ROWS = 12_000
+#: Tasks that each pass of the fit takes; so few rows need no more, however many files they come from.
+FIT_TASKS = 4
 #: Insults kept, the clearest first, which bounds what is sent to tasks.
 MOST_INSULTS = 10_000
 #: A word with fewer contexts in toxic documents is no evidence.
@@ -158,7 +160,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(_features(insults), f"doc_id long, {kinds}")
     if not len(insults[0]):
         return scored.select("doc_id", (F.col("hit") * 0.5 + 0.01).alias("score"))
-    known = rows.mapInArrow(_features(insults), f"label int, {kinds}")
+    known = rows.coalesce(FIT_TASKS).mapInArrow(_features(insults), f"label int, {kinds}")
     known = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
     model = LogisticRegression(regParam=1e-4, standardization=False).fit(known)
     total = sum((F.lit(float(w)) * F.col(n) for n, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
