@@ -16,7 +16,7 @@ from gavel.llm.benchmark_leaks import find_leaks
 from gavel.llm.near_duplicates import near_duplicates
 from gavel.llm.packing import pack_sequences, token_pieces
 from gavel.llm.personal_data import mask_personal_data
-from gavel.llm.tables import read_table
+from gavel.llm.tables import read_table, with_known_size
 from gavel.llm.toxicity import score_toxicity
 from gavel.session import job_dir
 
@@ -26,7 +26,8 @@ TOXIC = 0.7
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but those whose ``doc_id`` is in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ids = with_known_size(dropped.select("doc_id").distinct(), "dropped_documents")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

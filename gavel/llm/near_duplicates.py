@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.components import connected_components
 from gavel.llm.shingles import sets_of, sketches
-from gavel.llm.tables import read_table
+from gavel.llm.tables import read_table, with_known_size
 from gavel.session import materialize
 
 #: Documents of a group that are compared in one task; two blocks meet at a time.
@@ -99,9 +99,10 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
               .join(groups, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select(F.col("node").alias("doc_id"), F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+    blocks = with_known_size(blocks, "duplicate_blocks")
     # Small groups share a task; a cell of a large one has at most about two blocks.
     tasks = max(parts, -(-blocks.count() // BLOCK))
-    suspects = docs.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    suspects = docs.join(blocks, "doc_id", "left_semi")
     links = (sets_of(suspects, words_each).join(blocks, "doc_id").groupBy(F.pmod("cell", F.lit(tasks)).alias("task"))
              .applyInArrow(_compare(percent), "a long, b long"))
 

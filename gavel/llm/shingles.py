@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gavel.llm.words import hash_words, mix, small_batches
+from gavel.llm.words import BATCH_BYTES, hash_words, mix, small_batches
 
 #: A signature has CHUNKS x CHUNK positions of 16 bits.
 CHUNKS, CHUNK = 12, 5
@@ -65,7 +65,7 @@ def sketches(docs: DataFrame, words_each: int) -> DataFrame:
     positions of the signature in each number.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             sets = list(shingle_sets(batch.column("text"), words_each))
             signs = np.stack([signature(s) for s in sets])
             packed = np.ascontiguousarray(signs.astype("<u2")).view("<i8")
@@ -81,7 +81,7 @@ def sketches(docs: DataFrame, words_each: int) -> DataFrame:
 def sets_of(docs: DataFrame, words_each: int) -> DataFrame:
     """Return (doc_id, shingles): the whole set of each text of (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             sets = list(shingle_sets(batch.column("text"), words_each))
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.session import job_dir
 from gavel.sources.readers import table_path
 
 
@@ -13,6 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def with_known_size(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written to a new folder and read back, so that Spark knows how many bytes they take.
+
+    A join with few such rows sends them to every task and leaves the other side
+    where it is; with many, it deals out both sides.
+    """
+    folder = job_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows at most, chosen by a hash of ``doc_id``: for fitting small models."""
     share = min(1.0, most / max(1, rows.count()))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.tables import bounded_sample, read_table
-from gavel.llm.words import Words, hash_words, mix, small_batches
+from gavel.llm.words import BATCH_BYTES, Words, hash_words, mix, small_batches
 from gavel.session import materialize
 
 #: Labelled rows that insults and clause weights are learned from, at most.
@@ -125,7 +125,7 @@ def _clauses(classes: bytes, weights: np.ndarray) -> dict[str, float]:
 def _features(insults: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _class_codes()
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             words = _words(batch)
             weights = _look_up(words.hashes, *insults, 0.0)
             classes = _look_up(words.hashes, *codes, ord("."))

@@ -19,6 +19,9 @@ SLICE_BYTES = 1 << 20
 #: Runs of words are hashed for so many words at a time.
 SLICE_WORDS = 1 << 18
 
+#: Text that is looked at document by document goes in batches of this many bytes.
+BATCH_BYTES = 2 << 20
+
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
 #: For plain words, all ASCII other than letters and digits separates.
