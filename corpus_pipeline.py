@@ -22,6 +22,16 @@ from gavel.session import job_dir
 
 #: Documents with this score or more are toxic.
 TOXIC = 0.7
+#: Rows that Spark and Python exchange at a time, unless the session sets another number than
+#: Spark's default: texts are long, and both sides hold whole batches.
+BATCH_ROWS, DEFAULT_ROWS = 500, 10_000
+
+
+def use_short_batches(spark: SparkSession) -> None:
+    """Exchange ``BATCH_ROWS`` rows at a time for the rest of the session, if it has Spark's default."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting)) == DEFAULT_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -32,6 +42,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
+    use_short_batches(spark)
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     scores = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
     return without(docs, scores.where(F.col("score") >= TOXIC))
@@ -39,11 +50,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
+    use_short_batches(spark)
     return without(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
+    use_short_batches(spark)
     return without(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 
 
@@ -54,6 +67,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences: the piece of each document, where it lies, and a checksum of its ids."""
+    use_short_batches(spark)
     return pack_sequences(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
