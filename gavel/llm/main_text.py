@@ -9,6 +9,7 @@ table of blocks says which belong to the article.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,17 +23,29 @@ from pyspark.sql import functions as F
 from gavel.llm.tables import read_table
 from gavel.llm.trees import Condition, tree_paths
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|svg|iframe|textarea|select|button|title|object|form)\b
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|svg|iframe|textarea|select|button|title|object)\b
     .*?(?:</(?P=skip)\s*(?:>|\Z)|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""",
                     re.IGNORECASE | re.DOTALL | re.VERBOSE)
 #: Elements that do not end a block.
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold blocks, with what they say about them: 1 article, -1 not.
 HOLDERS = {"article": 1, "main": 1, "nav": -1, "footer": -1, "aside": -1, "menu": -1, "dialog": -1, "header": 0, "div": 0, "section": 0,
-           "ul": 0, "ol": 0, "table": 0, "body": 0, "head": -1}
+           "ul": 0, "ol": 0, "table": 0, "form": 0, "body": 0, "head": -1}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-OTHER = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|comments?|disqus|replies|sidebar|menu|nav\w*"
-                   r"|breadcrumbs?|footer|related|share|social|newsletter|subscribe|popup|modal)(?:$|[\s_-])", re.IGNORECASE)
+_THING = (r"(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|cookies?|consent|notice|comments?|disqus|replies|sidebar|menu|nav[a-z]*"
+          r"|breadcrumbs?|footer|related|share|social|newsletter|subscribe|popup|modal)")
+_WITH = (r"(?:site|page|main|primary|secondary|global|top|bottom|sticky|fixed|mobile|desktop|widgets?|list|items?|links?|icons?|buttons?|bar|box|area"
+         r"|section|block|unit|slot|form|signup|thread|text|body|message|policy|posts?|articles?|entry|story|stories|news|media|div|gpt|google|\d[a-z0-9]*)")
+#: Class names and ids of what is not the article. Every part must fit, as in "site-footer": "no-sidebar" and "content-sidebar-wrap" are names of layouts.
+OTHER = re.compile(rf"(?:{_WITH}[_-]+)*{_THING}(?:[_-]+(?:{_THING}|{_WITH}|content|wrap|wrapper|container|inner))*", re.IGNORECASE)
+#: Those of what readers wrote, which may be longer than the article.
+REPLIES = re.compile(r"(?<![^_-])(?:comments?|disqus|replies)(?![^_-])", re.IGNORECASE)
+#: Said of containers with a name of ``OTHER``: not main text, but an article inside may be.
+NAMED_OTHER = -2
+#: A form with a block of so many words holds running text.
+RUNNING = 20
+#: What a container says about its text; its name and place if that depends on how much it holds.
+Kind = int | tuple[str, int]
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "holder"]
 # Blocks of typical pages: the features in order, then 1 for main text.
@@ -50,14 +63,50 @@ LABELLED_BLOCKS = [
 ]
 
 
+def _kind(tag: re.Match[str], name: str, outer: list[tuple[str, Kind]]) -> Kind:
+    """What the container that ``tag`` opens says about its text, given those around it."""
+    around, kind = outer[-1][1], HOLDERS[name]
+    if name == "body":
+        return 0
+    if name == "header" and not any(n in ("article", "main") for n, _ in outer):
+        kind = -1
+    named = [n for m in NAMED.findall(tag["rest"]) for n in "".join(m).split() if OTHER.fullmatch(n)] if name != "main" else []
+    if -1 in (kind, around) or any(map(REPLIES.search, named)):
+        return -1
+    if name == "article" and (named or around == NAMED_OTHER):
+        return name, tag.start()
+    if named or around == NAMED_OTHER and name != "main":
+        return NAMED_OTHER
+    if name == "article" and isinstance(around, tuple) and around[0] == name:
+        return around
+    return (name, tag.start()) if name == "form" else kind or around
+
+
+def _settle(blocks: list[tuple[str, float, Kind]]) -> list[tuple[str, float, int]]:
+    """Judge forms, and articles in containers named as something else, by how much they hold.
+
+    Either counts if it has more words outside links than the rest of the page, and a form
+    also if it has running text.  Others are a few fields, or teasers of other articles.
+    """
+    sizes: dict[Kind, list[float]] = defaultdict(list)
+    for text, links, kind in blocks:
+        sizes[kind if isinstance(kind, tuple) else int(kind >= 0)].append((text.count(" ") + 1) * (1 - links))
+    means: dict[Kind, int] = {NAMED_OTHER: -1}
+    for kind, words in sizes.items():
+        if isinstance(kind, tuple):
+            whole = sum(words) > sum(sizes.get(1, [])) or kind[0] == "form" and max(words) >= RUNNING
+            means[kind] = -1 if not whole else 1 if kind[0] == "article" else 0
+    return [(text, links, means.get(kind, kind)) for text, links, kind in blocks]
+
+
 def text_blocks(html: str) -> list[tuple[str, float, int]]:
     """The text of each block in page order, the share of its words inside links, and its kind of container.
 
     Character references are decoded, and white space becomes single spaces.
-    Scripts, styles, forms and other elements without running text are skipped.
+    Scripts, styles, form fields and other elements without running text are skipped.
     """
-    blocks: list[tuple[str, float, int]] = []
-    holders: list[tuple[str, int]] = [("", 0)]
+    blocks: list[tuple[str, float, Kind]] = []
+    holders: list[tuple[str, Kind]] = [("", 0)]
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -87,12 +136,7 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
         elif name and name not in INLINE or tag["skip"]:
             close()
             if name in HOLDERS and not tag["end"]:
-                kind = HOLDERS[name]
-                if kind >= 0 and name != "body" and any(OTHER.search(a or b or c) for a, b, c in NAMED.findall(tag["rest"])):
-                    kind = -1
-                if name == "header" and not any(n in ("article", "main") for n, _ in holders):
-                    kind = -1
-                holders.append((name, -1 if -1 in (kind, holders[-1][1]) and name != "body" else kind or holders[-1][1]))
+                holders.append((name, _kind(tag, name, holders)))
             elif tag["end"]:
                 for depth in range(len(holders) - 1, 0, -1):
                     if holders[depth][0] == name:
@@ -100,7 +144,7 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
                         break
     add(html[at:])
     close()
-    return blocks
+    return _settle(blocks)
 
 
 def fit_blocks(spark: SparkSession) -> list[list[Condition]]:

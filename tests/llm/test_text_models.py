@@ -41,6 +41,27 @@ def test_main_text(spark):
     assert got[2] == got[3] == "" and main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_main_text_in_forms_and_layouts(spark):
+    long = ("One two three four five. " * 8).strip()
+    text = f"<h1>Fish and chips by the sea</h1><p>{long}</p><p>The sea is cold in the winter.</p>"
+    pages = [
+        f"<form id=page><nav><a href=/>Home</a></nav><article>{text}</article></form>",
+        f"<form id=page><div>{text}</div></form>",
+        f"<div><form action=/find><input name=q><div>{text}</div>",
+        f"<article>{text}<form><p>Get all our stories by mail</p><label>Your mail</label></form></article>",
+        f"<div class='content-sidebar-wrap'><article>{text}</article><div class='sidebar'><p>More to read on this site</p></div></div>",
+        f"<div class='page no-sidebar'><div>{text}</div></div>",
+        f"<div class=sidebar><main>{text}</main></div>",
+        f"<div class=sidebar><article>{text}</article></div>",
+        f"<article>{text}</article><div class='related-posts'><article><p>How to sail around the world</p></article></div>",
+        f"<article>{text}</article><div id=comments><article class=comment-body><p>{'I do not agree at all. ' * 20}</p></article></div>",
+        f"<article>{text}</article><div class='site-footer'><p>All rights are with the owners</p></div>",
+    ]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(df).collect()}
+    assert got == dict.fromkeys(range(len(pages)), f"Fish and chips by the sea\n{long}\nThe sea is cold in the winter.")
+
+
 def test_benchmark_items_are_found_in_any_index(spark, monkeypatch):
     monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", 20)
     items = [(i, f"{words(RND.randrange(6, 40))}? {words(6)}.") for i in range(60)] + [(70, None), (71, "..."), (None, "x y")]
