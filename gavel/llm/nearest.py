@@ -4,7 +4,7 @@ The tree is fitted to a bounded sample; then every vector is put into a leaf.
 A query visits leaves in order of promise: a priority queue holds the branches
 not yet taken, nearest centre first.  How many leaves it takes is measured on
 the sample: visits widen until the true neighbours found there reach the wanted
-recall.  Large leaves are cut into blocks, so equal vectors, however many,
+recall.  Where leaves hold few vectors, a query takes more of them.  Large leaves are cut into blocks, so equal vectors, however many,
 never meet in one task.
 """
 
@@ -89,6 +89,18 @@ class ClusterTree:
                     made += 1
 
 
+def leaves_for(tree: ClusterTree, vector: np.ndarray, wanted: int, held: dict[int, int], least: int) -> list[int]:
+    """The ``wanted`` most promising leaves, and more until they hold ``least`` vectors or none is left."""
+    leaves: list[int] = []
+    found = 0
+    for leaf in tree.visits(vector):
+        if len(leaves) >= wanted and found >= least:
+            break
+        leaves.append(leaf)
+        found += held.get(leaf, 0)
+    return leaves
+
+
 def calibrate(tree: ClusterTree, vectors: np.ndarray, k: int) -> int:
     """Leaves to visit so that queries among ``vectors`` find ``RECALL`` of their ``k`` nearest."""
     leaf = tree.place(vectors)
@@ -138,7 +150,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[x for _, x in zip(range(wanted), tree.visits(v))] for v in _matrix(batch.column("embedding"))]
+            leaves = [leaves_for(tree, v, wanted, held, k + 1) for v in _matrix(batch.column("embedding"))]
             yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
     def compare(own: pa.Table, rows: pa.Table) -> pa.Table:
@@ -157,7 +169,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     kept = "vec_id long, embedding array<double>"
     placed = materialize(every.mapInArrow(place, f"{kept}, leaf long"))
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.countDistinct("vec_id").alias("ids")).collect()
+    held = {r.leaf: r.ids for r in sizes}
+    blocks = F.broadcast(every.sparkSession.createDataFrame([(r.leaf, r.blocks) for r in sizes], "leaf long, blocks long"))
     asked = (queries.dropDuplicates(["vec_id"]).mapInArrow(visit, f"{kept}, leaves array<long>")
              .select("vec_id", "embedding", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))

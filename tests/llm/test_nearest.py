@@ -28,3 +28,10 @@ def test_recall_and_order(spark, monkeypatch):
         found += len({i for _, _, i in own} & set(best.tolist()))
     assert found >= 0.9 * 10 * len(got)
     assert nearest.nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_queries_in_small_leaves_find_enough(spark):
+    vectors = np.concatenate([np.ones((300, 8)), np.random.default_rng(5).normal(size=(6, 8)) * 9])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").coalesce(1)
+    found = nearest.nearest_neighbours(df, df.where("vec_id >= 300")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(300, 306), 10)
