@@ -9,7 +9,7 @@ by group, and only occurrences of frequent ones enter the next relation.
 The relation is cut into blocks of whole pieces.  A block holds one number per
 position, the phrase that begins there, and a gap where none does or a piece ends.
 Blocks count their own phrases first, so a word that makes up a tenth of all text
-costs one row a block, not one per occurrence.
+costs one row a block, not one per occurrence.  A task holds one block at a time.
 """
 
 from __future__ import annotations
@@ -55,6 +55,13 @@ class _Block:
         self.size += len(part)
 
 
+def _block_rows(block: int, at: np.ndarray, groups: dict[str, pa.Array | np.ndarray]) -> list[pa.Array]:
+    """A row for each phrase of a block; the first one also carries the block's positions."""
+    n = len(next(iter(groups.values())))
+    positions = pa.array([at.tobytes(), *[None] * (n - 1)][:n], pa.binary())
+    return [pa.repeat(pa.scalar(block, pa.int64()), n), pa.array(np.arange(n, dtype=np.int32)), *map(pa.array, groups.values()), positions]
+
+
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks: dict[str, _Block] = defaultdict(_Block)
     numbers = count(TaskContext.get().partitionId() << 32)
@@ -63,10 +70,9 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = blocks.pop(lang)
         at = np.concatenate(block.parts) - 1
         n = np.bincount(at + 1, minlength=len(block.numbers))[1:]
-        words = [w.decode("utf-8", "replace") for w in list(block.numbers)[1:]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([next(numbers)]), pa.array([lang]), pa.array([at.tobytes()], pa.binary()),
-             pa.array([words], pa.list_(pa.string())), pa.array([n], pa.list_(pa.int64()))], ["block", "lang", "at", "words", "n"])
+        words = pa.array([w.decode("utf-8", "replace") for w in list(block.numbers)[1:]], pa.string())
+        rows = _block_rows(next(numbers), at, {"lang": pa.repeat(pa.scalar(lang), len(words)), "words": words, "n": n})
+        return pa.RecordBatch.from_arrays(rows, ["block", "number", "lang", "words", "n", "at"])
 
     for batch in small_batches(batches, "text", BATCH_BYTES):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -79,24 +85,20 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield finished(lang)
 
 
-def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each block with itself, one position on; ``kept`` lists its frequent phrases as (number, phrase)."""
-    for batch in batches:
-        for i in range(len(batch)):
-            at = np.frombuffer(batch.column("at")[i].as_buffer(), np.int32)
-            kept = batch.column("kept")[i].values
-            number, phrase = (kept.field(f).to_numpy() for f in ("number", "phrase"))
-            place = np.full(max(int(at.max(initial=0)), int(number.max(initial=0))) + 2, -1, np.int64)
-            place[number] = np.arange(len(number))
-            now = place[at]  # gaps are -1, the last of ``place``
-            both = np.flatnonzero((now[:-1] >= 0) & (now[1:] >= 0))
-            pairs, code, n = np.unique(now[both] * len(number) + now[both + 1], return_inverse=True, return_counts=True)
-            found = np.full(len(at), -1, np.int32)
-            found[both] = code
-            many = lambda values: pa.array([values], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block").slice(i, 1), pa.array([found.tobytes()], pa.binary()), many(phrase[pairs // max(1, len(number))]),
-                 many(phrase[pairs % max(1, len(number))]), many(n)], ["block", "at", "head", "tail", "n"])
+def _longer(key: tuple[pa.Scalar, ...], block: pa.Table, kept: pa.Table) -> pa.Table:
+    """Merge the positions of a block with themselves, one on, where ``kept`` has both phrases: rows (number, phrase)."""
+    at = np.frombuffer(block.column("at")[0].as_buffer(), np.int32) if len(kept) else np.zeros(1, np.int32)
+    number, phrase = kept.column("number").to_numpy(), kept.column("phrase").to_numpy()
+    place = np.full(max(int(at.max()), int(number.max(initial=0))) + 2, -1, np.int64)
+    place[number] = np.arange(len(number))
+    now = place[at]  # gaps are -1, the last of ``place``
+    both = np.flatnonzero((now[:-1] >= 0) & (now[1:] >= 0))
+    pairs, code, n = np.unique(now[both] * len(number) + now[both + 1], return_inverse=True, return_counts=True)
+    found = np.full(len(at), -1, np.int32)
+    found[both] = code
+    head, tail = np.divmod(pairs, max(1, len(number)))
+    return pa.Table.from_arrays(_block_rows(key[0].as_py(), found, {"head": phrase[head], "tail": phrase[tail], "n": n}),
+                                ["block", "number", "head", "tail", "n", "at"])
 
 
 def _frequent(groups: DataFrame, keys: list[str], least: int) -> DataFrame:
@@ -112,25 +114,22 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     first 1, 2, ... words (heads) and last 1, 2, ... words (tails), itself included.
     Also returns (lang, n), the number of words.
     """
-    blocks = with_known_size(docs.mapInArrow(_word_blocks, "block long, lang string, at binary, words array<string>, n array<long>"), "word_positions")
-    groups = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "n")).alias("number", "_")).select("block", "lang", "number", "_.*")
-    totals = groups.groupBy("lang").agg(F.sum("n").alias("n"))
-    found = _frequent(groups, ["lang", "words"], least)
+    blocks = with_known_size(docs.mapInArrow(_word_blocks, "block long, number int, lang string, words string, n long, at binary"), "word_positions")
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    found = _frequent(blocks, ["lang", "words"], least)
     level = materialize(found.select(
         F.monotonically_increasing_id().alias("phrase"), "lang", F.lit(1).alias("words"), F.col("words").alias("text"), F.col("words").alias("last"), "a",
         F.lit(None).cast("long").alias("head"), F.lit(None).cast("long").alias("tail"), F.array("a").alias("heads"), F.array("a").alias("tails")))
     levels = [level]
     keys, joined = ["lang", "words"], level.select("lang", F.col("text").alias("words"), "phrase")
     for length in range(2, longest + 1):
-        kept = (groups.select("block", "number", *keys).join(joined, keys).groupBy("block")
-                .agg(F.collect_list(F.struct(F.col("number").cast("long").alias("number"), "phrase")).alias("kept")))
-        merged = blocks.select("block", "at").join(kept, "block").mapInArrow(
-            _longer, "block long, at binary, head array<long>, tail array<long>, n array<long>")
+        kept = blocks.select("block", "number", *keys).join(joined, keys).select("block", "number", "phrase")
+        merged = blocks.where("at IS NOT NULL").select(F.col("block").alias("of"), "at").groupBy("of").cogroup(kept.groupBy("block")).applyInArrow(
+            _longer, "block long, number int, head long, tail long, n long, at binary")
         blocks = with_known_size(merged if length < longest else merged.drop("at"), "phrase_positions")
-        groups = blocks.select("block", F.posexplode(F.arrays_zip("head", "tail", "n")).alias("number", "_")).select("block", "number", "_.*")
         first = level.select(F.col("phrase").alias("head"), "lang", F.col("text").alias("_text"), F.col("heads").alias("_heads"))
         rest = level.select(F.col("phrase").alias("tail"), "last", F.col("tails").alias("_tails"))
-        level = materialize(_frequent(groups, ["head", "tail"], least).join(first, "head").join(rest, "tail").select(
+        level = materialize(_frequent(blocks, ["head", "tail"], least).join(first, "head").join(rest, "tail").select(
             F.monotonically_increasing_id().alias("phrase"), "lang", F.lit(length).alias("words"), F.concat_ws(" ", "_text", "last").alias("text"), "last", "a",
             "head", "tail", F.concat("_heads", F.array("a")).alias("heads"), F.concat("_tails", F.array("a")).alias("tails")))
         levels.append(level)
