@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 
 from gavel.llm.tables import read_table, with_known_size
 from gavel.llm.words import BATCH_BYTES, small_batches
-from gavel.session import materialize
 
 #: Positions in a block, about.  Blocks hold whole pieces, so one long piece may make a larger block.
 BLOCK = 1 << 20
@@ -101,6 +101,18 @@ def _longer(key: tuple[pa.Scalar, ...], block: pa.Table, kept: pa.Table) -> pa.T
                                 ["block", "number", "head", "tail", "n", "at"])
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each job as it ends: every job here writes its result, and no later one reads them."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _frequent(groups: DataFrame, keys: list[str], least: int) -> DataFrame:
     return groups.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
@@ -117,9 +129,9 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     blocks = with_known_size(docs.mapInArrow(_word_blocks, "block long, number int, lang string, words string, n long, at binary"), "word_positions")
     totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
     found = _frequent(blocks, ["lang", "words"], least)
-    level = materialize(found.select(
+    level = with_known_size(found.select(
         F.monotonically_increasing_id().alias("phrase"), "lang", F.lit(1).alias("words"), F.col("words").alias("text"), F.col("words").alias("last"), "a",
-        F.lit(None).cast("long").alias("head"), F.lit(None).cast("long").alias("tail"), F.array("a").alias("heads"), F.array("a").alias("tails")))
+        F.lit(None).cast("long").alias("head"), F.lit(None).cast("long").alias("tail"), F.array("a").alias("heads"), F.array("a").alias("tails")), "frequent_phrases")
     levels = [level]
     keys, joined = ["lang", "words"], level.select("lang", F.col("text").alias("words"), "phrase")
     for length in range(2, longest + 1):
@@ -129,9 +141,9 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         blocks = with_known_size(merged if length < longest else merged.drop("at"), "phrase_positions")
         first = level.select(F.col("phrase").alias("head"), "lang", F.col("text").alias("_text"), F.col("heads").alias("_heads"))
         rest = level.select(F.col("phrase").alias("tail"), "last", F.col("tails").alias("_tails"))
-        level = materialize(_frequent(blocks, ["head", "tail"], least).join(first, "head").join(rest, "tail").select(
+        level = with_known_size(_frequent(blocks, ["head", "tail"], least).join(first, "head").join(rest, "tail").select(
             F.monotonically_increasing_id().alias("phrase"), "lang", F.lit(length).alias("words"), F.concat_ws(" ", "_text", "last").alias("text"), "last", "a",
-            "head", "tail", F.concat("_heads", F.array("a")).alias("heads"), F.concat("_tails", F.array("a")).alias("tails")))
+            "head", "tail", F.concat("_heads", F.array("a")).alias("heads"), F.concat("_tails", F.array("a")).alias("tails")), "frequent_phrases")
         levels.append(level)
         keys, joined = ["head", "tail"], level.select("head", "tail", "phrase")
     return reduce(DataFrame.union, levels).drop("last"), totals
@@ -161,7 +173,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most_inside
     words of the language) and score.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    phrases, totals = frequent_phrases(texts, longest, least)
+    with _short_lived_shuffles(docs.sparkSession):
+        phrases, totals = frequent_phrases(texts, longest, least)
     candidates = phrases.where("words > 1")
     around = candidates.where("words > 2").select(F.explode(F.array("head", "tail")).alias("phrase"), (F.col("words") - 1).alias("words"), "a")
     around = around.groupBy("phrase", "words").agg(F.max("a").alias("_around"))
