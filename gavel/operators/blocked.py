@@ -8,13 +8,15 @@ fixed number of rows and run the window per (key, block):
   grouped into coarse blocks of the order value, counted per block, and each
   block is offset by the counts of the blocks before it (a table with one row
   per block).
-* :func:`block_lags` takes lags up to ``max_lag`` rows back: with dense
-  positions every block but the last is full, so the rows a block's first
-  rows look back to are exactly the last ``max_lag`` rows of the block
-  before; those are copied into the next block as carried rows.
+* :func:`with_carried_rows` and :func:`lags_in_blocks` take lags up to
+  ``max_lag`` rows back: with dense positions every block but the last is
+  full, so the rows a block's first rows look back to are exactly the last
+  ``max_lag`` rows of the block before; those are copied into the next block.
+* :func:`per_block` repeats a key's row for each of its blocks, so that joins
+  to the sequence run per (key, block) too.
 
-Both keep every partition bounded by the block size, whatever the key's
-length.
+All keep every partition bounded by the block size, whatever the key's
+length.  A short sequence is one block.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 1 << 18
+DEFAULT_BLOCK_ROWS = 1 << 16
 
 
 def dense_positions(df: DataFrame, keys: Sequence[str], coarse_block: Column,
@@ -44,19 +46,31 @@ def dense_positions(df: DataFrame, keys: Sequence[str], coarse_block: Column,
             .drop("_cb", "_r", "_off"))
 
 
-def block_lags(df: DataFrame, keys: Sequence[str], position: str, lags: dict[str, tuple[str, int]],
-               max_lag: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add columns ``out = lag(col, k)`` in ``position`` order within
-    ``keys`` for each ``out: (col, k)`` of ``lags`` (k <= ``max_lag``).
-    ``position`` must be dense 1..n per key."""
+def block_of(position: str, block_rows: int) -> Column:
+    """The block, from 0, of a position from 1."""
+    return F.floor((F.col(position) - 1) / F.lit(block_rows))
+
+
+def per_block(rows: DataFrame, length: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Repeat each row for every ``_block`` of a sequence of ``length`` rows."""
+    return rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), block_of(length, block_rows))))
+
+
+def with_carried_rows(df: DataFrame, position: str, max_lag: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Add ``_block`` and ``_carried``; the last ``max_lag`` rows of a full
+    block appear in the next one as well, carried.  ``position`` must be dense
+    1..n per key."""
     if block_rows < max_lag:
         raise ValueError("block_rows must be at least max_lag")
-    keys = list(keys)
-    p0 = F.col(position) - 1
-    own = (p0 / F.lit(block_rows)).cast("long")
-    tail = F.pmod(p0, F.lit(block_rows)) >= block_rows - max_lag
+    own = block_of(position, block_rows)
+    tail = F.pmod(F.col(position) - 1, F.lit(block_rows)) >= block_rows - max_lag
     targets = F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))
-    ex = df.select("*", own.alias("_own"), F.explode(targets).alias("_blk"))
-    w = Window.partitionBy(*keys, "_blk").orderBy(position)
+    return df.select("*", F.posexplode(targets).alias("_copy", "_block")).withColumn("_carried", F.col("_copy") > 0).drop("_copy")
+
+
+def lags_in_blocks(df: DataFrame, keys: Sequence[str], position: str, lags: dict[str, tuple[str, int]]) -> DataFrame:
+    """Add columns ``out = lag(col, k)`` in ``position`` order within ``keys``
+    for each ``out: (col, k)`` of ``lags``, and drop the carried rows."""
+    w = Window.partitionBy(*keys, "_block").orderBy(position)
     cols = [F.lag(c, k).over(w).alias(out) for out, (c, k) in lags.items()]
-    return ex.select("*", *cols).where(F.col("_blk") == F.col("_own")).drop("_own", "_blk")
+    return df.select("*", *cols).where(~F.col("_carried")).drop("_block", "_carried")

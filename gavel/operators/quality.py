@@ -29,13 +29,18 @@ def auction_bid_totals(bids: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"))
 
 
-def _complete_totals(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    totals = auction_bid_totals(bids)
+def with_complete_totals(auctions: DataFrame, totals: DataFrame) -> DataFrame:
+    """Complete auctions joined to ``totals``: rows with auction_id, ``entries``
+    and ``max_price``, one or more per auction."""
     return (auctions.where(F.col("end_time").isNotNull())
             .join(totals, "auction_id")
             .where((F.col("entries") >= 1) & (F.col("entries") == F.col("max_price"))))
 
 
+def _complete_totals(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    return with_complete_totals(auctions, auction_bid_totals(bids))
+
+
 def complete_auctions_with_totals(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Complete auctions with their ten columns plus ``entries``, ``max_price``."""
     return _complete_totals(auctions, bids).select(*AUCTION_COLUMNS, "entries", "max_price")

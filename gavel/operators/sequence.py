@@ -5,9 +5,10 @@ An exact repeat of a row is treated as a separate bid at the same instant
 right after its original.  ``bid_seq`` (1-based position in that order)
 identifies each row, so every later window orders repeats the same way.
 
-All windows here partition by ``auction_id`` (or a superset of it), so after
-the bid-to-auction join, which is hash-partitioned on ``auction_id``, they
-run without another shuffle and share one sort.
+An auction is cut into blocks of prices, and everything here works per
+(auction, block): joins to the auction's columns as well as windows.  What a
+block's first bids look back to is carried in from earlier blocks.  Most auctions
+are one block; a very long one never meets in one task.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.timecols import MICROS_PER_SECOND, micros_between
-from gavel.operators.asof import asof_join
-from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, block_lags, dense_positions
-from gavel.session import materialize
+from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, lags_in_blocks
 
 BID_ORDER = ["price", "timestamp", "username"]
 
@@ -31,18 +30,40 @@ SEQUENCE_FEATURES = [
 ]
 SEQUENCE_STEPS = 9
 
-# Auctions with more bid rows than this take the blocked path, so that no
-# single task sorts one whole auction.
-HOT_AUCTION_ROWS = 2_000_000
 
+def price_block(block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:
+    """The block of prices that a bid belongs to.  Every bid of a complete
+    auction adds a cent, so a block has about ``block_rows`` rows."""
+    return F.floor(F.greatest(F.col("price"), F.lit(0)) / F.lit(block_rows))
 
-def auction_window(order: Sequence[str | Column] = ("bid_seq",)) -> Window:
-    return Window.partitionBy("auction_id").orderBy(*order)
 
+def auction_blocks(bids: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """One row per auction_id and ``_block`` that has bids: the auction's bid
+    rows (``entries``) and greatest price (``max_price``), and ``_before``, its
+    rows in earlier blocks."""
+    blocks = bids.groupBy("auction_id", price_block(block_rows).alias("_block")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("price").alias("_top"))
+    whole = Window.partitionBy("auction_id")
+    earlier = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select("auction_id", "_block", F.sum("_rows").over(whole).alias("entries"), F.max("_top").over(whole).alias("max_price"),
+                         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
 
-def with_bid_seq(bids: DataFrame) -> DataFrame:
-    """Add ``bid_seq``: 1-based position of the row in its auction's bid order."""
-    return bids.withColumn("bid_seq", F.row_number().over(auction_window(BID_ORDER)).cast("long"))
+
+def carried_bids(keyed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Bids that a later block looks back to, placed in that block: each
+    bidder's last one before their next block, and the last one of all.
+
+    Only auctions of several blocks have any.  Where none is that long, Spark
+    finds the list of their ids empty and skips the rest."""
+    long = blocks.where(F.col("_before") > 0).select("auction_id").distinct()
+    last = (keyed.join(long, "auction_id", "left_semi").groupBy("auction_id", "username", "_block")
+            .agg(F.max(F.struct("price", "timestamp")).alias("_bid")))
+    later = F.lead("_block").over(Window.partitionBy("auction_id", "username").orderBy("_block"))
+    own = last.select("auction_id", later.alias("_block"), "username", "_bid.price", "_bid.timestamp")
+    ends = last.groupBy("auction_id", "_block").agg(F.max(F.struct("_bid.price", "_bid.timestamp", "username")).alias("_bid"))
+    later = F.lead("_block").over(Window.partitionBy("auction_id").orderBy("_block"))
+    end = ends.select("auction_id", later.alias("_block"), "_bid.username", "_bid.price", "_bid.timestamp")
+    return own.unionByName(end).where(F.col("_block").isNotNull())
 
 
 def _delta_expr(prev_ts: Column, start_col: str, unit_micros: int) -> Column:
@@ -51,27 +72,6 @@ def _delta_expr(prev_ts: Column, start_col: str, unit_micros: int) -> Column:
     return (micros.cast("decimal(24,0)") / F.lit(unit_micros)).cast("long")
 
 
-def with_bid_deltas(bids: DataFrame, start_col: str = "start_time",
-                    unit_micros: int = MICROS_PER_SECOND) -> DataFrame:
-    """Add ``delta``: time since the auction's previous bid, in whole units
-    truncated toward zero.  For price 1 it is ``start_time - timestamp``,
-    which is negative when the first bid came after the start.
-
-    Needs ``bid_seq`` (see :func:`with_bid_seq`) and the auction's start time.
-    """
-    prev_ts = F.lag("timestamp").over(auction_window())
-    return bids.withColumn("delta", _delta_expr(prev_ts, start_col, unit_micros))
-
-
-def with_prior_bid_distance(bids: DataFrame) -> DataFrame:
-    """Add ``prior_bid_dist``: price minus the same bidder's previous price in
-    this auction, -1 for the bidder's first bid there.  Bidders match by exact
-    username."""
-    w = Window.partitionBy("auction_id", "username").orderBy("bid_seq")
-    return bids.withColumn("prior_bid_dist",
-                           F.coalesce(F.col("price") - F.lag("price").over(w), F.lit(-1)).cast("long"))
-
-
 def with_final_bid(bids: DataFrame, max_price_col: str | None = "max_price") -> DataFrame:
     """Add ``final_bid``: the price equals the auction's greatest price.
 
@@ -85,72 +85,42 @@ def with_final_bid(bids: DataFrame, max_price_col: str | None = "max_price") ->
     return bids.withColumn("final_bid", F.col("price") == top)
 
 
-def sequence_features(bids: DataFrame, start_col: str = "start_time",
-                      hot_rows: int = HOT_AUCTION_ROWS, block_rows: int = DEFAULT_BLOCK_ROWS,
-                      long_auctions: bool = True) -> DataFrame:
-    """Add ``bid_seq``, ``delta`` and ``prior_bid_dist`` to bids carrying
-    their auction's ``start_col`` and row count ``auction_rows``.
-
-    Auctions up to ``hot_rows`` rows use plain windows on ``auction_id``.
-    When ``long_auctions`` says longer ones exist, their rows are
-    checkpointed and take blocked windows and a blocked as-of join for the
-    bidder's previous bid, so no task holds a whole long auction."""
-    if not long_auctions:
-        return with_prior_bid_distance(with_bid_deltas(with_bid_seq(bids), start_col))
-    normal = bids.where(F.col("auction_rows") <= hot_rows)
-    s = with_prior_bid_distance(with_bid_deltas(with_bid_seq(normal), start_col))
-    hot = materialize(bids.where(F.col("auction_rows") > hot_rows))
-    coarse = (F.col("price") / F.lit(block_rows)).cast("long")
-    h = dense_positions(hot, ["auction_id"], coarse, BID_ORDER, "bid_seq")
-    h = block_lags(h, ["auction_id"], "bid_seq", {"_prev_ts": ("timestamp", 1)}, 1, block_rows)
-    h = materialize(h.withColumn("delta", _delta_expr(F.col("_prev_ts"), start_col, MICROS_PER_SECOND))
-                      .drop("_prev_ts"))
-    right = h.select("auction_id", "username", F.col("bid_seq").alias("_look"),
-                     F.col("price").alias("_prev_price"))
-    h = asof_join(h.withColumn("_look", F.col("bid_seq") - 1), right, ["auction_id", "username"], "_look",
-                  ["_prev_price"], block_size=block_rows)
-    h = (h.withColumn("prior_bid_dist", F.coalesce(F.col("price") - F.col("_prev_price"), F.lit(-1)).cast("long"))
-         .drop("_look", "_prev_price"))
-    return s.unionByName(h)
-
-
-def has_long_auctions(df: DataFrame, hot_rows: int = HOT_AUCTION_ROWS) -> bool:
-    """Whether any row belongs to an auction of more than ``hot_rows`` rows."""
-    return bool(df.where(F.col("auction_rows") > hot_rows).limit(1).count())
-
-
-def with_lag_matrix(features: DataFrame, feature_cols: Sequence[str] = SEQUENCE_FEATURES,
-                    steps: int = SEQUENCE_STEPS, hot_rows: int = HOT_AUCTION_ROWS,
-                    block_rows: int = DEFAULT_BLOCK_ROWS, long_auctions: bool | None = None) -> DataFrame:
+def sequence_features(bids: DataFrame, blocks: DataFrame, start_col: str = "start_time",
+                      unit_micros: int = MICROS_PER_SECOND, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Join bids to ``blocks``, rows of :func:`auction_blocks` with columns of
+    their auctions, and add:
+
+    * ``bid_seq``: 1-based position in the auction's bid order.
+    * ``delta``: time since the auction's previous bid, in whole units truncated
+      toward zero.  For price 1 it is ``start_col - timestamp``, which is
+      negative when the first bid came after the start.
+    * ``prior_bid_dist``: price minus the same bidder's previous price in this
+      auction, -1 for their first bid there.  Bidders match by exact username.
+    """
+    keyed = bids.withColumn("_block", price_block(block_rows))
+    rows = keyed.withColumn("_carried", F.lit(0)).unionByName(carried_bids(keyed, blocks).withColumn("_carried", F.lit(1)))
+    w = Window.partitionBy("auction_id", "_block").orderBy(*BID_ORDER)
+    so_far = F.sum(1 - F.col("_carried")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    s = rows.join(blocks, ["auction_id", "_block"]).withColumns({
+        "bid_seq": (F.col("_before") + so_far).cast("long"),
+        "delta": _delta_expr(F.lag("timestamp").over(w), start_col, unit_micros)})
+    own = Window.partitionBy("auction_id", "_block", "username").orderBy("bid_seq", "price")
+    s = s.withColumn("prior_bid_dist", F.coalesce(F.col("price") - F.lag("price").over(own), F.lit(-1)).cast("long"))
+    return s.where(F.col("_carried") == 0).drop("_carried", "_block", "_before")
+
+
+def with_lag_matrix(placed: DataFrame, feature_cols: Sequence[str] = SEQUENCE_FEATURES,
+                    steps: int = SEQUENCE_STEPS) -> DataFrame:
     """Add ``<feature>_<k>`` for k = 0..steps-1: the feature of the bid k
     places earlier in the same auction (k = 0 is the bid itself).  Missing
-    history is null.  Columns are grouped by k.  One window spec for all
-    lags, so one sort.  With an ``auction_rows`` column, auctions longer
-    than ``hot_rows`` use blocked windows instead; ``long_auctions`` says
-    whether any exist (checked on the data when not given)."""
-    w = auction_window()
-
-    def plain(df: DataFrame) -> DataFrame:
-        cols = []
-        for k in range(steps):
-            for c in feature_cols:
-                e = F.col(c) if k == 0 else F.lag(c, k).over(w)
-                cols.append(e.alias(f"{c}_{k}"))
-        return df.select("*", *cols)
-
-    if "auction_rows" not in features.columns:
-        return plain(features)
-    if long_auctions is None:
-        long_auctions = has_long_auctions(features, hot_rows)
-    if not long_auctions:
-        return plain(features)
-    normal = plain(features.where(F.col("auction_rows") <= hot_rows))
-    hot = features.where(F.col("auction_rows") > hot_rows)
-    lags = {f"{c}_{k}": (c, k) for k in range(1, steps) for c in feature_cols}
-    h = block_lags(hot, ["auction_id"], "bid_seq", lags, steps - 1, block_rows)
-    h = h.select(*features.columns, *[(F.col(c) if k == 0 else F.col(f"{c}_{k}")).alias(f"{c}_{k}")
-                                      for k in range(steps) for c in feature_cols])
-    return normal.unionByName(h)
+    history is null.  Columns are grouped by k.
+
+    ``placed`` comes from :func:`gavel.operators.blocked.with_carried_rows` over
+    ``bid_seq``.  One window spec for all lags, so one sort."""
+    lagged = lags_in_blocks(placed, ["auction_id"], "bid_seq",
+                            {f"{c}_{k}": (c, k) for k in range(1, steps) for c in feature_cols})
+    before = [c for c in placed.columns if c in lagged.columns]
+    return lagged.select(*before, *[F.col(c if k == 0 else f"{c}_{k}").alias(f"{c}_{k}") for k in range(steps) for c in feature_cols])
 
 
 def lag_matrix_columns(feature_cols: Sequence[str] = SEQUENCE_FEATURES,

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import metrics
-from gavel.plans.features import raw_inputs, sequenced_bids, split_assignments, split_features
-from gavel.session import job_dir
+from gavel.plans.features import block_splits, complete_blocks, raw_inputs, sequenced_bids, split_features
+from gavel.session import job_dir, materialize
 from gavel.sources.writers import write_csv
 
 SCORED_COLUMNS = ["auction_id", "price", "split", "label", "score", "bin_price", "percent_off"]
@@ -30,8 +30,8 @@ def scored_frame(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 
     The row set equals the feature table's, so the bidder statistics, which
     the score does not use, are not computed."""
-    s = sequenced_bids(auctions, bids, auction_cols=["bin_price", "percent_off"])
-    rows = split_features(s, split_assignments(auctions, bids))
+    blocks = complete_blocks(auctions, bids, ["bin_price", "percent_off"])
+    rows = split_features(sequenced_bids(auctions, bids, blocks=blocks), block_splits(blocks))
     return rows.select("auction_id", "price", "split",
                        F.col("final_bid").cast("int").alias("label"),
                        stand_in_score().alias("score"), "bin_price", "percent_off")
@@ -46,6 +46,11 @@ def _validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(spark, data_dir).where(F.col("split") == "validation")
 
 
+def _stored_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For metrics that read the scores more than once."""
+    return materialize(_validation(spark, data_dir).select("label", "score"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and F1 at thresholds 0.00 .. 0.99 on validation."""
     return metrics.threshold_sweep(_validation(spark, data_dir))
@@ -62,7 +67,7 @@ def money_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_threshold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    scored = scored_rows(spark, data_dir)
+    scored = materialize(scored_rows(spark, data_dir))
     chosen = metrics.best_threshold(metrics.threshold_sweep(scored.where(F.col("split") == "validation")))
     return scored, chosen
 
@@ -92,12 +97,12 @@ def imbalanced_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation ROC points at every distinct score, plus the origin."""
-    return metrics.roc_curve(_validation(spark, data_dir))
+    return metrics.roc_curve(_stored_validation(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact validation ROC area."""
-    return metrics.roc_auc(_validation(spark, data_dir))
+    return metrics.roc_auc(_stored_validation(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +166,4 @@ def holdout_summary(scored: DataFrame) -> DataFrame:
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-line evaluation of the stand-in scores."""
-    return holdout_summary(scored_rows(spark, data_dir))
+    return holdout_summary(materialize(scored_rows(spark, data_dir)))

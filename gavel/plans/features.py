@@ -1,8 +1,8 @@
 """The per-bid feature table, the chronological split and model input frames.
 
 Plan shape: bids are joined once to the complete auctions (carrying every
-auction column the features need), which hash-partitions them by
-``auction_id``; the sequence windows then run on that partitioning without
+auction column the features need), which hash-partitions them by auction and
+block of prices; the sequence windows then run on that partitioning without
 another shuffle.  Bidder statistics are computed on (bidder, 30-minute
 bucket) rows and joined back on (username, bucket).
 """
@@ -16,11 +16,11 @@ from gavel.functions.cyclic import HOUR_PERIOD, MINUTE_PERIOD, cyclic_cos, cycli
 from gavel.operators import quality, sequence
 from gavel.operators.asof import asof_join
 from gavel.operators.bidder_stats import STAT_COLUMNS, bidder_stats, window_stats_table
-from gavel.operators.blocked import DEFAULT_BLOCK_ROWS
+from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, block_of, per_block, with_carried_rows
 from gavel.operators.ordering import dense_index
 from gavel.operators.split import chronological_split, warmup_filter
 from gavel.operators.split import split_summary as summarize
-from gavel.session import job_dir, materialize
+from gavel.session import job_dir, materialize, store
 from gavel.sources.readers import read_raw_auctions, read_raw_bids
 from gavel.sources.writers import write_parquet
 
@@ -52,62 +52,77 @@ def with_cyclic_start_time(auctions: DataFrame, hour_period: int = HOUR_PERIOD,
     })
 
 
-def complete_auction_features(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """Complete auctions after fill_defaults, with cyclic start time,
-    ``entries`` and ``max_price``."""
-    comp = quality.complete_auctions_with_totals(auctions, bids)
-    return with_cyclic_start_time(quality.fill_defaults(comp))
+def complete_blocks(auctions: DataFrame, bids: DataFrame, auction_cols: list[str] | None = None,
+                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Complete auctions after fill_defaults, one row per block of prices
+    (:func:`gavel.operators.sequence.auction_blocks`), with ``auction_rows``,
+    their bid rows, and ``auction_cols`` (default: the feature-table ones).
+    Stored, as several steps read it; small next to the bids."""
+    cols = AUCTION_FEATURES + CYCLIC_COLUMNS if auction_cols is None else auction_cols
+    comp = quality.with_complete_totals(auctions, sequence.auction_blocks(bids, block_rows))
+    return store(with_cyclic_start_time(quality.fill_defaults(comp)).select(
+        "auction_id", "_block", "_before", "max_price", F.col("entries").alias("auction_rows"),
+        *dict.fromkeys(["start_time"] + cols)), "complete_auctions")
 
 
-def sequenced_bids(auctions: DataFrame, bids: DataFrame,
-                   auction_cols: list[str] | None = None, hot_rows: int = sequence.HOT_AUCTION_ROWS,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def sequenced_bids(auctions: DataFrame, bids: DataFrame, auction_cols: list[str] | None = None,
+                   block_rows: int = DEFAULT_BLOCK_ROWS, blocks: DataFrame | None = None) -> DataFrame:
     """Complete bids with ``bid_seq``, ``delta``, ``prior_bid_dist`` and
     ``final_bid``, plus ``auction_cols`` of the auction (default: the
-    feature-table ones) and ``auction_rows``, the auction's bid rows."""
-    cols = AUCTION_FEATURES + CYCLIC_COLUMNS if auction_cols is None else auction_cols
-    cols = list(dict.fromkeys(["start_time"] + cols))
-    side = complete_auction_features(auctions, bids).select(
-        "auction_id", "max_price", F.col("entries").alias("auction_rows"), *cols)
-    # One row per auction: small next to the bids.  Materialized once, it
-    # both answers whether any auction is long and feeds the join.
-    side = materialize(side)
-    long_auctions = sequence.has_long_auctions(side, hot_rows)
-    joined = bids.join(side, "auction_id")
-    s = sequence.sequence_features(joined, hot_rows=hot_rows, block_rows=block_rows,
-                                   long_auctions=long_auctions)
+    feature-table ones) and ``auction_rows``, the auction's bid rows.
+    ``blocks`` passes the result of :func:`complete_blocks` if it is there."""
+    if blocks is None:
+        blocks = complete_blocks(auctions, bids, auction_cols, block_rows)
+    s = sequence.sequence_features(bids, blocks, block_rows=block_rows)
     return sequence.with_final_bid(s).drop("max_price")
 
 
 def feature_table(auctions: DataFrame, bids: DataFrame, direction: str = "forward",
-                  keep_seq: bool = False, **sizes) -> DataFrame:
+                  keep_seq: bool = False, **options) -> DataFrame:
     """One row per complete bid: sequence features, bidder statistics
     (``direction`` forward or trailing), the auction's columns after
     fill_defaults and its cyclic start time.  ``keep_seq`` keeps ``bid_seq``
-    and ``auction_rows`` for later lag computations.  ``sizes`` passes
-    ``hot_rows`` and ``block_rows`` to :func:`sequenced_bids`."""
-    enriched = bidder_stats(sequenced_bids(auctions, bids, **sizes), direction)
+    and ``auction_rows`` for later lag computations.  ``options`` go to
+    :func:`sequenced_bids`."""
+    enriched = bidder_stats(sequenced_bids(auctions, bids, **options), direction)
     cols = FEATURE_COLUMNS + (["bid_seq", "auction_rows"] if keep_seq else [])
     return enriched.select(*cols)
 
 
+def assign_splits(auctions: DataFrame) -> DataFrame:
+    """(auction_id, start_time, auction_rows, idx, split) for complete
+    ``auctions`` after the warm-up, one row each."""
+    return chronological_split(warmup_filter(auctions.select("auction_id", "start_time", "auction_rows")))
+
+
 def split_assignments(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """(auction_id, start_time, idx, split) for complete auctions after the
-    warm-up."""
-    comp = quality.complete_auctions(auctions, bids).select("auction_id", "start_time")
-    return chronological_split(warmup_filter(comp))
+    """The splits of the complete auctions among raw ``auctions``."""
+    comp = quality.complete_auctions_with_totals(auctions, bids)
+    return assign_splits(comp.withColumnRenamed("entries", "auction_rows"))
+
 
+def block_splits(blocks: DataFrame) -> DataFrame:
+    """The splits of the auctions of :func:`complete_blocks`."""
+    return assign_splits(blocks.where(F.col("_before") == 0))
 
-def split_features(features: DataFrame, splits: DataFrame) -> DataFrame:
-    """Feature rows of auctions that have a split, with the ``split`` column.
-    The split table has one row per auction."""
-    return features.join(splits.select("auction_id", "split"), "auction_id")
 
+def _splits_per_block(splits: DataFrame, block_rows: int) -> DataFrame:
+    return per_block(splits.select("auction_id", "split", "auction_rows"), "auction_rows", block_rows).drop("auction_rows")
 
-def lagged_split_features(features_with_seq: DataFrame, splits: DataFrame, **sizes) -> DataFrame:
+
+def split_features(features: DataFrame, splits: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Bids (with ``bid_seq``) of auctions that have a split, with the ``split`` column."""
+    placed = features.withColumn("_block", block_of("bid_seq", block_rows))
+    return placed.join(_splits_per_block(splits, block_rows), ["auction_id", "_block"]).drop("_block")
+
+
+def lagged_split_features(features_with_seq: DataFrame, splits: DataFrame,
+                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Split feature rows with the 72-column lag matrix.  Splits hold whole
-    auctions, so lagging after the split equals lagging before it."""
-    return sequence.with_lag_matrix(split_features(features_with_seq, splits), **sizes)
+    auctions, so lagging after the split equals lagging before it.  The join
+    and the lags share one shuffle by auction and block of positions."""
+    placed = with_carried_rows(features_with_seq, "bid_seq", sequence.SEQUENCE_STEPS - 1, block_rows)
+    return sequence.with_lag_matrix(placed.join(_splits_per_block(splits, block_rows), ["auction_id", "_block"]))
 
 
 def model_frame(lagged: DataFrame) -> DataFrame:
@@ -179,8 +194,9 @@ def prior_bid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete bids marked with whether they are their auction's final bid."""
     auctions, bids = raw_inputs(spark, data_dir)
-    side = quality.complete_auctions_with_totals(auctions, bids).select("auction_id", "max_price")
-    return sequence.with_final_bid(bids.join(side, "auction_id")).select(*BID_COLUMNS, "final_bid")
+    blocks = complete_blocks(auctions, bids, []).select("auction_id", "_block", "max_price")
+    placed = bids.withColumn("_block", sequence.price_block())
+    return sequence.with_final_bid(placed.join(blocks, ["auction_id", "_block"])).select(*BID_COLUMNS, "final_bid")
 
 
 def _stats_job(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
@@ -275,40 +291,31 @@ def user_stats_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Auctions, bids and final bids in each of train, validation and test."""
     auctions, bids = raw_inputs(spark, data_dir)
-    s = sequenced_bids(auctions, bids, auction_cols=[])
-    return summarize(split_assignments(auctions, bids), s)
+    blocks = complete_blocks(auctions, bids, [])
+    return summarize(block_splits(blocks), sequenced_bids(auctions, bids, blocks=blocks))
 
 
 def label_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final-bid label of every split bid."""
     auctions, bids = raw_inputs(spark, data_dir)
-    s = sequenced_bids(auctions, bids, auction_cols=[])
-    return split_features(s, split_assignments(auctions, bids)).select(
+    blocks = complete_blocks(auctions, bids, [])
+    return split_features(sequenced_bids(auctions, bids, blocks=blocks), block_splits(blocks)).select(
         "auction_id", "price", "split", "final_bid")
 
 
 def meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve metadata inputs of every split bid."""
     auctions, bids = raw_inputs(spark, data_dir)
-    s = sequenced_bids(auctions, bids)
-    return split_features(s, split_assignments(auctions, bids)).select(
+    blocks = complete_blocks(auctions, bids)
+    return split_features(sequenced_bids(auctions, bids, blocks=blocks), block_splits(blocks)).select(
         "auction_id", "price", "split", *META_COLUMNS[1:])
 
 
-def long_auctions_exist(auctions: DataFrame, bids: DataFrame,
-                        hot_rows: int = sequence.HOT_AUCTION_ROWS) -> bool:
-    """Whether any complete auction has more than ``hot_rows`` bid rows
-    (a grouped aggregate over two bid columns)."""
-    comp = quality.complete_auctions_with_totals(auctions, bids)
-    return bool(comp.where(F.col("entries") > hot_rows).limit(1).count())
-
-
 def lagged_features(spark: SparkSession, data_dir: str, direction: str = "forward") -> DataFrame:
     """Split feature rows with the lag matrix; ``direction`` as in :func:`feature_table`."""
     auctions, bids = raw_inputs(spark, data_dir)
-    feats = feature_table(auctions, bids, direction, keep_seq=True)
-    return lagged_split_features(feats, split_assignments(auctions, bids),
-                                 long_auctions=long_auctions_exist(auctions, bids))
+    blocks = complete_blocks(auctions, bids)
+    return lagged_split_features(feature_table(auctions, bids, direction, keep_seq=True, blocks=blocks), block_splits(blocks))
 
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

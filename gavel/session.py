@@ -52,3 +52,11 @@ def materialize(df: DataFrame) -> DataFrame:
     lost executor does not reach back past it."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`materialize`, but written as Parquet, so that Spark knows how
+    many bytes the rows take: a join sends them to every task only if they are few."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

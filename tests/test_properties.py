@@ -13,7 +13,8 @@ from gavel.operators.asof import asof_join
 from gavel.operators.bidder_stats import bidder_stats
 from gavel.operators.ordering import dense_index, running_sums
 from gavel.plans.evaluation import scored_frame
-from gavel.plans.features import feature_table, raw_inputs, sequenced_bids, split_assignments
+from gavel.plans.features import feature_table, lagged_split_features, raw_inputs, sequenced_bids, split_assignments
+from gavel.sources import schemas
 from tests.compare import rows_of
 
 
@@ -101,18 +102,29 @@ def test_asof_join_matches_brute_force(spark):
         assert got == sorted(want, key=str)
 
 
-def test_long_auction_path_equals_plain_windows(spark, small_dir):
-    """Forcing every auction through the blocked path (tiny blocks) gives
-    the same feature rows and lag matrix as plain per-auction windows."""
-    from gavel.plans.features import lagged_split_features
+def test_blocks_of_any_size_give_the_same_features(spark, small_dir):
+    """Auctions cut into many blocks give the same feature rows and lag matrix as whole ones."""
     auctions, bids = raw_inputs(spark, small_dir)
-    plain = feature_table(auctions, bids, keep_seq=True)
-    blocked = feature_table(auctions, bids, keep_seq=True, hot_rows=0, block_rows=3)
-    assert _rows(plain) == _rows(blocked)
+    whole = feature_table(auctions, bids, keep_seq=True, block_rows=1 << 30)
     splits = split_assignments(auctions, bids)
-    lp = lagged_split_features(plain, splits).drop("auction_rows")
-    lb = lagged_split_features(blocked, splits, hot_rows=0, block_rows=8).drop("auction_rows")
-    assert _rows(lp) == _rows(lb)
+    lagged = _rows(lagged_split_features(whole, splits, block_rows=1 << 30))
+    for size in (3, 17):
+        assert _rows(whole) == _rows(feature_table(auctions, bids, keep_seq=True, block_rows=size))
+        assert lagged == _rows(lagged_split_features(whole, splits, block_rows=max(8, size)))
+
+
+def test_no_task_gets_all_bids_of_a_long_auction(spark):
+    """One auction holds nearly all bids; every join and window deals them out by block."""
+    n = 4000
+    start = F.lit("2023-01-02 10:00:00").cast("timestamp_ntz")
+    auctions = spark.createDataFrame([(1,), (2,)], "auction_id long").select(
+        "auction_id", start.alias("start_time"), *[F.lit(0).cast(f.dataType).alias(f.name) for f in schemas.RAW_AUCTION.fields[2:-1]], start.alias("end_time"))
+    bids = spark.range(1, n + 1).select(F.lit(1).cast("long").alias("auction_id"), F.col("id").alias("price"), start.alias("timestamp"),
+                                        F.concat(F.lit("bidder"), F.col("id") % 7).alias("username"))
+    rows = sequenced_bids(auctions, bids, [], block_rows=100)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and max(sizes) < n / 2
+    assert rows.where("bid_seq <> price OR delta <> 0 OR prior_bid_dist <> IF(price <= 7, -1, 7)").count() == 0
 
 
 def test_dense_index_spreads_a_heavy_value(spark):
