@@ -133,6 +133,18 @@ def bidder_stats(bids: DataFrame, direction: str = "forward",
     return attach_bucket_stats(bids, stats, bucket_micros)
 
 
+def stats_from_history(bids: DataFrame, history: DataFrame, window_buckets: int = WINDOW_BUCKETS,
+                       bucket_micros: int = BUCKET_MICROS) -> DataFrame:
+    """Attach to every bid its bidder's statistics over ``history``, other bids,
+    during the 4 days before the bid's bucket.  Empty bucket rows mark the
+    times asked for, where the bidder may have no bids in ``history``."""
+    sums = bucket_sums(history, bucket_micros)
+    asked = bids.select("username", bucket_index("timestamp", bucket_micros).alias("bucket"),
+                        *[F.lit(0).cast(sums.schema[c].dataType).alias(c) for c in _SUMS]).distinct()
+    both = sums.unionByName(asked).groupBy("username", "bucket").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    return attach_bucket_stats(bids, trailing_bucket_stats(both, window_buckets), bucket_micros)
+
+
 def window_stats_table(bids_with_idx: DataFrame, window_buckets: int = WINDOW_BUCKETS,
                        bucket_micros: int = BUCKET_MICROS, keep_window_end: bool = False) -> DataFrame:
     """Statistics of each bidder's bids in every window [w, w + 4 days), w on

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.session import materialize
@@ -63,3 +63,16 @@ def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str],
     out = placed.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in value_cols]).join(F.broadcast(before), "_range")
     return out.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).cast("long").alias(f"{prefix}{c}")
                                      for c in value_cols])
+
+
+def running_product(df: DataFrame, order_col: str, factor: Column, name: str,
+                    num_ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the product of ``factor``, a double from 0 to 1, over this row
+    and all before it in the order of ``order_col``, which should be unique."""
+    placed = sorted_ranges(df.withColumn("_factor", factor), [order_col], num_ranges)
+    ranges = placed.groupBy("_range").agg(F.product("_factor").alias("_all"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.select("_range", F.coalesce(F.product("_all").over(earlier), F.lit(1.0)).alias("_before"))
+    w = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.withColumn("_here", F.product("_factor").over(w)).join(F.broadcast(before), "_range").select(
+        *df.columns, (F.col("_before") * F.col("_here")).alias(name))

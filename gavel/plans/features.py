@@ -9,7 +9,7 @@ bucket) rows and joined back on (username, bucket).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.cyclic import HOUR_PERIOD, MINUTE_PERIOD, cyclic_cos, cyclic_sin
@@ -52,17 +52,23 @@ def with_cyclic_start_time(auctions: DataFrame, hour_period: int = HOUR_PERIOD,
     })
 
 
+def auction_side(auctions_with_blocks: DataFrame, auction_cols: list[str] | None = None) -> DataFrame:
+    """What bids need of their auction, one row per block of prices
+    (:func:`gavel.operators.sequence.auction_blocks`): defaults filled in,
+    ``auction_rows``, its bid rows, and ``auction_cols`` (default: the
+    feature-table ones)."""
+    cols = AUCTION_FEATURES + CYCLIC_COLUMNS if auction_cols is None else auction_cols
+    return with_cyclic_start_time(quality.fill_defaults(auctions_with_blocks)).select(
+        "auction_id", "_block", "_before", "max_price", F.col("entries").alias("auction_rows"),
+        *dict.fromkeys(["start_time"] + cols))
+
+
 def complete_blocks(auctions: DataFrame, bids: DataFrame, auction_cols: list[str] | None = None,
                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Complete auctions after fill_defaults, one row per block of prices
-    (:func:`gavel.operators.sequence.auction_blocks`), with ``auction_rows``,
-    their bid rows, and ``auction_cols`` (default: the feature-table ones).
-    Stored, as several steps read it; small next to the bids."""
-    cols = AUCTION_FEATURES + CYCLIC_COLUMNS if auction_cols is None else auction_cols
+    """:func:`auction_side` of the complete auctions.  Stored, as several steps
+    read it; small next to the bids."""
     comp = quality.with_complete_totals(auctions, sequence.auction_blocks(bids, block_rows))
-    return store(with_cyclic_start_time(quality.fill_defaults(comp)).select(
-        "auction_id", "_block", "_before", "max_price", F.col("entries").alias("auction_rows"),
-        *dict.fromkeys(["start_time"] + cols)), "complete_auctions")
+    return store(auction_side(comp, auction_cols), "complete_auctions")
 
 
 def sequenced_bids(auctions: DataFrame, bids: DataFrame, auction_cols: list[str] | None = None,
@@ -125,12 +131,15 @@ def lagged_split_features(features_with_seq: DataFrame, splits: DataFrame,
     return sequence.with_lag_matrix(placed.join(_splits_per_block(splits, block_rows), ["auction_id", "_block"]))
 
 
+def input_values() -> Column:
+    """The 84 model inputs of a lagged feature row: 72 lags then 12 metadata
+    values, nulls as 0.0, booleans as 1.0/0.0."""
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in sequence.lag_matrix_columns() + META_COLUMNS])
+
+
 def model_frame(lagged: DataFrame) -> DataFrame:
-    """Keys, split, the 84 inputs (72 lags then 12 metadata, nulls as 0.0,
-    booleans as 1.0/0.0) and an integer label."""
-    lag_cols = sequence.lag_matrix_columns()
-    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in lag_cols + META_COLUMNS]
-    return lagged.select("auction_id", "price", "split", F.array(*values).alias("features"),
+    """Keys, split, the model inputs and an integer label."""
+    return lagged.select("auction_id", "price", "split", input_values().alias("features"),
                          F.col("final_bid").cast("int").alias("label"))
 
 

@@ -49,3 +49,13 @@ SELECT product_id, count(*) AS auctions, avg(paid) AS avg_paid, min(paid) AS min
   avg(full_price) AS avg_buy_it_now, CASE WHEN sum(full_price) <> 0 THEN sum(paid) / sum(full_price) END AS paid_share
 FROM paid GROUP BY product_id
 """
+
+ENDING_ODDS_SQL = """
+WITH whole AS (
+  SELECT max(price) AS m, any_value(end_time) IS NOT NULL AS ended
+  FROM raw_bid JOIN raw_auction USING (auction_id) GROUP BY auction_id HAVING count(*) = max(price)),
+prices AS (SELECT m AS price, count(*) AS ended FROM whole WHERE ended GROUP BY m),
+odds AS (
+  SELECT price, p.ended, (SELECT count(*) FROM whole w WHERE w.m > price OR (w.ended AND w.m = price)) AS reached FROM prices p)
+SELECT price, ended, reached, ended / reached AS chance, product(1 - ended / reached) OVER (ORDER BY price) AS beyond FROM odds
+"""

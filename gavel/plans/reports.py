@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.money import discounted, dollars_to_cents
 from gavel.functions.timecols import micros_between, whole_seconds
-from gavel.operators import quality
+from gavel.operators import quality, survival
 from gavel.operators.bidder_stats import bidder_stats
 from gavel.plans.features import raw_inputs, sequenced_bids
 from gavel.sources.readers import read_auction_table, read_bid_table
@@ -137,3 +137,11 @@ def product_bargains_frame(auction: DataFrame, bid: DataFrame) -> DataFrame:
 def product_bargains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What winners paid for each product against its buy-it-now price."""
     return product_bargains_frame(read_auction_table(spark, data_dir), read_bid_table(spark, data_dir))
+
+
+def ending_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that an auction ends at each price, counting auctions without
+    an end time for as far as they got."""
+    auctions, bids = raw_inputs(spark, data_dir)
+    totals = quality.auction_bid_totals(bids).where("entries = max_price")
+    return survival.ending_odds(totals.join(auctions, "auction_id").select("max_price", F.col("end_time").isNotNull().alias("ended")))

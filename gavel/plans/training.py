@@ -104,7 +104,8 @@ def _holdout_scores(model, weighted: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_frame(lagged_features(spark, data_dir))
+    """Stored: scaling, class weights and the fit each read them."""
+    return materialize(model_frame(lagged_features(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """The folder under the checkpoint root where every run of ``job`` publishes its output."""
+    return os.path.join(checkpoint_root(spark), "gavel", "published", job)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new output folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "gavel", job, uuid.uuid4().hex)
