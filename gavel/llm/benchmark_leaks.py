@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.tables import read_table
 from gavel.llm.words import hash_words, small_batches
+from gavel.session import materialize
 
 #: Share of an item's weight that a passage must reach.
 SCORE = 0.6
@@ -44,25 +45,39 @@ class _Part:
         return float(np.isin(self.triples, triples).mean()) if len(self.triples) else 1.0
 
 
+@dataclass
+class Totals:
+    """What weights depend on, over all items: their number, mean and greatest length, and how many items hold each word."""
+
+    items: int
+    mean: float
+    longest: int
+    words: np.ndarray
+    held_by: np.ndarray
+
+
 class ItemIndex:
-    """Postings in order of word, each with its item and weight, and the greatest weight per word and block."""
+    """Postings in order of word, each with its item and weight, and the greatest weight per word and block.
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    The weights rest on ``totals`` of the whole benchmark, so it does not matter how items are dealt to indexes."""
+
+    def __init__(self, items: list[tuple[int, str]], totals: Totals) -> None:
         words = hash_words(pa.array([text for _, text in items], pa.string()), lower=True, plain=True)
         self.ids = np.array([i for i, _ in items], np.int64)
-        self.longest = int(words.counts.max(initial=1))
+        self.longest = max(1, totals.longest)
         owner = np.repeat(np.arange(len(items)), words.counts)
         pairs, times = np.unique(np.stack([words.hashes, owner.astype(np.uint64)]), axis=1, return_counts=True)
         self.item = pairs[1].astype(np.int64)
-        self.terms, term, held_by = np.unique(pairs[0], return_inverse=True, return_counts=True)
-        rare = np.log1p((len(items) - held_by + 0.5) / (held_by + 0.5))[term]
-        size = words.counts[self.item] / max(words.counts.mean(), 1)
+        self.terms, term = np.unique(pairs[0], return_inverse=True)
+        held_by = totals.held_by[np.searchsorted(totals.words, self.terms)]
+        rare = np.log1p((totals.items - held_by + 0.5) / (held_by + 0.5))[term]
+        size = words.counts[self.item] / max(totals.mean, 1)
         weight = rare * times * (K1 + 1) / (times + K1 * (1 - B + B * size))
         self.weight = weight / np.bincount(self.item, weight, len(items))[self.item]
         self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
         # Common words add at most "slack" to any item.  Without "SCORE - slack" from other words no item can be above.
         self.slack, total = 0.0, np.zeros(max(1, len(items)))
-        common = len(items) + 1
+        common = totals.items + 1
         for n in np.unique(held_by)[::-1]:
             total += np.bincount(self.item, self.weight * (held_by[term] == n), len(total))
             if total.max() > SCORE / 2:
@@ -151,6 +166,18 @@ def _search(index: ItemIndex):
     return run
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of each item once, and a row without word for the item's length."""
+    for batch in batches:
+        words = hash_words(batch.column("text"), lower=True, plain=True)
+        owner = np.repeat(np.arange(len(batch)), words.counts)
+        word, item = np.unique(np.stack([words.hashes, owner.astype(np.uint64)]), axis=1)
+        part = batch.column("part").to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.r_[part[item.astype(np.int64)], part]), pa.array([*word.view(np.int64).tolist(), *[None] * len(batch)], pa.int64()),
+             pa.array([*[None] * len(word), *words.counts.tolist()], pa.int64())], ["part", "word", "length"])
+
+
 LEAK_COLUMNS = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "passage_start"]
 
 
@@ -169,12 +196,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                                    F.coalesce("text", F.lit("")).alias("text"))
     items = benchmark.where("item_id IS NOT NULL AND text RLIKE '[0-9A-Za-z]|[^\\\\x00-\\\\x7f]'").select(
         F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    indexes = -(-items.count() // INDEX_ITEMS)
+    number = items.count()
+    indexes = max(1, -(-number // INDEX_ITEMS))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(indexes)))
+    held = materialize(items.select("part", "text").mapInArrow(_item_words, "part long, word long, length long"))
+    mean, longest = held.agg(F.avg("length"), F.max("length")).first()
+    counts = held.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
     found = docs.limit(0).selectExpr("doc_id", "0L item_id", "0D score", "0D question_overlap", "0D answer_overlap", "0L passage_start")
     for k in range(indexes):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(indexes)) == k).orderBy("item_id", "text").collect()
+        own = items.where(F.col("part") == k).select("item_id", "text").orderBy("item_id", "text").collect()
         if own:
-            found = found.union(docs.mapInArrow(_search(ItemIndex([tuple(r) for r in own])), found.schema))
+            known = counts.join(held.where(F.col("part") == k).select("word").distinct(), "word").collect()
+            words = np.array([r.word for r in known], np.int64).view(np.uint64)
+            order = np.argsort(words)
+            totals = Totals(number, mean, longest, words[order], np.array([r.n for r in known])[order])
+            found = found.union(docs.mapInArrow(_search(ItemIndex([tuple(r) for r in own], totals)), found.schema))
     return found
 
 

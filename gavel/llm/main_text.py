@@ -56,6 +56,7 @@ LABELLED_BLOCKS = [
     (60, 0.0, 15, 0.0, 80, 0.0, -1, 0), (25, 0.2, 90, 0.0, 0, 0.0, -1, 0), (2, 0.0, 90, 0.0, 25, 0.2, -1, 0), (9, 0.5, 2, 0.0, 4, 1.0, -1, 0),
     (8, 0.6, 90, 0.0, 0, 0.0, -1, 0), (7, 1.0, 120, 0.0, 3, 1.0, -1, 0), (30, 0.5, 60, 0.0, 70, 0.0, -1, 0), (5, 1.0, 90, 0.0, 4, 0.0, -1, 0),
     (5, 1.0, 90, 0.0, 80, 0.0, 1, 1), (9, 0.6, 70, 0.0, 60, 0.1, 1, 1), (4, 1.0, 5, 1.0, 6, 1.0, 1, 1), (7, 0.5, 3, 1.0, 0, 0.0, 1, 1),
+    (2, 0.0, 6, 1.0, 60, 0.0, 1, 1), (1, 0.0, 9, 1.0, 30, 0.0, 1, 1), (3, 0.0, 5, 1.0, 8, 0.0, 1, 1), (4, 0.0, 3, 1.0, 90, 0.1, 1, 1),
     (70, 0.0, 8, 0.0, 55, 0.0, 0, 1), (55, 0.05, 70, 0.0, 90, 0.0, 0, 1), (90, 0.1, 55, 0.05, 30, 0.0, 0, 1), (30, 0.0, 90, 0.1, 3, 1.0, 0, 1),
     (8, 0.0, 2, 1.0, 70, 0.0, 0, 1), (14, 0.0, 60, 0.0, 45, 0.0, 0, 1), (45, 0.0, 14, 0.0, 2, 0.9, 0, 1), (11, 0.0, 0, 0.0, 75, 0.0, 0, 1),
     (2, 1.0, 0, 0.0, 3, 1.0, 0, 0), (3, 1.0, 2, 1.0, 2, 1.0, 0, 0), (12, 0.9, 3, 1.0, 8, 0.0, 0, 0), (5, 0.8, 30, 0.0, 4, 1.0, 0, 0),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.tables import read_table
+from gavel.llm.tables import in_share, read_table
 from gavel.session import materialize
 
 #: Vectors that the tree is fitted to, at most.
@@ -139,8 +139,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         return every.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, total = sizes
     every, queries = every.where(F.size("embedding") == size), queries.where(F.size("embedding") == size)
-    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(min(1.0, SAMPLE / total) * 1_000_000)
-    sample = np.array([r[0] for r in every.where(chosen).select("embedding").collect()], float).reshape(-1, size)
+    sample = np.array([r[0] for r in every.where(in_share("vec_id", SAMPLE / total)).select("embedding").collect()], float).reshape(-1, size)
     tree = ClusterTree(sample)
     wanted = calibrate(tree, sample, k)
 

@@ -14,7 +14,7 @@ import base64
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -37,14 +37,17 @@ END_ID = 0
 #: How byte_bpe_50k splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's special tokens.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 @lru_cache(maxsize=2)
 def tokenizer(folder: str | None = None) -> tiktoken.Encoding:
     """The vocabulary ``byte_bpe_50k`` in ``folder`` (default: ``$TOKENIZER_DIR``).
-    Strings that name special tokens are ordinary text."""
+    ``<|endoftext|>`` in a text is that token, as in the vocabulary's own library."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_pieces(docs: DataFrame, length: int = SEQUENCE_TOKENS, folder: str | None = None) -> DataFrame:
@@ -57,7 +60,7 @@ def token_pieces(docs: DataFrame, length: int = SEQUENCE_TOKENS, folder: str | N
     also one without ``doc_id`` or with a repeated one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(folder).encode_ordinary
+        encode = partial(tokenizer(folder).encode, allowed_special="all")
         for batch in batches:
             for low in range(0, len(batch), 500):
                 some = batch.slice(low, 500)

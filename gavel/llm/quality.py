@@ -94,6 +94,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of ``documents``, learned from ``labels`` outside a held-out fifth."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.join(labels.where(~held_out), "doc_id").select("doc_id", "text", F.col("quality").alias("label"))
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", F.col("quality").alias("label")), "doc_id")
     return score_quality(docs, labelled).select("doc_id", held_out.alias("held_out"), "score",
                                                 (F.col("score") >= 0.3).cast("int").alias("predicted"))

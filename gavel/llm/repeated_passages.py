@@ -101,11 +101,20 @@ def _repeats(kind: type, keep_first: bool, chunks: int):
 
 
 def _chunk(docs: pa.Table, marks: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The documents in order of id, each id once, and the row and position of each mark."""
+    """The documents in order of id, and the row and position of each mark.
+
+    Of rows that repeat an id, the one with the greatest text counts; marks beyond its end came from another one."""
     ids = docs.column("doc_id").to_numpy()
+    if len(np.unique(ids)) < len(ids):
+        docs = docs.sort_by([("doc_id", "ascending"), ("text", "descending")])
+        ids = docs.column("doc_id").to_numpy()
     docs = docs.take(pa.array(np.unique(ids, return_index=True)[1])).combine_chunks()
     doc, at = unpack(marks, "doc", np.int64), unpack(marks, "at", np.uint32).astype(np.int64)
-    return docs, np.searchsorted(docs.column("doc_id").to_numpy(), doc), at
+    row = np.searchsorted(docs.column("doc_id").to_numpy(), doc)
+    if len(docs) < len(ids) and len(row):
+        inside = at < hash_words(_texts(docs)).counts[row]
+        row, at = row[inside], at[inside]
+    return docs, row, at
 
 
 def _texts(docs: pa.Table) -> pa.Array:

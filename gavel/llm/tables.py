@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.session import job_dir
@@ -25,7 +25,11 @@ def with_known_size(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def in_share(key: str, share: float) -> Column:
+    """Whether a row is in a sample of ``share`` of all rows, by a hash of ``key``.  There are 2**52 steps, so no sample runs empty for being small."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 52)) < int(min(1.0, share) * (1 << 52))
+
+
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows at most, chosen by a hash of ``doc_id``: for fitting small models."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(in_share("doc_id", most / max(1, rows.count())))

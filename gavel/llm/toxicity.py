@@ -30,8 +30,6 @@ from gavel.session import materialize
 TRAINING_ROWS = 12_000
 #: Tasks that each pass of the fit takes; so few rows need no more, however many files they come from.
 FIT_TASKS = 4
-#: Insults kept, the clearest first, which bounds what is sent to tasks.
-MOST_INSULTS = 10_000
 #: A word with fewer contexts in toxic documents is no evidence.
 LEAST_CONTEXTS = 4
 #: Words before and after an insult that can belong to its clause.
@@ -89,7 +87,9 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_insults(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of insults in ascending order, and the weight of each, from (text, label)."""
+    """Hashes of insults in ascending order, and the weight of each, from (text, label).
+
+    Words of the classes are never insults, however often only toxic texts say "you"."""
     seen = labelled.mapInArrow(_contexts, "word long, context long, label int")
     counts = materialize(seen.groupBy("word", "context").agg(F.max("label").alias("label"))
                          .groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
@@ -102,9 +102,9 @@ def learn_insults(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     # Log-likelihood gained over the base rate; it must outweigh the number of words tried.
     gain = toxic * F.log(share / base) + F.when(n > toxic, (n - toxic) * F.log((1 - share) / (1 - base))).otherwise(0.0)
     weight = F.log((toxic + 0.5) / (n - toxic + 0.5)) - float(np.log(base / (1 - base)))
-    found = (counts.where((toxic >= LEAST_CONTEXTS) & (share > 0.5) & (share > base)).withColumn("gain", gain)
+    found = (counts.where(~F.col("word").isin(_class_codes()[0].view(np.int64).tolist())).where((toxic >= LEAST_CONTEXTS) & (share > 0.5) & (share > base)).withColumn("gain", gain)
              .where(F.col("gain") > float(np.log(total[2]))).withColumn("weight", weight)
-             .orderBy(F.desc("gain"), "word").limit(MOST_INSULTS).select("word", "weight").collect())
+             .select("word", "weight").collect())
     hashes = np.array([r.word for r in found], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], np.array([r.weight for r in found])[order]
@@ -150,7 +150,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     score from 0 to 1 being the likelihood of label 1.
 
     ``labelled`` has doc_id, text and label (0 or 1); rows without a label are
-    left out, and without examples of both labels all scores are near 0.  Null
+    left out.  Without examples of both labels no insult is known, so threats
+    score about one half and all else near 0.  Null
     texts count as empty, and repeated rows are scored each.
     """
     text = F.lower(F.coalesce("text", F.lit(""))).alias("text")
@@ -171,6 +172,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of ``documents``, learned from ``labels`` outside a held-out third."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = docs.join(labels.where(~held_out), "doc_id").select("doc_id", "text", F.col("toxic").alias("label"))
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")), "doc_id")
     return score_toxicity(docs, labelled).select("doc_id", held_out.alias("held_out"), "score",
                                                  (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -3,7 +3,10 @@ The insults, addresses and texts are made up for the test."""
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
+from gavel.llm.packing import tokenizer
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -29,7 +32,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     left = {r.doc_id: r for r in got.collect()}
     assert set(left) == {*range(60, 300), 402, 403, 404}
     assert "[EMAIL]" in left[402].text and left[402].n_chars == len(left[402].text) and left[403].text is None
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(left)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect()
+    assert {r.doc_id for r in packed} == set(left)
+    # The ids of a sequence, one piece after the other, decode to the texts in it.
+    sequences = {}
+    for r in packed:
+        sequences.setdefault(r.sequence_id, []).append(r)
+    for pieces in sequences.values():
+        ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4")
+        texts = [tokenizer().decode(part.tolist()) for part in np.split(ids, np.flatnonzero(ids == 0) + 1)[:-1]]
+        assert len(ids) <= 2048 and texts == [(left[r.doc_id].text or "") + tokenizer().decode([0]) for r in pieces]
 
 
 def test_rows_without_an_id_of_their_own_are_filtered_too(spark, tmp_path):

@@ -39,7 +39,6 @@ def test_pieces_hold_the_ids_of_the_text(spark, docs, monkeypatch):
     df = spark.createDataFrame([(i, t, 7) for i, t in docs], "doc_id long, text string, length int").repartition(6)
     rows = packing.pack_sequences(packing.token_pieces(df, 256), 256).collect()
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
     pieces = defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)

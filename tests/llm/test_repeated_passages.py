@@ -43,3 +43,11 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "q " * 25), (1, "q " * 25)], "doc_id long, text string")
     assert [tuple(r) for r in remove_repeated_passages(docs).collect()] == [(1, 25, 24, "q")]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_of_rows_with_one_id_the_greatest_text_counts(spark):
+    """In either order of the rows, also where the other text is longer and full of repeats."""
+    rows = [(1, "a b " * 200), (1, "z " + "q " * 30), (2, "y " * 50)]
+    for some in (rows, rows[::-1]):
+        got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(some, "doc_id long, text string").coalesce(1)).collect()}
+        assert got == {1: "z q", 2: "y"}

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gavel.llm import benchmark_leaks, main_text
+from gavel.llm import benchmark_leaks, main_text, quality, toxicity
 from gavel.llm.quality import score_quality
 from gavel.llm.toxicity import score_toxicity
 
@@ -72,3 +72,32 @@ def test_benchmark_items_are_found_in_any_index(spark, monkeypatch):
     got = {(r.doc_id, r.item_id) for r in found.collect()}
     assert {(i, i) for i in range(60)} <= got and not {d for d, _ in got} & set(range(100, 150))
     assert found.where("score < 0.6 OR question_overlap < 0.5 OR answer_overlap < 0.5").count() == 0
+
+
+def test_matches_do_not_depend_on_how_items_are_indexed(spark, monkeypatch):
+    """Items that share many words, and passages that hold parts of them."""
+    common = [words(1) for _ in range(60)]
+    some = lambda n: " ".join(RND.choices(common, k=n))
+    items = [(i, f"{some(RND.randrange(8, 20))} {words(3)}? {some(6)}.") for i in range(120)]
+    docs = [(i, f"{some(20)} {t[RND.randrange(30):]} {some(20)}") for i, t in items]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for size in (1000, 30, 2):
+        monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", size)
+        found.append(sorted((r.doc_id, r.item_id, round(r.score, 9), r.passage_start) for r in benchmark_leaks.find_leaks(*tables).collect()))
+    assert len(found[0]) >= 60 and found[0] == found[1] == found[2]
+
+
+def test_short_headings_after_links_stay(spark):
+    long = "The harbour was built by hand in a single summer, and most of the boats that you see here today still belong to the same few families. " * 2
+    page = f"<article><h1>The old harbour</h1><p>{long}</p><p><a href='/map'>See the map of the old harbour</a></p><h2>Second part</h2><p>{long}</p></article>"
+    text = main_text.extract_main_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first().text
+    assert "Second part" in text.split("\n")
+
+
+def test_clashing_columns(spark, tmp_path):
+    """Made up for the test: labels with a text, documents with labels."""
+    docs = [(i, f"some plain text number {i} " * (1 + i % 5), 0, 1) for i in range(40)]
+    spark.createDataFrame(docs, "doc_id long, text string, toxic int, quality int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, i % 3 % 2, "x") for i in range(30)], "doc_id long, quality int, toxic int, text string").write.parquet(f"{tmp_path}/labels.parquet")
+    assert toxicity.document_toxicity(spark, str(tmp_path)).count() == quality.document_quality(spark, str(tmp_path)).count() == 40
