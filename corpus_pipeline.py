@@ -90,9 +90,10 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences: the piece of each document, where it lies, and a checksum of its ids."""
+    """The training sequences, piece by piece: the token ids of each document (little-endian, 32 bits), the
+    sequence that they belong to and where they begin in it, and a checksum."""
     use_short_batches(spark)
-    return pack_sequences(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_sequences(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
