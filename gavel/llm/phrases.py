@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.tables import read_table, with_known_size
 from gavel.llm.words import BATCH_BYTES, small_batches
+from gavel.session import job_dir
 
 #: Positions in a block, about.  Blocks hold whole pieces, so one long piece may make a larger block.
 BLOCK = 1 << 20
@@ -113,6 +114,19 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _write_positions(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Store a relation and read it back; also return its folder, a new one."""
+    folder = job_dir(rows.sparkSession, "phrase_positions")
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a relation written above, once the next one is stored: together they would take several times the corpus."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _frequent(groups: DataFrame, keys: list[str], least: int) -> DataFrame:
     return groups.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
@@ -126,8 +140,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     first 1, 2, ... words (heads) and last 1, 2, ... words (tails), itself included.
     Also returns (lang, n), the number of words.
     """
-    blocks = with_known_size(docs.mapInArrow(_word_blocks, "block long, number int, lang string, words string, n long, at binary"), "word_positions")
-    totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    blocks, folder = _write_positions(docs.mapInArrow(_word_blocks, "block long, number int, lang string, words string, n long, at binary"))
+    totals = with_known_size(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "word_totals")
     found = _frequent(blocks, ["lang", "words"], least)
     level = with_known_size(found.select(
         F.monotonically_increasing_id().alias("phrase"), "lang", F.lit(1).alias("words"), F.col("words").alias("text"), F.col("words").alias("last"), "a",
@@ -138,7 +152,9 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         kept = blocks.select("block", "number", *keys).join(joined, keys).select("block", "number", "phrase")
         merged = blocks.where("at IS NOT NULL").select(F.col("block").alias("of"), "at").groupBy("of").cogroup(kept.groupBy("block")).applyInArrow(
             _longer, "block long, number int, head long, tail long, n long, at binary")
-        blocks = with_known_size(merged if length < longest else merged.drop("at"), "phrase_positions")
+        shorter = folder
+        blocks, folder = _write_positions(merged if length < longest else merged.drop("at"))
+        _remove(docs.sparkSession, shorter)
         first = level.select(F.col("phrase").alias("head"), "lang", F.col("text").alias("_text"), F.col("heads").alias("_heads"))
         rest = level.select(F.col("phrase").alias("tail"), "last", F.col("tails").alias("_tails"))
         level = with_known_size(_frequent(blocks, ["head", "tail"], least).join(first, "head").join(rest, "tail").select(
@@ -146,6 +162,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
             "head", "tail", F.concat("_heads", F.array("a")).alias("heads"), F.concat("_tails", F.array("a")).alias("tails")), "frequent_phrases")
         levels.append(level)
         keys, joined = ["head", "tail"], level.select("head", "tail", "phrase")
+    _remove(docs.sparkSession, folder)
     return reduce(DataFrame.union, levels).drop("last"), totals
 
 
