@@ -97,8 +97,9 @@ def feature_table(auctions: DataFrame, bids: DataFrame, direction: str = "forwar
 
 def assign_splits(auctions: DataFrame) -> DataFrame:
     """(auction_id, start_time, auction_rows, idx, split) for complete
-    ``auctions`` after the warm-up, one row each."""
-    return chronological_split(warmup_filter(auctions.select("auction_id", "start_time", "auction_rows")))
+    ``auctions`` after the warm-up, one row each.  Stored, so that joins with
+    the bids know how small it is."""
+    return store(chronological_split(warmup_filter(auctions.select("auction_id", "start_time", "auction_rows"))), "splits")
 
 
 def split_assignments(auctions: DataFrame, bids: DataFrame) -> DataFrame:
