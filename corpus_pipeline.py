@@ -91,9 +91,12 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training sequences, piece by piece: the token ids of each document (little-endian, 32 bits), the
-    sequence that they belong to and where they begin in it, and a checksum."""
+    sequence that they belong to and where they begin in it, and a checksum.  Only lengths are packed; the
+    ids wait in files."""
     use_short_batches(spark)
-    return pack_sequences(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    pieces = with_known_size(token_pieces(docs).withColumn("_id", F.monotonically_increasing_id()), "token_pieces")
+    places = pack_sequences(pieces.select("_id", "length")).drop("length")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).join(places, "_id").drop("_id")
 
 
 STAGES = [
