@@ -59,3 +59,32 @@ odds AS (
   SELECT price, p.ended, (SELECT count(*) FROM whole w WHERE w.m > price OR (w.ended AND w.m = price)) AS reached FROM prices p)
 SELECT price, ended, reached, ended / reached AS chance, product(1 - ended / reached) OVER (ORDER BY price) AS beyond FROM odds
 """
+
+EXPORT_CHANGES_SQL = """
+WITH old_bid AS (
+  SELECT * FROM raw_bid
+  QUALIFY row_number() OVER (PARTITION BY auction_id, price ORDER BY timestamp DESC, username DESC) = 1),
+new_bid AS (
+  SELECT * FROM later_raw_bid
+  QUALIFY row_number() OVER (PARTITION BY auction_id, price ORDER BY timestamp DESC, username DESC) = 1),
+changes AS (
+  SELECT n.auction_id, count(*) FILTER (o.price IS NULL) AS new_bids,
+    count(*) FILTER (o.price IS NOT NULL AND (o.timestamp, o.username) IS DISTINCT FROM (n.timestamp, n.username)) AS corrected_bids,
+    count(*) FILTER (o.price IS NOT NULL AND (o.timestamp, o.username) IS NOT DISTINCT FROM (n.timestamp, n.username)) AS same_bids
+  FROM new_bid n LEFT JOIN old_bid o ON o.auction_id = n.auction_id AND o.price = n.price GROUP BY n.auction_id),
+old_whole AS (SELECT auction_id FROM old_bid GROUP BY auction_id HAVING count(*) = max(price)),
+new_whole AS (
+  SELECT auction_id FROM (SELECT auction_id, price FROM old_bid UNION SELECT auction_id, price FROM new_bid)
+  GROUP BY auction_id HAVING count(*) = max(price)),
+touched AS (SELECT auction_id FROM later_raw_auction UNION SELECT auction_id FROM later_raw_bid)
+SELECT t.auction_id,
+  CASE WHEN l.auction_id IS NULL THEN 'none' WHEN e.auction_id IS NULL THEN 'new'
+    WHEN l.auction_id IN (SELECT auction_id FROM (SELECT * FROM later_raw_auction INTERSECT SELECT * FROM raw_auction)) THEN 'same'
+    ELSE 'changed' END AS auction_row,
+  coalesce(new_bids, 0) AS new_bids, coalesce(corrected_bids, 0) AS corrected_bids, coalesce(same_bids, 0) AS same_bids,
+  e.end_time IS NOT NULL AND t.auction_id IN (SELECT auction_id FROM old_whole) AS was_complete,
+  CASE WHEN l.auction_id IS NULL THEN e.end_time ELSE l.end_time END IS NOT NULL
+    AND t.auction_id IN (SELECT auction_id FROM new_whole) AS is_complete
+FROM touched t LEFT JOIN raw_auction e ON e.auction_id = t.auction_id LEFT JOIN later_raw_auction l ON l.auction_id = t.auction_id
+LEFT JOIN changes c ON c.auction_id = t.auction_id
+"""

@@ -30,3 +30,15 @@ SELECT username, make_timestamp(w * 1800000000) AS window_start,
   make_timestamp((w + 192) * 1800000000) AS window_end, count(*) AS bids, max(price) AS max_price
 FROM w GROUP BY username, w
 """
+
+LIVE_BID_FEATURES_SQL = """
+WITH b AS (
+  SELECT * FROM later_raw_bid
+  QUALIFY row_number() OVER (PARTITION BY auction_id, price ORDER BY timestamp DESC, username DESC) = 1)
+SELECT b.auction_id, price, timestamp, username,
+  CAST(trunc(CASE WHEN price = 1 THEN epoch_us(start_time) - epoch_us(timestamp)
+    ELSE epoch_us(timestamp) - lag(epoch_us(timestamp)) OVER (PARTITION BY b.auction_id ORDER BY price) END / 1000000.0) AS BIGINT) AS delta,
+  coalesce(price - lag(price) OVER (PARTITION BY b.auction_id, username ORDER BY price), -1) AS prior_bid_dist,
+  price = max(price) OVER (PARTITION BY b.auction_id) AS leading
+FROM b LEFT JOIN later_raw_auction a ON a.auction_id = b.auction_id
+"""
