@@ -4,13 +4,13 @@ A signature of 60 positions estimates similarity.  It is split into 12 chunks
 of 5, and every chunk is looked up with each single position left out.  By the
 pigeonhole principle this brings together all documents whose signatures
 differ in fewer than 24 positions (documents 0.8 alike differ in 12, give or
-take 3), and most that differ more.  Whole shingle sets then decide.
+take 3).  Whole shingle sets then decide.
 
-Documents with equal sets are one from the start.  Documents that share a key
-are tied to the least one with that key, so a group of n costs n ties, not
-n * n pairs.  Groups of tied documents go to tasks that count common shingles
-through an index of the group and return at most one link per document; groups
-beyond ``BLOCK`` documents are cut into blocks, each compared with every other.
+Documents with equal sets are one from the start.  The others are grouped by
+signatures that really are that close (see ``close_signatures``), so texts that
+only share some boilerplate don't meet.  Groups go to tasks that count common
+shingles through an index of the group and return at most one link per document;
+groups beyond ``BLOCK`` documents are cut into blocks, each compared with every other.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.close_signatures import cells, close_signatures, forest
 from gavel.llm.components import connected_components
 from gavel.llm.shingles import sets_of, sketches
 from gavel.llm.tables import read_table, with_known_size
@@ -33,14 +34,6 @@ BLOCK = 1000
 
 def _links_in(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Connect whatever is alike among these sets: a link from each that is alike to another to the least of those it is connected with."""
-    root = list(range(len(ids)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -50,17 +43,17 @@ def _links_in(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator
     holders = owner[order]
     first = np.searchsorted(shingle[order], np.arange(len(count) + 1))
     mine = np.searchsorted(owner, np.arange(len(sets) + 1))
-    for i in range(len(sets)):
-        own = shingle[mine[i]:mine[i + 1]]
-        if not len(own):
-            continue
-        starts, lengths = first[own], first[own + 1] - first[own]
-        at = np.repeat(starts - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())
-        common = np.bincount(holders[at], minlength=i)[:i]
-        for j in np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[:i] - common)).tolist():
-            a, b = find(i), find(j)
-            root[max(a, b)] = min(a, b)
-    yield from ((int(ids[i]), int(ids[least])) for i in range(len(ids)) if (least := find(i)) != i)
+
+    def alike() -> Iterator[tuple[int, np.ndarray]]:
+        for i in range(len(sets)):
+            own = shingle[mine[i]:mine[i + 1]]
+            if len(own):
+                starts, lengths = first[own], first[own + 1] - first[own]
+                at = np.repeat(starts - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())
+                common = np.bincount(holders[at], minlength=i)[:i]
+                yield i, np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[:i] - common))
+
+    return forest(ids, alike())
 
 
 def _compare(percent: int):
@@ -87,19 +80,13 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                    F.coalesce("text", F.lit("")).alias("text"))
-    every = materialize(sketches(docs, words_each).drop("sign"))
+    every = materialize(sketches(docs, words_each))
     same = ["set_a", "set_b", "n_shingles"]
     distinct = materialize(every.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")))
-    keys = every.join(distinct.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    least = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    ties = keys.join(least, "key").where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-
-    groups = materialize(connected_components(ties))
-    blocks = (groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-              .join(groups, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select(F.col("node").alias("doc_id"), F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    blocks = with_known_size(blocks, "duplicate_blocks")
+    sketched = every.join(distinct.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = materialize(connected_components(close_signatures(sketched)))
+    sized = groups.groupBy("component").agg(F.count("*").alias("n")).join(groups.withColumnRenamed("node", "doc_id"), "component")
+    blocks = with_known_size(cells(sized, "component", "n", BLOCK).select("doc_id", "cell"), "duplicate_blocks")
     # Small groups share a task; a cell of a large one has at most about two blocks.
     tasks = max(parts, -(-blocks.count() // BLOCK))
     suspects = docs.join(blocks, "doc_id", "left_semi")

@@ -3,9 +3,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from gavel.llm import close_signatures
 from gavel.llm import near_duplicates as module
+from gavel.llm.components import connected_components
+from gavel.llm.shingles import sketches
 
 
 def by_hand(docs, n, percent=80):
@@ -52,3 +56,22 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b"), (2, None)], "doc_id long, text string")
     assert sorted(map(tuple, module.near_duplicates(docs).collect())) == [(2, 0, 2, True), (4, 1, 4, True)]
     assert module.near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [1000, 15])
+def test_groups_hold_only_close_signatures(spark, monkeypatch, block):
+    monkeypatch.setattr(close_signatures, "BLOCK", block)
+    # Made-up texts: half of each is the same boilerplate, so any two are about a third alike; some have near copies.
+    rnd = random.Random(4)
+    frame = [f"legal{i}" for i in range(60)]
+    texts = [frame + [f"w{rnd.random()}" for _ in range(60)] for _ in range(400)]
+    texts += [t[:k] + ["changed"] + t[k + 1:] for t in texts[:40] for k in (70, 115)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = sketches(docs, 4).orderBy("doc_id").collect()
+    signs = np.array([r.sign for r in rows]).view(np.uint16).reshape(len(rows), -1)
+    close = [(i, np.flatnonzero((signs[:i] != signs[i]).sum(axis=1) < close_signatures.LIMIT)) for i in range(len(rows))]
+    want = dict(close_signatures.forest(np.arange(len(rows)), close))
+    links = close_signatures.close_signatures(sketches(docs, 4))
+    got = {r.node: r.component for r in connected_components(links).collect() if r.node != r.component}
+    assert got == want and len(got) >= 80
+    assert max(np.bincount(list(got.values()))) < 10
