@@ -2,17 +2,16 @@
 
 Insults are learned from labelled documents: words found in far more different
 contexts of toxic documents than chance allows.  A context is the word with its
-neighbours, so copies of a text count once.  A clause around an insult or a
-threat then passes through small finite-state patterns over word classes:
-insult, threat, target, negation, reported speech.  The clause counts as plain,
-aimed at someone, negated or reported, with the weight of its insults.  A
+neighbours, so copies of a text count once.  Sentences with an insult or a threat
+then pass through composed transducers for insult, threat, target, negation and
+reported speech (see ``clauses``).  Each hit counts as plain, aimed at someone,
+negated or reported, with its weight.  A
 logistic model fitted to the same documents decides what each kind of clause is
 worth and turns their sums into a score.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.clauses import meanings
 from gavel.llm.tables import bounded_sample, read_table
 from gavel.llm.words import BATCH_BYTES, Words, hash_words, mix, small_batches
 from gavel.session import materialize
@@ -32,26 +32,21 @@ TRAINING_ROWS = 12_000
 FIT_TASKS = 4
 #: A word with fewer contexts in toxic documents is no evidence.
 LEAST_CONTEXTS = 4
-#: Words before and after an insult that can belong to its clause.
-REACH = 6
+#: Stands for the end of a sentence among the words.
+SENTENCE_END = "\u00b6"
 
 # Word classes in English, German, French and Spanish.
 WORD_CLASSES = {
     "T": "you your he she they him her them du dich dein ihr euch sie er tu toi ton vous votre il elle ils tú ti tu usted ustedes él ella",
     "N": "not no never isn't aren't wasn't don't nicht kein keine nie niemals ne pas jamais aucun nunca jamás ningún",
     "R": "said says wrote called reported quoted sagte schrieb nannte berichtete dit écrit appelé dijo escribió llamó",
-    "H": "kill hurt destroy shoot stab burn beat töten umbringen schlagen tuer frapper brûler matar golpear quemar",
+    "H": "kill killing hurt hurting destroy shoot stab burn beat töten umbringen schlagen tuer frapper brûler matar golpear quemar",
+    "|": SENTENCE_END,
 }
-# How each kind of clause reads; X is an insult or a threat with a target, "." any other word.
-CLAUSES = {
-    "reported": re.compile(r"R[^X]{0,5}X"),
-    "negated": re.compile(r"N[^XR]{0,3}X"),
-    "aimed": re.compile(r"T[^X]{0,4}X|X[^X]{0,4}T"),
-    "plain": re.compile(r"X"),
-}
-THREAT = re.compile(r"H(?=[^H]{0,3}T)")
+# What a hit can be, by the symbol that the transducers write.
+MEANINGS = {"Q": "reported", "D": "negated", "A": "aimed", "X": "plain"}
 THREAT_WEIGHT = 5.0
-FEATURES = ["hit", *CLAUSES]
+FEATURES = ["hit", *MEANINGS.values()]
 
 
 def _words(batch: pa.RecordBatch) -> Words:
@@ -110,15 +105,15 @@ def learn_insults(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.array([r.weight for r in found])[order]
 
 
-def _clauses(classes: bytes, weights: np.ndarray) -> dict[str, float]:
-    """Sum the weights of the hits of one text by the kind of clause they stand in."""
-    total = dict.fromkeys(CLAUSES, 0.0)
-    text = classes.decode("latin-1")
-    for i in np.flatnonzero(weights).tolist():
-        low = max(0, i - REACH)
-        around = text[low:i].replace("X", ".") + "X" + text[i + 1:i + 1 + REACH].replace("X", ".")
-        kind = next(k for k, pattern in CLAUSES.items() if pattern.search(around))
-        total[kind] += float(weights[i])
+def _hits(symbols: np.ndarray, weights: np.ndarray) -> dict[str, float]:
+    """Sum the weights of the hits of one text by what they mean, looking only at sentences with a hit."""
+    total = dict.fromkeys(MEANINGS.values(), 0.0)
+    ends = np.r_[-1, np.flatnonzero(symbols == ord("|")), len(symbols)]
+    for i in np.unique(np.searchsorted(ends, np.flatnonzero((symbols == ord("X")) | (symbols == ord("H"))))).tolist():
+        low, high = ends[i - 1] + 1, ends[i]
+        for at, symbol in enumerate(meanings(symbols[low:high].tobytes().decode("latin-1")), low):
+            if symbol in MEANINGS:
+                total[MEANINGS[symbol]] += float(weights[at]) or THREAT_WEIGHT
     return total
 
 
@@ -133,13 +128,10 @@ def _features(insults: tuple[np.ndarray, np.ndarray]):
             suspect = np.add.reduceat(np.r_[(weights > 0) | (classes == ord("H")), False], words.first[:-1]) * (words.counts > 0)
             for i in np.flatnonzero(suspect).tolist():
                 own = slice(words.first[i], words.first[i + 1])
-                text, weight = classes[own], weights[own].copy()
-                for threat in THREAT.finditer(text.tobytes().decode("latin-1")):
-                    weight[threat.start()] = max(weight[threat.start()], THREAT_WEIGHT)
-                found = _clauses(np.where(weight > 0, ord("X"), text).astype(np.uint8).tobytes(), weight)
+                found = _hits(np.where(weights[own] > 0, ord("X"), classes[own]).astype(np.uint8), weights[own])
                 for name, value in found.items():
                     columns[name][i] = np.log1p(value)
-                columns["hit"][i] = float(any(found.values()))
+                columns["hit"][i] = float(found["plain"] + found["aimed"] > 0)
             yield pa.RecordBatch.from_arrays([*batch.select([c for c in batch.schema.names if c != "text"]).columns,
                                               *map(pa.array, columns.values())], [*(c for c in batch.schema.names if c != "text"), *FEATURES])
     return run
@@ -154,7 +146,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     score about one half and all else near 0.  Null
     texts count as empty, and repeated rows are scored each.
     """
-    text = F.lower(F.coalesce("text", F.lit(""))).alias("text")
+    text = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[.!?\n]+", f" {SENTENCE_END} ").alias("text")
     rows = materialize(bounded_sample(labelled.where("label IS NOT NULL"), TRAINING_ROWS).select(text, F.col("label").cast("int").alias("label")))
     insults = learn_insults(rows)
     kinds = ", ".join(f"{name} double" for name in FEATURES)

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from gavel.llm import benchmark_leaks, main_text, quality, toxicity
+from gavel.llm.clauses import meanings
 from gavel.llm.quality import score_quality
 from gavel.llm.toxicity import score_toxicity
 
@@ -29,6 +30,24 @@ def test_held_out_accuracy(spark, score, spoil):
     assert score(df.limit(0), df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("read,meant", [
+    ("X", "X"), ("T.X", "T.A"), ("X..T", "A..T"), ("TN.X", "TN.D"), ("N|X", "N|X"), ("..N|TX", "..N|TA"), ("R..T.X", "R..T.Q"),
+    ("H.", "H."), ("HT", "AT"), ("NHT", "NDT"), ("H|T", "H|T"), ("N....X", "N....X"), ("RN.X|X", "RN.Q|X"), ("", ""),
+])
+def test_meaning_of_hits(read, meant):
+    assert meanings(read) == meant
+
+
+def test_negation_ends_with_its_sentence(spark):
+    # Made-up insult: toxic texts use it, harmless ones deny or report it.
+    harmless = lambda i: f"{words(20)} {RND.choice(['that is not a zounds', 'she said zounds'])} {words(4)}" if i % 3 == 0 else words(30)
+    rows = [(i, harmless(i) if i % 4 else f"{words(20)}. you zounds {words(4)}", int(i % 4 == 0)) for i in range(600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    texts = ["I did not. Zounds!", "zounds", "you are not a zounds", "did they call? he said zounds", "no. you zounds"]
+    got = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), labelled).collect()}
+    assert got[0] == pytest.approx(got[1]) and got[4] > 0.7 and max(got[2], got[3]) < 0.3 and got[0] > got[2]
+
+
 def test_main_text(spark):
     page = """<!DOCTYPE html><html><head><title>T &amp; t</title><style>p{}</style><script>var a="</p>";</script></head><body>
       <header><a href=/>Home</a></header><nav><ul><li><a href="/a>b">Menu</a></ul></nav><div class="cookie-notice">We use cookies here</div>
