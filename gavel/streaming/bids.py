@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.timecols import bucket_index, bucket_start
@@ -114,15 +114,27 @@ def bucket_counts(stream: DataFrame) -> DataFrame:
 
 
 def sliding_windows(buckets: DataFrame, window_buckets: int = WINDOW_BUCKETS) -> DataFrame:
-    """4-day windows every 30 minutes from bucket rows: each bucket feeds the
-    windows starting at it and the 191 grid points before it."""
-    starts = buckets.select("username", "bids", "max_price",
-                            F.explode(F.sequence(F.col("bucket") - (window_buckets - 1), F.col("bucket")))
-                            .alias("w"))
-    agg = starts.groupBy("username", "w").agg(F.sum("bids").alias("bids"), F.max("max_price").alias("max_price"))
-    return agg.select("username", bucket_start("w").alias("window_start"),
-                      bucket_start(F.col("w") + window_buckets).alias("window_end"),
-                      F.col("bids").cast("long").alias("bids"), "max_price")
+    """4-day windows every 30 minutes from bucket rows.
+
+    What a window holds only changes where a bucket enters it, 191 places before
+    the bucket, or leaves it, one place after.  Counts are taken at those places,
+    and each holds until the next one.  Only the bucket rows are shuffled; the
+    windows, up to 192 times as many, are made last."""
+    held = buckets.where(F.col("bucket").isNotNull()).repartition("username")
+    moves = held.select("username", F.posexplode(F.array(
+        F.col("bucket"), F.col("bucket") - (window_buckets - 1), F.col("bucket") + 1)).alias("_move", "w"), "bids", "max_price")
+    own = F.col("_move") == 0
+    places = moves.groupBy("username", "w").agg(F.sum(F.when(own, F.col("bids")).otherwise(0)).alias("bids"),
+                                                F.max(F.when(own, F.col("max_price"))).alias("max_price"))
+    by_start = Window.partitionBy("username").orderBy("w")
+    frame = by_start.rangeBetween(0, window_buckets - 1)
+    counted = places.select("username", "w", F.lead("w").over(by_start).alias("_next"),
+                            F.sum("bids").over(frame).alias("bids"), F.max("max_price").over(frame).alias("max_price"))
+    starts = counted.where(F.col("bids") > 0).select(
+        "username", F.explode(F.sequence(F.col("w"), F.col("_next") - 1)).alias("w"), "bids", "max_price")
+    return starts.select("username", bucket_start("w").alias("window_start"),
+                         bucket_start(F.col("w") + window_buckets).alias("window_end"),
+                         F.col("bids").cast("long").alias("bids"), "max_price")
 
 
 def streaming_bidder_windows(spark: SparkSession, data_dir: str) -> DataFrame:

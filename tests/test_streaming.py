@@ -114,6 +114,15 @@ def test_bidder_windows_restart(spark, small_dir):
     assert _sorted(got) == _sorted(brute)
 
 
+def test_bidder_windows_are_made_after_the_last_shuffle(spark):
+    """300 buckets of one bid lie in 57,600 windows; only the buckets may be shuffled."""
+    buckets = spark.range(300).selectExpr("concat('u', id) AS username", "20000 + id AS bucket", "1L AS bids", "id AS max_price")
+    windows = S.sliding_windows(buckets)
+    assert windows.count() == 300 * 192
+    plan = windows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Generate")
+
+
 def test_replayed_batch_is_read_once(spark):
     """A batch delivered twice (a restart before the checkpoint recorded it)
     leaves two committed attempts; the table still holds each key once.  An
