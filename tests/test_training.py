@@ -37,6 +37,30 @@ def test_selection_report(weighted):
     assert chosen.val_loss == min(r.val_loss for r in rows)
 
 
+def _stored_bytes(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+
+def test_training_stores_no_scaled_copies(spark):
+    inputs = spark.range(5000).select("id", F.lit("train").alias("split"), (F.col("id") % 2).cast("int").alias("label"),
+                                      F.array(*[F.rand(j) for j in range(84)]).alias("features"))
+    before = _stored_bytes(spark)
+    assert training.weighted_frame(training.standardized_frame(inputs)).count() == 5000
+    assert _stored_bytes(spark) - before < 100_000
+
+
+def test_value_weights_multiply_class_weights(spark):
+    rows = spark.createDataFrame([(1, 3.0, 100), (2, 3.0, 50), (3, 1.0, 0)], "id int, weight double, bin_price long")
+    assert {r.id: r.weight for r in training.value_weighted(rows).collect()} == {1: 6.0, 2: 3.0, 3: 0.0}
+
+
+def test_scaling_keeps_unknown_values(spark):
+    rows = spark.createDataFrame([(1, [3.0, 9.0]), (2, None), (3, [None, None])], "id int, features array<double>").coalesce(1)
+    got = {r.id: r.scaled for r in M.standardize(rows, [1.0, 9.0], [2.0, 0.0]).collect()}
+    assert got == {1: [1.0, 0.0], 2: None, 3: [None, 0.0]}
+
+
 def test_leak_free_report_counts_every_held_out_bid(spark, data_root):
     odd = os.path.join(data_root, "odd")
     got, want = training.leak_free_training(spark, odd).first(), evaluation.holdout_report(spark, odd).first()
