@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from gavel.operators import metrics, quality
 from gavel.operators.asof import asof_join
 from gavel.operators.bidder_stats import bidder_stats
+from gavel.operators.blocked import with_carried_rows
 from gavel.operators.ordering import dense_index, running_sums
+from gavel.operators.sequence import SEQUENCE_FEATURES, SEQUENCE_STEPS, with_lag_matrix
 from gavel.plans.evaluation import scored_frame
 from gavel.plans.features import feature_table, lagged_split_features, raw_inputs, sequenced_bids, split_assignments
 from gavel.sources import schemas
@@ -113,6 +115,19 @@ def test_blocks_of_any_size_give_the_same_features(spark, small_dir):
         assert lagged == _rows(lagged_split_features(whole, splits, block_rows=max(8, size)))
 
 
+def test_lag_matrix_takes_one_lag_a_step(spark):
+    rows = spark.range(1, 4).select(F.lit(1).alias("auction_id"), F.col("id").alias("bid_seq"), *[F.col("id").alias(c) for c in SEQUENCE_FEATURES])
+    lagged = with_lag_matrix(with_carried_rows(rows, "bid_seq", SEQUENCE_STEPS - 1))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = lagged._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("lag(") == SEQUENCE_STEPS - 1
+    assert [(r.bid_seq, r.delta_0, r.delta_1, r.wins_2, r.wins_3) for r in lagged.orderBy("bid_seq").collect()] == [
+        (1, 1, None, None, None), (2, 2, 1, None, None), (3, 3, 2, 1, None)]
+
+
 def test_no_task_gets_all_bids_of_a_long_auction(spark):
     """One auction holds nearly all bids; every join and window deals them out by block."""
     n = 4000
