@@ -15,7 +15,8 @@ from gavel.operators.blocked import with_carried_rows
 from gavel.operators.ordering import dense_index, running_sums
 from gavel.operators.sequence import SEQUENCE_FEATURES, SEQUENCE_STEPS, with_lag_matrix
 from gavel.plans.evaluation import scored_frame
-from gavel.plans.features import feature_table, lagged_split_features, raw_inputs, sequenced_bids, split_assignments
+from gavel.plans.features import (feature_table, lagged_split_features, model_frame, raw_inputs, sequenced_bids, split_assignments,
+                                  split_model_frame)
 from gavel.sources import schemas
 from tests.compare import rows_of
 
@@ -115,6 +116,16 @@ def test_blocks_of_any_size_give_the_same_features(spark, small_dir):
         assert lagged == _rows(lagged_split_features(whole, splits, block_rows=max(8, size)))
 
 
+def test_model_inputs_equal_the_lag_columns(spark, small_dir):
+    """The inputs put together from steps are those of the lag matrix, bid for bid."""
+    auctions, bids = raw_inputs(spark, small_dir)
+    whole, splits = feature_table(auctions, bids, keep_seq=True), split_assignments(auctions, bids)
+    want = model_frame(lagged_split_features(whole, splits), "bin_price")
+    got = split_model_frame(whole, splits, "bin_price", block_rows=17)
+    assert got.columns == want.columns and got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
 def test_lag_matrix_takes_one_lag_a_step(spark):
     rows = spark.range(1, 4).select(F.lit(1).alias("auction_id"), F.col("id").alias("bid_seq"), *[F.col("id").alias(c) for c in SEQUENCE_FEATURES])
     lagged = with_lag_matrix(with_carried_rows(rows, "bid_seq", SEQUENCE_STEPS - 1))

@@ -88,3 +88,16 @@ def test_statistics_files_are_sorted_by_username(spark, small_dir):
     names = [r.username.encode() for r in rows]
     assert names == sorted(names)
     assert_same_rows(table.drop("position"), features_sql.USER_STATS_TABLE_SQL, small_dir)
+
+
+def test_fits_read_and_scale_inputs_without_python(spark, small_dir):
+    inputs = features.stored_inputs(*features.raw_inputs(spark, small_dir), "trailing")
+    plan = training.weighted_frame(training.standardized_frame(inputs))._jdf.queryExecution().executedPlan().toString()
+    assert "scaled" in plan and "EvalPython" not in plan
+
+
+def test_scaler_agrees_with_scaling_values(spark):
+    rows = spark.createDataFrame([(i, "train" if i < 6 else "test", [float(i * i), 7.0]) for i in range(9)], "id int, split string, features array<double>")
+    want = M.standardize(rows, *M.scaling_stats(rows.where("split = 'train'")))
+    got = {r.id: list(r.scaled) for r in training.standardized_frame(rows).collect()}
+    assert all(got[r.id] == pytest.approx(r.scaled) for r in want.collect()) and len(got) == 9
