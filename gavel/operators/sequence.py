@@ -97,16 +97,22 @@ def sequence_features(bids: DataFrame, blocks: DataFrame, start_col: str = "star
     * ``prior_bid_dist``: price minus the same bidder's previous price in this
       auction, -1 for their first bid there.  Bidders match by exact username.
     """
+    place = ["auction_id", "_block"]
     keyed = bids.withColumn("_block", price_block(block_rows))
     rows = keyed.withColumn("_carried", F.lit(0)).unionByName(carried_bids(keyed, blocks).withColumn("_carried", F.lit(1)))
-    w = Window.partitionBy("auction_id", "_block").orderBy(*BID_ORDER)
-    so_far = F.sum(1 - F.col("_carried")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    s = rows.join(blocks, ["auction_id", "_block"]).withColumns({
-        "bid_seq": (F.col("_before") + so_far).cast("long"),
-        "delta": _delta_expr(F.lag("timestamp").over(w), start_col, unit_micros)})
-    own = Window.partitionBy("auction_id", "_block", "username").orderBy("bid_seq", "price")
+    # The windows sort bare bids.  The columns of their auctions join them
+    # afterwards, in the partitions and order that the windows leave.
+    rows = rows.join(blocks.select(*place), place, "left_semi")
+    w = Window.partitionBy(*place).orderBy(*BID_ORDER)
+    s = rows.withColumns({
+        "_so_far": F.sum(1 - F.col("_carried")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "_previous_at": F.lag("timestamp").over(w)})
+    own = Window.partitionBy(*place, "username").orderBy("_so_far", "price")
     s = s.withColumn("prior_bid_dist", F.coalesce(F.col("price") - F.lag("price").over(own), F.lit(-1)).cast("long"))
-    return s.where(F.col("_carried") == 0).drop("_carried", "_block", "_before")
+    return s.where(F.col("_carried") == 0).join(blocks, place).withColumns({
+        "bid_seq": (F.col("_before") + F.col("_so_far")).cast("long"),
+        "delta": _delta_expr(F.col("_previous_at"), start_col, unit_micros)}).drop(
+        "_carried", "_block", "_before", "_so_far", "_previous_at")
 
 
 def with_earlier_steps(placed: DataFrame, step: Column, steps: int = SEQUENCE_STEPS) -> DataFrame:

@@ -153,6 +153,20 @@ def test_no_task_gets_all_bids_of_a_long_auction(spark):
     assert rows.where("bid_seq <> price OR delta <> 0 OR prior_bid_dist <> IF(price <= 7, -1, 7)").count() == 0
 
 
+def test_sequence_windows_sort_bare_bids(spark, small_dir):
+    """The columns of an auction would multiply what the sorts hold in memory."""
+    rows = sequenced_bids(*raw_inputs(spark, small_dir))
+    assert "bin_price" in rows.columns
+    node, windows = rows._jdf.queryExecution().optimizedPlan(), []
+    pending = [node]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Window":
+            windows.append(node.output().mkString(","))
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    assert windows and not any("bin_price" in w or "start_hour_sin" in w for w in windows)
+
+
 def test_dense_index_spreads_a_heavy_value(spark):
     """One value of the first sort column holds 60% of the rows; numbering
     stays exact and that value is spread over several ranges."""
