@@ -30,6 +30,18 @@ def test_lowest_training_loss_is_kept_and_loads_equal(weighted):
     assert training.candidate_losses(weighted, "train", {"kept": kept})["kept"] == pytest.approx(losses[best], rel=1e-12)
 
 
+def test_fits_share_one_preparation_of_the_train_rows(spark, weighted):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(label):
+        prepared.add(1)
+        return label
+    models = training.fit_candidates(weighted.withColumn("label", counted("label")),
+                                     {"a": ("logistic", {"max_iter": 3}), "b": ("logistic", {"reg_param": 0.1, "max_iter": 3})})
+    assert len(models) == 2 and prepared.value == weighted.where("split = 'train'").count()
+
+
 def test_selection_report(weighted):
     rows = training.select_on_validation(weighted, os.path.join(tempfile.mkdtemp(prefix="gavel-model-"), "m")).collect()
     assert len({r.candidate for r in rows}) == len(rows) >= 3
