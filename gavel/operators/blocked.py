@@ -27,6 +27,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 1 << 16
+# Bids that one task sorts at most, on average.
+TASK_ROWS = 1 << 19
+
+
+def dealt(df: DataFrame, keys: Sequence[str], rows: int | None, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Deal ``df``, of about ``rows`` rows, to tasks by ``keys``, so that the memory of
+    a task does not grow with the table.  Where ``spark.sql.shuffle.partitions`` is
+    enough for that, or ``rows`` is unknown, Spark deals them itself."""
+    tasks = -(-(rows or 0) // task_rows)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
 
 
 def dense_positions(df: DataFrame, keys: Sequence[str], coarse_block: Column,

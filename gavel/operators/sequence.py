@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.timecols import MICROS_PER_SECOND, micros_between
-from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, lags_in_blocks
+from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, dealt, lags_in_blocks
 
 BID_ORDER = ["price", "timestamp", "username"]
 
@@ -86,7 +86,8 @@ def with_final_bid(bids: DataFrame, max_price_col: str | None = "max_price") ->
 
 
 def sequence_features(bids: DataFrame, blocks: DataFrame, start_col: str = "start_time",
-                      unit_micros: int = MICROS_PER_SECOND, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      unit_micros: int = MICROS_PER_SECOND, block_rows: int = DEFAULT_BLOCK_ROWS,
+                      total_rows: int | None = None) -> DataFrame:
     """Join bids to ``blocks``, rows of :func:`auction_blocks` with columns of
     their auctions, and add:
 
@@ -96,13 +97,15 @@ def sequence_features(bids: DataFrame, blocks: DataFrame, start_col: str = "star
       negative when the first bid came after the start.
     * ``prior_bid_dist``: price minus the same bidder's previous price in this
       auction, -1 for their first bid there.  Bidders match by exact username.
+
+    ``total_rows``, the number of bids in ``blocks``, lets large tables take more tasks.
     """
     place = ["auction_id", "_block"]
     keyed = bids.withColumn("_block", price_block(block_rows))
     rows = keyed.withColumn("_carried", F.lit(0)).unionByName(carried_bids(keyed, blocks).withColumn("_carried", F.lit(1)))
     # The windows sort bare bids.  The columns of their auctions join them
     # afterwards, in the partitions and order that the windows leave.
-    rows = rows.join(blocks.select(*place), place, "left_semi")
+    rows = dealt(rows, place, total_rows).join(blocks.select(*place).distinct(), place)
     w = Window.partitionBy(*place).orderBy(*BID_ORDER)
     s = rows.withColumns({
         "_so_far": F.sum(1 - F.col("_carried")).over(w.rowsBetween(Window.unboundedPreceding, 0)),

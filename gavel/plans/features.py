@@ -19,7 +19,7 @@ from gavel.functions.cyclic import HOUR_PERIOD, MINUTE_PERIOD, cyclic_cos, cycli
 from gavel.operators import quality, sequence
 from gavel.operators.asof import asof_join
 from gavel.operators.bidder_stats import STAT_COLUMNS, bidder_stats, window_stats_table
-from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, block_of, per_block, with_carried_rows
+from gavel.operators.blocked import DEFAULT_BLOCK_ROWS, block_of, dealt, per_block, with_carried_rows
 from gavel.operators.ordering import dense_index
 from gavel.operators.split import chronological_split, warmup_filter
 from gavel.operators.split import split_summary as summarize
@@ -74,6 +74,11 @@ def complete_blocks(auctions: DataFrame, bids: DataFrame, auction_cols: list[str
     return store(auction_side(comp, auction_cols), "complete_auctions")
 
 
+def bid_rows(blocks: DataFrame) -> int:
+    """The number of bids in :func:`complete_blocks`."""
+    return blocks.where(F.col("_before") == 0).agg(F.sum("auction_rows")).first()[0] or 0
+
+
 def sequenced_bids(auctions: DataFrame, bids: DataFrame, auction_cols: list[str] | None = None,
                    block_rows: int = DEFAULT_BLOCK_ROWS, blocks: DataFrame | None = None) -> DataFrame:
     """Complete bids with ``bid_seq``, ``delta``, ``prior_bid_dist`` and
@@ -82,7 +87,7 @@ def sequenced_bids(auctions: DataFrame, bids: DataFrame, auction_cols: list[str]
     ``blocks`` passes the result of :func:`complete_blocks` if it is there."""
     if blocks is None:
         blocks = complete_blocks(auctions, bids, auction_cols, block_rows)
-    s = sequence.sequence_features(bids, blocks, block_rows=block_rows)
+    s = sequence.sequence_features(bids, blocks, block_rows=block_rows, total_rows=bid_rows(blocks))
     return sequence.with_final_bid(s).drop("max_price")
 
 
