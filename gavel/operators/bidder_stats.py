@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.timecols import BUCKET_MICROS, bucket_index
+from gavel.operators.blocked import dealt
 
 STAT_COLUMNS = ["avg_delta", "std_delta", "total_spend", "avg_bid_price", "std_bid_price", "wins"]
 WINDOW_BUCKETS = 192  # 4 days of 30-minute buckets
@@ -107,30 +108,31 @@ def trailing_bucket_stats(sums: DataFrame, window_buckets: int = WINDOW_BUCKETS)
 
 
 def attach_bucket_stats(bids: DataFrame, bucket_stats: DataFrame,
-                        bucket_micros: int = BUCKET_MICROS) -> DataFrame:
+                        bucket_micros: int = BUCKET_MICROS, total_rows: int | None = None) -> DataFrame:
     """Join each bid to its (username, bucket) statistics row."""
-    keyed = bids.withColumn("bucket", bucket_index("timestamp", bucket_micros))
+    keyed = dealt(bids.withColumn("bucket", bucket_index("timestamp", bucket_micros)), ["username", "bucket"], total_rows)
     return keyed.join(bucket_stats, ["username", "bucket"], "left").drop("bucket")
 
 
 def bidder_stats(bids: DataFrame, direction: str = "forward",
                  window_buckets: int = WINDOW_BUCKETS,
-                 bucket_micros: int = BUCKET_MICROS) -> DataFrame:
-    """Attach the six bidder statistics to every bid.
+                 bucket_micros: int = BUCKET_MICROS, total_rows: int | None = None) -> DataFrame:
+    """Attach the six bidder statistics to every bid.  ``total_rows``, the
+    number of bids, lets large tables take more tasks.
 
     ``direction="forward"`` covers the 4 days from the start of the bid's own
     bucket (it includes the bid itself and later bids, so ``wins`` can count
     the bid's own win); ``"trailing"`` covers the 4 days before the bid's
     bucket and never looks ahead.
     """
-    sums = bucket_sums(bids, bucket_micros)
+    sums = dealt(bucket_sums(bids, bucket_micros), ["username"], total_rows)
     if direction == "forward":
         stats = forward_bucket_stats(sums, window_buckets)
     elif direction == "trailing":
         stats = trailing_bucket_stats(sums, window_buckets)
     else:
         raise ValueError(f"direction must be 'forward' or 'trailing', not {direction!r}")
-    return attach_bucket_stats(bids, stats, bucket_micros)
+    return attach_bucket_stats(bids, stats, bucket_micros, total_rows)
 
 
 def stats_from_history(bids: DataFrame, history: DataFrame, window_buckets: int = WINDOW_BUCKETS,

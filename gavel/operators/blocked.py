@@ -31,12 +31,18 @@ DEFAULT_BLOCK_ROWS = 1 << 16
 TASK_ROWS = 1 << 19
 
 
-def dealt(df: DataFrame, keys: Sequence[str], rows: int | None, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Deal ``df``, of about ``rows`` rows, to tasks by ``keys``, so that the memory of
-    a task does not grow with the table.  Where ``spark.sql.shuffle.partitions`` is
-    enough for that, or ``rows`` is unknown, Spark deals them itself."""
+def tasks_for(df: DataFrame, rows: int | None, task_rows: int = TASK_ROWS) -> int | None:
+    """How many tasks about ``rows`` rows take, so that the memory of a task does not
+    grow with the table.  None, which leaves it to Spark, where
+    ``spark.sql.shuffle.partitions`` is enough or ``rows`` unknown."""
     tasks = -(-(rows or 0) // task_rows)
-    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def dealt(df: DataFrame, keys: Sequence[str], rows: int | None, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Deal ``df``, of about ``rows`` rows, by ``keys`` to :func:`tasks_for` them."""
+    tasks = tasks_for(df, rows, task_rows)
+    return df.repartition(tasks, *keys) if tasks else df
 
 
 def dense_positions(df: DataFrame, keys: Sequence[str], coarse_block: Column,

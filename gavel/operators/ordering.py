@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.operators.blocked import tasks_for
 from gavel.session import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits of position.
@@ -41,11 +42,11 @@ def _before(totals: DataFrame, value_cols: Sequence[str]) -> DataFrame:
 
 
 def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx",
-                num_ranges: int | None = None) -> DataFrame:
+                num_ranges: int | None = None, total_rows: int | None = None) -> DataFrame:
     """Add ``name``: 0-based position of each row in ``order_cols`` order
-    (ascending).  Values are dense (0..n-1); rows equal in every order column
+    (ascending).  ``total_rows``, if known, lets large tables take more ranges.  Values are dense (0..n-1); rows equal in every order column
     take consecutive positions in an unspecified order among themselves."""
-    placed = sorted_ranges(df, order_cols, num_ranges)
+    placed = sorted_ranges(df, order_cols, num_ranges or tasks_for(df, total_rows))
     before = _before(placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")), ["_n"])
     return placed.join(F.broadcast(before), "_range").select(
         *df.columns, (F.col("_off__n") + F.col("_at")).cast("long").alias(name))

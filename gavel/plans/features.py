@@ -92,13 +92,16 @@ def sequenced_bids(auctions: DataFrame, bids: DataFrame, auction_cols: list[str]
 
 
 def feature_table(auctions: DataFrame, bids: DataFrame, direction: str = "forward",
-                  keep_seq: bool = False, **options) -> DataFrame:
+                  keep_seq: bool = False, auction_cols: list[str] | None = None,
+                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """One row per complete bid: sequence features, bidder statistics
     (``direction`` forward or trailing), the auction's columns after
     fill_defaults and its cyclic start time.  ``keep_seq`` keeps ``bid_seq``
-    and ``auction_rows`` for later lag computations.  ``options`` go to
-    :func:`sequenced_bids`."""
-    enriched = bidder_stats(sequenced_bids(auctions, bids, **options), direction)
+    and ``auction_rows`` for later lag computations.  The other arguments are
+    those of :func:`sequenced_bids`."""
+    blocks = complete_blocks(auctions, bids, auction_cols, block_rows)
+    enriched = bidder_stats(sequenced_bids(auctions, bids, block_rows=block_rows, blocks=blocks), direction,
+                            total_rows=bid_rows(blocks))
     cols = FEATURE_COLUMNS + (["bid_seq", "auction_rows"] if keep_seq else [])
     return enriched.select(*cols)
 
@@ -137,10 +140,17 @@ def _splits_per_block(splits: DataFrame, block_rows: int) -> DataFrame:
     return per_block(splits.drop("start_time", "idx"), "auction_rows", block_rows).drop("auction_rows")
 
 
+def _with_split(placed: DataFrame, splits: DataFrame, block_rows: int) -> DataFrame:
+    """Rows with ``_block`` whose auction has a split, joined to it."""
+    total_rows = splits.agg(F.sum("auction_rows")).first()[0]
+    place = ["auction_id", "_block"]
+    return dealt(placed, place, total_rows).join(_splits_per_block(splits, block_rows), place)
+
+
 def split_features(features: DataFrame, splits: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Bids (with ``bid_seq``) of auctions that have a split, with the ``split`` column."""
     placed = features.withColumn("_block", block_of("bid_seq", block_rows))
-    return placed.join(_splits_per_block(splits, block_rows), ["auction_id", "_block"]).drop("_block")
+    return _with_split(placed, splits, block_rows).drop("_block")
 
 
 def _placed_split_features(features_with_seq: DataFrame, splits: DataFrame, block_rows: int) -> DataFrame:
@@ -148,7 +158,7 @@ def _placed_split_features(features_with_seq: DataFrame, splits: DataFrame, bloc
     after the split equals lagging before it.  The join and the lags share one
     shuffle by auction and block of positions."""
     placed = with_carried_rows(features_with_seq, "bid_seq", sequence.SEQUENCE_STEPS - 1, block_rows)
-    return placed.join(_splits_per_block(splits, block_rows), ["auction_id", "_block"])
+    return _with_split(placed, splits, block_rows)
 
 
 def lagged_split_features(features_with_seq: DataFrame, splits: DataFrame,
@@ -261,8 +271,10 @@ def final_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stats_job(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
-    s = sequenced_bids(*raw_inputs(spark, data_dir), auction_cols=[])
-    return bidder_stats(s, direction).select(*BID_COLUMNS, *STAT_COLUMNS)
+    auctions, bids = raw_inputs(spark, data_dir)
+    blocks = complete_blocks(auctions, bids, [])
+    s = sequenced_bids(auctions, bids, blocks=blocks)
+    return bidder_stats(s, direction, total_rows=bid_rows(blocks)).select(*BID_COLUMNS, *STAT_COLUMNS)
 
 
 def bidder_stats_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +309,9 @@ def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Sequenced complete bids with ``idx``, their global position by
     (timestamp, auction_id, price)."""
-    return dense_index(sequenced_bids(auctions, bids, auction_cols=[]),
-                       ["timestamp", "auction_id", "price"], name="idx")
+    blocks = complete_blocks(auctions, bids, [])
+    return dense_index(sequenced_bids(auctions, bids, blocks=blocks), ["timestamp", "auction_id", "price"], name="idx",
+                       total_rows=bid_rows(blocks))
 
 
 def timestamp_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +388,7 @@ def meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features_and_splits(auctions: DataFrame, bids: DataFrame, direction: str) -> tuple[DataFrame, DataFrame]:
     """Bids with sequence features and statistics, and the splits with the metadata of their auctions."""
     blocks = complete_blocks(auctions, bids)
-    rows = bidder_stats(sequenced_bids(auctions, bids, blocks=_bare(blocks)), direction)
+    rows = bidder_stats(sequenced_bids(auctions, bids, blocks=_bare(blocks)), direction, total_rows=bid_rows(blocks))
     return rows.drop("auction_rows", "start_time"), splits_with_metadata(blocks)
 
 

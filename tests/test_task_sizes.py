@@ -16,3 +16,11 @@ def test_sequences_take_a_task_for_so_many_bids(spark, small_dir):
     few, many = (sequence.sequence_features(bids, blocks, total_rows=n) for n in (None, ROWS))
     assert _partitions(few) <= 8 and _partitions(many) == 10
     assert few.exceptAll(many).count() == many.exceptAll(few).count() == 0
+
+
+def test_lags_take_a_task_for_so_many_bids(spark, small_dir, monkeypatch):
+    few = features.model_inputs(spark, small_dir)
+    monkeypatch.setattr(features, "dealt", lambda df, keys, rows: blocked.dealt(df, keys, rows, task_rows=100))
+    many = features.model_inputs(spark, small_dir)
+    assert _partitions(many) > 8 >= _partitions(few)
+    assert few.exceptAll(many).count() == many.exceptAll(few).count() == 0
