@@ -19,12 +19,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.operators.blocked import dealt
+
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
-              value_cols: Sequence[str], block_size: int = 1 << 20) -> DataFrame:
+              value_cols: Sequence[str], block_size: int = 1 << 20,
+              total_rows: int | None = None) -> DataFrame:
     """Left rows with ``value_cols`` from the matching right row (null when
     none).  ``right`` must hold at most one row per (``by``, ``on``), and
-    ``on`` must be an integral column."""
+    ``on`` must be an integral column.  ``total_rows``, the number of left rows,
+    lets large tables take more tasks."""
     by = list(by)
 
     def block_of(c: str):
@@ -59,7 +63,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
                .unionByName(lefts))
     w = (Window.partitionBy(*by, "_blk").orderBy(F.col("_on").asc_nulls_first(), "_side")
          .rowsBetween(Window.unboundedPreceding, 0))
-    matched = (unioned.withColumn("_m", F.last("_v", ignorenulls=True).over(w))
+    matched = (dealt(unioned, [*by, "_blk"], total_rows).withColumn("_m", F.last("_v", ignorenulls=True).over(w))
                .where(F.col("_side") == 2))
     return matched.select(*[F.col(f"_row.{c}").alias(c) for c in lcols],
                           *[F.col(f"_m.{c}").alias(c) for c in value_cols])
